@@ -1,0 +1,12 @@
+"""Sending task code to executors that do not have this library installed."""
+
+from __future__ import annotations
+
+import sys
+
+from pyspark import cloudpickle
+
+
+def ship_with_tasks(module_name: str) -> None:
+    """Have tasks carry the functions and classes they use from the module, not import them."""
+    cloudpickle.register_pickle_by_value(sys.modules[module_name])

@@ -1,0 +1,24 @@
+"""Deciding from all of its values whether a text column holds integers, numbers or categories."""
+
+from __future__ import annotations
+
+from riskloom.functions.csv_text import as_integer, as_number
+
+INTEGER, NUMBER, TEXT = range(3)
+
+
+def value_kind(value: str) -> str:
+    """SQL for the narrowest kind that holds ``value``; a column's kind is the largest of them."""
+    return (
+        f"CASE WHEN {value} IS NULL THEN NULL"
+        f" WHEN {as_integer(value)} IS NOT NULL THEN {INTEGER}"
+        f" WHEN {as_number(value)} IS NOT NULL THEN {NUMBER} ELSE {TEXT} END"
+    )
+
+
+def column_type(kind: str, n_values: str, n_records: str) -> str:
+    """SQL for a column's type name. A gap makes an integer column a double."""
+    return (
+        f"CASE WHEN {n_records} = 0 OR {kind} = {TEXT} THEN 'string'"
+        f" WHEN {n_values} = {n_records} AND {kind} = {INTEGER} THEN 'bigint' ELSE 'double' END"
+    )

@@ -1,0 +1,96 @@
+"""A Parquet table with one row per key, into which loads are merged exactly once."""
+
+from __future__ import annotations
+
+import json
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from riskloom.sources import files
+from riskloom.workspace import materialize
+
+BUCKET = "bucket"
+
+Merge = Callable[[DataFrame, DataFrame], DataFrame]
+
+
+class KeyedTable:
+    """The current rows lie in ``<folder>/rows``, partitioned by a hash bucket of the key.
+
+    A load rewrites only the buckets that it touches. Their new content is staged in full before
+    it replaces them, and the load is recorded as applied after that. So whenever a writer stops,
+    the next one either finds nothing changed or can finish the replacement from the staged copy.
+    There must be one writer at a time.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, key: str, buckets: int | None = None):
+        """``buckets`` counts only for a new table. It defaults to the number of cores."""
+        self.spark = spark
+        self.folder = folder
+        self.key = key
+        layout = files.read_note(spark, f"{folder}/layout.json")
+        if layout is None:
+            self.buckets = buckets or spark.sparkContext.defaultParallelism
+            self.schema = None
+        else:
+            self.buckets = json.loads(layout)["buckets"]
+            self.schema = StructType.fromJson(json.loads(layout)["schema"])
+            self._publish_staged_load()
+
+    def read(self) -> DataFrame:
+        """The current rows."""
+        if self.schema is None:
+            raise FileNotFoundError(f"Nothing has been loaded into {self.folder}")
+        return self._read("rows").drop(BUCKET)
+
+    def has_applied(self, load_id: int | str) -> bool:
+        """Whether the load has taken effect."""
+        return files.exists(self.spark, f"{self.folder}/applied/{load_id}")
+
+    def upsert(self, load_id: int | str, changes: DataFrame, merge: Merge | None = None) -> None:
+        """Apply a load with one row per key, unless it has been applied before.
+
+        ``merge(stored, changes)`` returns one row for each key in either frame. Without it, a
+        changed row replaces the stored one.
+        """
+        self._publish_staged_load()
+        if self.has_applied(load_id):
+            return
+        changes = materialize(changes)
+        if self.schema is None:
+            self._create(changes.schema)
+        touched = [bucket for (bucket,) in changes.select(self._bucket()).distinct().collect()]
+        stored = self._read("rows").where(F.col(BUCKET).isin(touched)).drop(BUCKET)
+        merged = (merge or self._replace)(stored, changes).withColumn(BUCKET, self._bucket())
+        merged.write.parquet(f"{self.folder}/staged", mode="overwrite")
+        files.create_note(self.spark, f"{self.folder}/staged/_load_id", str(load_id))
+        self._publish_staged_load()
+
+    def _create(self, schema: StructType) -> None:
+        files.make_folder(self.spark, f"{self.folder}/rows")
+        layout = {"buckets": self.buckets, "schema": schema.jsonValue()}
+        files.create_note(self.spark, f"{self.folder}/layout.json", json.dumps(layout))
+        self.schema = schema
+
+    def _publish_staged_load(self) -> None:
+        load_id = files.read_note(self.spark, f"{self.folder}/staged/_load_id")
+        if load_id is None or self.has_applied(load_id):
+            return
+        writer = self._read("staged").repartition(BUCKET).write.partitionBy(BUCKET)
+        writer.option("partitionOverwriteMode", "dynamic").parquet(
+            f"{self.folder}/rows", mode="overwrite"
+        )
+        files.create_note(self.spark, f"{self.folder}/applied/{load_id}")
+
+    def _read(self, part: str) -> DataFrame:
+        schema = StructType(list(self.schema)).add(BUCKET, "integer")
+        return self.spark.read.schema(schema).parquet(f"{self.folder}/{part}")
+
+    def _bucket(self) -> Column:
+        return F.expr(f"int(pmod(xxhash64({self.key}), {self.buckets}))")
+
+    def _replace(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
+        return stored.join(changes, self.key, "left_anti").unionByName(changes)
