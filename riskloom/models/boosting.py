@@ -30,10 +30,6 @@ from riskloom.workspace import map_concurrently
 AUC = "auc"
 LOG_LOSS = "logloss"
 
-# Rounds between reliable checkpoints of the running predictions. Short lineage also keeps the
-# thousands of small jobs of a fit cheap to launch.
-CHECKPOINT_INTERVAL = 3
-
 _WEIGHT = "_weight"
 _LEAVES = "_leaves"
 
@@ -92,7 +88,6 @@ class BoostedTrees:
             subsamplingRate=settings.row_share,
             featureSubsetStrategy=str(float(settings.feature_share)),
             maxBins=settings.max_bins,
-            checkpointInterval=CHECKPOINT_INTERVAL,
             seed=seed,
         )
         return cls(classifier.fit(vectors.withColumn(_WEIGHT, weight)))

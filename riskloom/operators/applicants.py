@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,10 +11,10 @@ from riskloom.columns import APPLICANT, CREDIT, LABELLED_SOURCE, SOURCE, TARGET,
 from riskloom.functions.missing import nan_to_null
 from riskloom.functions.sql_text import array_of, quoted
 from riskloom.operators.frames import replace_columns, select_columns, union_all, union_labelled
-from riskloom.operators.history import HISTORY_FEATURES, history_rollups
+from riskloom.operators.history import HISTORY_FEATURES, history_features
 from riskloom.operators.lookup import Lookup, join_lookup
 from riskloom.sources import schemas
-from riskloom.workspace import materialize
+from riskloom.workspace import materialize, materialize_columns
 
 # Divisors are raised by one so that an amount of 0 still gives a ratio.
 _INCOME_PER_PERSON = "try_divide(amt_income_total, cnt_fam_members + 1)"
@@ -55,22 +55,19 @@ def with_derived_features(applications: DataFrame) -> DataFrame:
     return nan_to_null(applications).selectExpr("*", *derived)
 
 
-def applicant_features(applications: DataFrame, rollups: Iterable[DataFrame]) -> DataFrame:
-    """Add the derived features and the per-applicant ``rollups`` to every application.
+def applicant_features(applications: DataFrame, history: DataFrame) -> DataFrame:
+    """Add the derived features and the per-applicant ``history`` features to every application.
 
-    An applicant without history gets nulls, also for the counts. The rollups leave their
-    aggregation partitioned by applicant, so the wide application rows are shuffled at most once.
+    An applicant without history gets nulls, also for the counts. ``applications`` may be a stream.
     """
-    features = with_derived_features(applications)
-    for rollup in rollups:
-        features = features.join(rollup, APPLICANT, "left")
-    return features
+    return with_derived_features(applications).join(history, APPLICANT, "left")
 
 
-def combined_feature_table(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """:func:`applicant_features` of both sources together, so history is rolled up only once."""
-    applications = union_labelled(conformed_applications(tables), SOURCE)
-    return applicant_features(applications, history_rollups(tables))
+def feature_tables(tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    """:func:`applicant_features` by source. History is rolled up once for both."""
+    sources = conformed_applications(tables)
+    history = materialize_columns(history_features(tables), "history")
+    return {source: applicant_features(frame, history) for source, frame in sources.items()}
 
 
 def conformed_applications(tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
@@ -99,14 +96,6 @@ def conformed_applications(tables: Mapping[str, DataFrame]) -> dict[str, DataFra
     return {source: conformed(source) for source in sources}
 
 
-def split_sources(combined: DataFrame) -> dict[str, DataFrame]:
-    """Take a frame of both sources apart again; the unlabelled part loses its empty label."""
-    return {
-        LABELLED_SOURCE: combined.where(f"{SOURCE} = '{LABELLED_SOURCE}'").drop(SOURCE),
-        UNLABELLED_SOURCE: combined.where(f"{SOURCE} = '{UNLABELLED_SOURCE}'").drop(SOURCE, TARGET),
-    }
-
-
 def history_key(table_name: str) -> str:
     """The column that ties a history table's rows to their owner."""
     return CREDIT if table_name == schemas.BUREAU_BALANCE.name else APPLICANT

@@ -60,9 +60,11 @@ def pack_features(frame: DataFrame, names: Sequence[str]) -> DataFrame:
     return frame.selectExpr(*identity_columns(frame), f"{feature_array(names)} AS {FEATURES}")
 
 
-def feature_values(frame: DataFrame, names: Sequence[str]) -> DataFrame:
-    """One ``(position, value)`` row per row and named numeric column."""
-    return frame.selectExpr(f"posexplode({feature_array(names)}) AS (position, value)")
+def feature_values(frame: DataFrame, names: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
+    """One ``(position, value)`` row per row and named numeric column, with the ``keep`` columns."""
+    numbers = array_of(f"double({quoted(name)})" for name in names)
+    cells = frame.selectExpr(*keep, f"posexplode({numbers}) AS (position, value)")
+    return cells.withColumn("value", F.expr(number_or_null("value")))
 
 
 def replace_columns(frame: DataFrame, replacements: Mapping[str, str]) -> DataFrame:

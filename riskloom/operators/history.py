@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from riskloom.columns import APPLICANT, CREDIT, FILE_ORDER
 from riskloom.functions.missing import nan_to_null, where_present
+from riskloom.operators.frames import union_all
 from riskloom.operators.lookup import join_lookup
 from riskloom.sources import schemas
 
@@ -76,16 +77,26 @@ class PaymentRollup(Rollup):
     """A rollup that also keeps the last payments in file order, and averages their lateness."""
 
     def totals(self, rows: DataFrame, keys: Sequence[str] = (APPLICANT,)) -> DataFrame:
+        def payment(recency: int) -> str:
+            fields = (FILE_ORDER, "days_late")
+            picked = (f"max(IF(recency = {recency}, {name}, NULL)) AS {name}" for name in fields)
+            return f"struct({', '.join(picked)})"
+
+        # Fixed places keep this a hash aggregation; collecting a list would sort a second time.
+        payments = array_of(payment(recency) for recency in range(1, RECENT_PAYMENTS + 1))
         lateness = nan_to_null(rows).selectExpr(*keys, FILE_ORDER, f"{PAST_DUE_DAYS} AS days_late")
         last = (
             last_rows(lateness, keys, [FILE_ORDER], RECENT_PAYMENTS)
             .groupBy(*keys)
-            .agg(self._latest(f"collect_list(struct({FILE_ORDER}, days_late))"))
+            .agg(F.expr(f"{payments} AS last_payments"))
         )
         return super().totals(rows, keys).join(last, list(keys))
 
     def merged(self) -> list[Column]:
-        return [*super().merged(), self._latest("flatten(collect_list(last_payments))")]
+        # Unused places have no row number, so they sort last.
+        newest_first = "sort_array(flatten(collect_list(last_payments)), false)"
+        last = F.expr(f"slice({newest_first}, 1, {RECENT_PAYMENTS}) AS last_payments")
+        return [*super().merged(), last]
 
     def _formulas(self) -> dict[str, str]:
         days = [f"get(last_payments, {place}).days_late" for place in range(RECENT_PAYMENTS)]
@@ -93,11 +104,6 @@ class PaymentRollup(Rollup):
         paid = " + ".join(f"int({value} IS NOT NULL)" for value in days)
         return super()._formulas() | {"install_past_due_last3": f"try_divide({total}, {paid})"}
 
-    @staticmethod
-    def _latest(payments: str) -> Column:
-        newest_first = f"sort_array({payments}, false)"
-        return F.expr(f"slice({newest_first}, 1, {RECENT_PAYMENTS}) AS last_payments")
-
 
 BUREAU_ROLLUP = Rollup(
     count="bureau_count",
@@ -142,10 +148,10 @@ HISTORY_FEATURES = (
 )
 
 
-def history_rollups(tables: Mapping[str, DataFrame]) -> list[DataFrame]:
-    """The six per-applicant frames that hold ``HISTORY_FEATURES``, in that order."""
+def history_features(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """``HISTORY_FEATURES`` of everyone with any history; null for a table without their rows."""
     bureau = tables[schemas.BUREAU.name]
-    return [
+    rollups = [
         BUREAU_ROLLUP.features(bureau),
         applicant_balances(bureau, credit_balances(tables[schemas.BUREAU_BALANCE.name])),
         PREVIOUS_APPLICATION_ROLLUP.features(tables[schemas.PREVIOUS_APPLICATIONS.name]),
@@ -153,17 +159,19 @@ def history_rollups(tables: Mapping[str, DataFrame]) -> list[DataFrame]:
         POS_CASH_ROLLUP.features(tables[schemas.POS_CASH.name]),
         CREDIT_CARD_ROLLUP.features(tables[schemas.CREDIT_CARDS.name]),
     ]
+    # One aggregation does the work of five full outer joins, each of which would shuffle.
+    features = [F.expr(f"max({name}) AS {name}") for name in HISTORY_FEATURES]
+    return union_all(rollups).groupBy(APPLICANT).agg(*features)
 
 
 def last_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str], n: int) -> DataFrame:
-    """The ``n`` rows of each key that come last by ``order``.
+    """The ``n`` rows of each key that come last by ``order``, with ``recency`` 1 for the last.
 
     Spark applies a limit on ``row_number`` in every task before the shuffle, so a hot key sends
     ``n`` rows per task instead of all of them.
     """
     newest_first = Window.partitionBy(*keys).orderBy(*map(F.desc, order))
-    numbered = rows.withColumn("_recency", F.row_number().over(newest_first))
-    return numbered.where(f"_recency <= {n}").drop("_recency")
+    return rows.withColumn("recency", F.row_number().over(newest_first)).where(f"recency <= {n}")
 
 
 def recent_lateness(payments: DataFrame, n: int = RECENT_PAYMENTS) -> DataFrame:

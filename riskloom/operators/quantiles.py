@@ -1,17 +1,22 @@
-"""Exact quantiles that neither sort every value nor hold a group's values in memory."""
+"""Exact quantiles that neither sort every value nor hold a group's values in memory.
+
+Spark's ``median`` and ``percentile`` gather all distinct values of a group in one task.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.functions.sql_text import array_of, double_literal
+from riskloom.functions.sql_text import double_literal
 from riskloom.operators.lookup import join_lookup
 from riskloom.operators.ordering import with_running_totals
 
-SKETCH_ACCURACY = 1000
+# A band is the values that are equal when rounded to this many significant bits. That makes it
+# under 1% wide, and all doubles together fall into about half a million bands.
+BAND_BITS = 8
 
 
 def exact_quantiles(
@@ -19,41 +24,56 @@ def exact_quantiles(
 ) -> DataFrame:
     """One row per group with the named quantiles of its non-null ``value`` column.
 
-    Quantile q is interpolated linearly at 0-based position q * (n - 1). A first pass sketches a
-    narrow bracket around each quantile. A second pass counts the distinct values inside the
-    brackets and only tallies the rest, so a fraction of a percent of the values is shuffled.
+    Quantile q is interpolated linearly at 0-based position q * (n - 1). A first pass counts the
+    values per band, which shows the bands that hold those positions. A second pass sorts the
+    distinct values of these bands alone, across tasks, so values may also crowd into one band.
     """
-    present = values.where("value IS NOT NULL").select(*by, "value")
-    counts = _counts_near(present, by, sorted(fractions.values()))
-    ranked = with_running_totals(counts, by, "value", ["n"])
-    quantiles = [F.expr(_interpolated(q)).alias(name) for name, q in fractions.items()]
+    banded = values.where("value IS NOT NULL").selectExpr(*by, "value", f"{_band('value')} AS band")
+    band_key = [*by, "band"]
+    candidates = (
+        join_lookup(banded, _bands_holding(banded, by, fractions.values()), band_key)
+        .groupBy(*band_key, "n_below", "n_group", "value")
+        .agg(F.expr("count(*) AS n"))
+    )
+    ranked = with_running_totals(candidates, band_key, "value", ["n"])
+    quantiles = [F.expr(f"{_interpolated(q)} AS {name}") for name, q in fractions.items()]
     return ranked.groupBy(*by).agg(*quantiles)
 
 
-def _counts_near(values: DataFrame, by: Sequence[str], fractions: Sequence[float]) -> DataFrame:
-    """Count each distinct value, after moving those outside every bracket onto a bracket's end.
+def _band(value: str) -> str:
+    """SQL that rounds to ``BAND_BITS`` by Veltkamp's splitting, which needs no logarithm."""
+    safe = f"least(greatest({value}, -1e290D), 1e290D)"
+    scaled = f"({safe} * {2 ** (53 - BAND_BITS) + 1}D)"
+    return f"{scaled} - ({scaled} - {safe})"
 
-    The move keeps the order of the values, so the ranks inside the brackets stay what they were.
-    """
-    # One part of the margin covers the sketch's error. The rest covers rounding to whole ranks,
-    # as long as a part is worth at least one row.
-    margin = 3 / SKETCH_ACCURACY
-    ends = [min(max(q + side * margin, 0.0), 1.0) for q in fractions for side in (-1, 1)]
-    sketch = f"percentile_approx(value, {array_of(map(double_literal, ends))}, {SKETCH_ACCURACY})"
-    brackets = values.groupBy(*by).agg(
-        F.expr(f"IF(count(*) >= {SKETCH_ACCURACY}, {sketch}, NULL) AS ends")
+
+def _position(fraction: float) -> str:
+    return f"({double_literal(fraction)} * (n_group - 1))"
+
+
+def _bands_holding(banded: DataFrame, by: Sequence[str], fractions: Iterable[float]) -> DataFrame:
+    """The bands that the quantiles are read from, each with the number of values below it."""
+    group = f"PARTITION BY {', '.join(by)}"
+    holds_a_position = " OR ".join(
+        f"n_below <= ceil({position}) AND floor({position}) < n_below + n"
+        for position in map(_position, fractions)
     )
-    cases = " ".join(
-        f"WHEN value <= ends[{low + 1}] THEN greatest(value, ends[{low}])"
-        for low in range(0, len(ends), 2)
+    return (
+        banded.groupBy(*by, "band")
+        .agg(F.expr("count(*) AS n"))
+        .selectExpr(
+            "*",
+            f"sum(n) OVER ({group} ORDER BY band) - n AS n_below",
+            f"sum(n) OVER ({group}) AS n_group",
+        )
+        .where(holds_a_position)
+        .drop("n")
     )
-    moved = F.expr(f"CASE {cases} ELSE coalesce(ends[{len(ends) - 1}], value) END AS value")
-    return join_lookup(values, brackets, by).groupBy(*by, moved).agg(F.expr("count(*) AS n"))
 
 
 def _interpolated(fraction: float) -> str:
-    position = f"({double_literal(fraction)} * (total_n - 1))"
-    below = f"min(IF(running_n > floor({position}), value, NULL))"
-    above = f"min(IF(running_n > ceil({position}), value, NULL))"
+    position = _position(fraction)
+    below = f"min(IF(n_below + running_n > floor({position}), value, NULL))"
+    above = f"min(IF(n_below + running_n > ceil({position}), value, NULL))"
     weight = f"min({position} - floor({position}))"
     return f"IF({below} = {above}, {below}, {below} * (1 - {weight}) + {above} * {weight})"

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.columns import FOLD, HOLDOUT, MODEL, SCORE, SET, TARGET, TRAIN, UNLABELLED
+from riskloom.jobs import job
 from riskloom.models.stacking import STACK, StackedForest
 from riskloom.operators import evaluation
 from riskloom.operators.approximate_evaluation import approximate_auc, approximate_best_threshold
@@ -20,6 +21,7 @@ LOGGED_BASE_MODELS = ("alpha", "beta", "gamma")
 LOGGED_FINAL_MODEL = "champion"
 
 
+@job
 def precision_recall_curve(spark: SparkSession, input_dir: str) -> DataFrame:
     """Each model's holdout precision and recall at every distinct score."""
     counts = evaluation.threshold_counts(load_scores(spark, input_dir, HOLDOUT))
@@ -27,18 +29,21 @@ def precision_recall_curve(spark: SparkSession, input_dir: str) -> DataFrame:
     return curve.select(MODEL, "threshold", "tp", "fp", "precision", "recall")
 
 
+@job
 def best_f1_threshold(spark: SparkSession, input_dir: str) -> DataFrame:
     """Each model's decision threshold with the highest holdout F1."""
     tuned = _tuned_on_holdout(load_scores(spark, input_dir))
     return tuned.selectExpr(MODEL, "threshold", "precision", "recall", "smoothed_f1 AS f1")
 
 
+@job
 def classification_metrics(spark: SparkSession, input_dir: str) -> DataFrame:
     """Each model's holdout confusion counts, accuracy, recall and F1 at its tuned threshold."""
     tuned = _tuned_on_holdout(load_scores(spark, input_dir))
     return tuned.select(MODEL, "threshold", "tp", "fp", "fn", "tn", "accuracy", "recall", "f1")
 
 
+@job
 def threshold_decisions(spark: SparkSession, input_dir: str) -> DataFrame:
     """Default predictions for holdout and unlabelled applicants at each model's tuned threshold."""
     scores = load_scores(spark, input_dir, HOLDOUT, UNLABELLED)
@@ -46,12 +51,14 @@ def threshold_decisions(spark: SparkSession, input_dir: str) -> DataFrame:
     return decided.select(LOGGED_APPLICANT, MODEL, SET, SCORE, "threshold", "prediction")
 
 
+@job
 def roc_auc(spark: SparkSession, input_dir: str) -> DataFrame:
     """Each model's exact area under the ROC curve on the holdout."""
     counts = evaluation.threshold_counts(load_scores(spark, input_dir, HOLDOUT))
     return evaluation.ranking_metrics(counts).select(MODEL, "n_defaults", "n_repaid", "roc_auc")
 
 
+@job
 def model_comparison(
     spark: SparkSession, input_dir: str, final_model: str = LOGGED_FINAL_MODEL
 ) -> DataFrame:
@@ -61,6 +68,7 @@ def model_comparison(
     return evaluation.f1_at_threshold_of(holdout, thresholds, final_model)
 
 
+@job
 def fold_validation_metrics(spark: SparkSession, input_dir: str) -> DataFrame:
     """AUC and log loss of the out-of-fold scores per model and fold."""
     by = [MODEL, FOLD]
@@ -68,16 +76,19 @@ def fold_validation_metrics(spark: SparkSession, input_dir: str) -> DataFrame:
     return evaluation.ranking_metrics(evaluation.threshold_counts(scores, by), by).drop("n_repaid")
 
 
+@job
 def approx_roc_auc(spark: SparkSession, input_dir: str) -> DataFrame:
     """Each model's holdout AUC to within 0.002, without ordering the scores."""
     return approximate_auc(load_scores(spark, input_dir, HOLDOUT))
 
 
+@job
 def approx_best_threshold(spark: SparkSession, input_dir: str) -> DataFrame:
     """For each model, a threshold whose holdout F1 is within 0.005 of the best."""
     return approximate_best_threshold(load_scores(spark, input_dir, HOLDOUT))
 
 
+@job
 def align_base_scores(
     spark: SparkSession, input_dir: str, models: Sequence[str] = LOGGED_BASE_MODELS
 ) -> DataFrame:
@@ -86,6 +97,7 @@ def align_base_scores(
     return wide.selectExpr("*", f"{has_all_scores(models)} AS is_complete")
 
 
+@job
 def stacked_forest(
     spark: SparkSession,
     input_dir: str,
@@ -104,6 +116,7 @@ def stacked_forest(
     return stacked.select(LOGGED_APPLICANT, SET, TARGET, score_column(STACK))
 
 
+@job
 def predictions_export(
     spark: SparkSession,
     input_dir: str,

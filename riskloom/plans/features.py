@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from riskloom.columns import APPLICANT, CREDIT, SOURCE, TARGET
 from riskloom.functions.missing import nan_to_null
 from riskloom.functions.sql_text import array_of, quoted
+from riskloom.jobs import job
 from riskloom.operators import applicants, history
 from riskloom.operators.frames import (
     CATEGORICAL,
@@ -24,11 +25,12 @@ from riskloom.operators.profiling import table_shapes
 from riskloom.sources import schemas
 from riskloom.sources.dataset import load_tables
 from riskloom.sources.sinks import write_table, write_tables
-from riskloom.workspace import materialize_columns, output_folder
+from riskloom.workspace import new_folder, output_folder
 
 logger = logging.getLogger(__name__)
 
 
+@job
 def application_derived_features(spark: SparkSession, input_dir: str) -> DataFrame:
     """The eight ratio, interaction and age features of every application."""
     sources = applicants.applications_by_source(_load_with_applications(spark, input_dir))
@@ -40,32 +42,38 @@ def application_derived_features(spark: SparkSession, input_dir: str) -> DataFra
     return union_labelled(derived, SOURCE)
 
 
+@job
 def bureau_features(spark: SparkSession, input_dir: str) -> DataFrame:
     """Each applicant's credits at other lenders: their count, mean amount and mean opening day."""
     return _rolled_up(spark, input_dir, schemas.BUREAU, history.BUREAU_ROLLUP)
 
 
+@job
 def previous_application_features(spark: SparkSession, input_dir: str) -> DataFrame:
     """Each applicant's earlier applications: their count, mean amount and down-payment rate."""
     rollup = history.PREVIOUS_APPLICATION_ROLLUP
     return _rolled_up(spark, input_dir, schemas.PREVIOUS_APPLICATIONS, rollup)
 
 
+@job
 def installment_features(spark: SparkSession, input_dir: str) -> DataFrame:
     """How much and how late each applicant pays, overall and in the last three rows of the file."""
     return _rolled_up(spark, input_dir, schemas.INSTALLMENTS, history.INSTALLMENT_ROLLUP)
 
 
+@job
 def pos_cash_features(spark: SparkSession, input_dir: str) -> DataFrame:
     """Each applicant's monthly loan states: their count, overdue rate and mean term."""
     return _rolled_up(spark, input_dir, schemas.POS_CASH, history.POS_CASH_ROLLUP)
 
 
+@job
 def credit_card_features(spark: SparkSession, input_dir: str) -> DataFrame:
     """Each applicant's monthly card states: their count, mean utilization and mean payment."""
     return _rolled_up(spark, input_dir, schemas.CREDIT_CARDS, history.CREDIT_CARD_ROLLUP)
 
 
+@job
 def recent_payment_lateness(spark: SparkSession, input_dir: str) -> DataFrame:
     """Each applicant's lateness over the three payments due last, whatever the file order."""
     tables = _load_with_applications(spark, input_dir, schemas.INSTALLMENTS)
@@ -73,12 +81,14 @@ def recent_payment_lateness(spark: SparkSession, input_dir: str) -> DataFrame:
     return applicants.only_applicants(lateness, tables)
 
 
+@job
 def balance_per_credit(spark: SparkSession, input_dir: str) -> DataFrame:
     """The earliest month and the share of closed months of each credit of an applicant."""
     tables, balances = _load_credit_balances(spark, input_dir)
     return balances.join(_applicant_credits(tables).select(CREDIT).distinct(), CREDIT, "left_semi")
 
 
+@job
 def credits_with_balance(spark: SparkSession, input_dir: str) -> DataFrame:
     """Every bureau row of an applicant with its credit's balance summary, if it has one."""
     tables, balances = _load_credit_balances(spark, input_dir)
@@ -86,6 +96,7 @@ def credits_with_balance(spark: SparkSession, input_dir: str) -> DataFrame:
     return credits.select(*schemas.BUREAU.required, *history.BALANCE_FEATURES)
 
 
+@job
 def balance_per_applicant(spark: SparkSession, input_dir: str) -> DataFrame:
     """Monthly bureau states summarized per credit, and then averaged per applicant."""
     tables, balances = _load_credit_balances(spark, input_dir)
@@ -93,11 +104,13 @@ def balance_per_applicant(spark: SparkSession, input_dir: str) -> DataFrame:
     return applicants.only_applicants(means, tables)
 
 
+@job
 def history_coverage(spark: SparkSession, input_dir: str) -> DataFrame:
     """How many applicants each history table covers, and how often each group defaults."""
     return applicants.coverage_by_history(load_tables(spark, input_dir))
 
 
+@job
 def applicant_history_filter(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -120,6 +133,7 @@ def applicant_history_filter(
     return union_labelled({name: account(name) for name in written}, "table_name")
 
 
+@job
 def applicant_feature_table(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -130,7 +144,7 @@ def applicant_feature_table(
     """
     tables = load_tables(spark, input_dir)
     folder = output_folder(spark, output_dir, "applicant-features")
-    written = write_tables(build_feature_tables(tables), folder)
+    written = write_tables(applicants.feature_tables(tables), folder)
     report_shapes(written, f"{folder}/shapes")
     both = union_labelled(written, SOURCE)
     own = both.drop(SOURCE, *applicants.DERIVED_FEATURES, *history.HISTORY_FEATURES)
@@ -147,9 +161,9 @@ def applicant_feature_table(
 
 
 def build_feature_tables(tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-    """The labelled and the unlabelled feature table by source, computed once."""
-    combined = materialize_columns(applicants.combined_feature_table(tables), "feature-table")
-    return applicants.split_sources(combined)
+    """The feature tables by source, kept in the shared folder for the steps that follow."""
+    spark = tables[schemas.LABELLED_APPLICATIONS.name].sparkSession
+    return write_tables(applicants.feature_tables(tables), new_folder(spark, "feature-tables"))
 
 
 def report_shapes(tables: Mapping[str, DataFrame], path: str) -> None:

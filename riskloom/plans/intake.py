@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from riskloom.jobs import job
 from riskloom.operators import deliveries
 from riskloom.operators.profiling import column_profiles, feature_counts, report_rows
 from riskloom.sources import csv_files, schemas
@@ -12,6 +13,7 @@ from riskloom.sources.sinks import write_table, write_tables
 from riskloom.workspace import map_concurrently, output_folder
 
 
+@job
 def dataset_report(spark: SparkSession, input_dir: str) -> DataFrame:
     """The rows of each input, 0 if it is absent, and the feature counts of a run on them."""
 
@@ -34,6 +36,7 @@ def dataset_report(spark: SparkSession, input_dir: str) -> DataFrame:
     return spark.sql(f"SELECT {report_rows(sections)}")
 
 
+@job
 def load_csv_dataset(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -51,36 +54,43 @@ def load_csv_dataset(
     return column_profiles(dict(zip(paths, map_concurrently(spark, load, schemas.REQUIRED_INPUTS))))
 
 
+@job
 def required_files_check(spark: SparkSession, input_dir: str) -> DataFrame:
     """Whether each delivery has the eight required files, and the first that would stop a run."""
     return deliveries.absent_files(_lines(spark, input_dir))
 
 
+@job
 def delivery_statistics_report(spark: SparkSession, input_dir: str) -> DataFrame:
     """Line counts and feature counts of every delivery, complete or not."""
     return deliveries.delivery_statistics(_lines(spark, input_dir))
 
 
+@job
 def csv_header_scan(spark: SparkSession, input_dir: str) -> DataFrame:
     """The column names of every delivered input file, from its header alone."""
     return deliveries.header_fields(_lines(spark, input_dir))
 
 
+@job
 def csv_record_counts(spark: SparkSession, input_dir: str) -> DataFrame:
     """The physical lines of every delivered input file, reconciled with its usable records."""
     return deliveries.record_counts(_lines(spark, input_dir))
 
 
+@job
 def csv_type_inference(spark: SparkSession, input_dir: str) -> DataFrame:
     """Each delivered column's type, which decides whether it counts as a number or a category."""
     return deliveries.inferred_types(_lines(spark, input_dir))
 
 
+@job
 def csv_payment_features(spark: SparkSession, input_dir: str) -> DataFrame:
     """Each applicant's payment features straight from the delivered lines."""
     return deliveries.payment_features(_lines(spark, input_dir))
 
 
+@job
 def csv_application_intake(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:

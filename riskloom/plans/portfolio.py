@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.columns import HOLDOUT, MODEL, RATING, SCORE, SET
 from riskloom.functions.pricing import LoanTerms
+from riskloom.jobs import job
 from riskloom.operators import distributions, portfolio
 from riskloom.sources.score_log import LOGGED_APPLICANT, load_scores
 
@@ -13,69 +14,82 @@ _PORTFOLIO = (MODEL, SET)
 _MEASURED = (*_PORTFOLIO, distributions.MEASURE)
 
 
+@job
 def credit_ratings(spark: SparkSession, input_dir: str) -> DataFrame:
     """Every scored applicant's rating from A to E under each model."""
     return _rated(spark, input_dir).select(LOGGED_APPLICANT, *_PORTFOLIO, SCORE, RATING)
 
 
+@job
 def rating_distribution(spark: SparkSession, input_dir: str) -> DataFrame:
     """The number of applicants per rating for each model and set, ranked by size."""
     return portfolio.rating_counts(_rated(spark, input_dir), _PORTFOLIO)
 
 
+@job
 def rating_backtest(spark: SparkSession, input_dir: str) -> DataFrame:
     """Each rating's predicted default rate and loss beside what happened on the holdout."""
     return portfolio.backtest_ratings(_rated(spark, input_dir, HOLDOUT))
 
 
+@job
 def rating_agreement(spark: SparkSession, input_dir: str) -> DataFrame:
     """How applicants move between ratings when one model is swapped for another."""
     return portfolio.rating_migrations(_rated(spark, input_dir), LOGGED_APPLICANT)
 
 
+@job
 def expected_profit(spark: SparkSession, input_dir: str) -> DataFrame:
     """Each scored applicant's expected profit on a standard loan."""
     profits = portfolio.with_expected_profit(load_scores(spark, input_dir))
     return profits.select(LOGGED_APPLICANT, *_PORTFOLIO, "expected_profit")
 
 
+@job
 def average_expected_profit(spark: SparkSession, input_dir: str) -> DataFrame:
     """The mean expected profit per standard loan for each model and set, approving everyone."""
     return portfolio.average_profit(load_scores(spark, input_dir), _PORTFOLIO)
 
 
+@job
 def portfolio_expected_loss(spark: SparkSession, input_dir: str) -> DataFrame:
     """The size, mean default probability and expected loss of each rating, in standard loans."""
     return portfolio.loss_by_rating(_rated(spark, input_dir), _PORTFOLIO)
 
 
+@job
 def exposure_weighted_portfolio(spark: SparkSession, input_dir: str) -> DataFrame:
     """Expected loss and profit per rating, with each applicant's real loan amount."""
     terms = LoanTerms(amount="amt_credit")
     return portfolio.exposure_by_rating(_rated(spark, input_dir), _PORTFOLIO, terms)
 
 
+@job
 def approval_cutoff_profit(spark: SparkSession, input_dir: str) -> DataFrame:
     """Expected and realized holdout profit at every approval cut-off, with the best one marked."""
     return portfolio.profit_by_cutoff(load_scores(spark, input_dir, HOLDOUT))
 
 
+@job
 def score_histograms(spark: SparkSession, input_dir: str) -> DataFrame:
     """Histograms of default probability and of expected profit for each model and set."""
     measures = distributions.score_measures(load_scores(spark, input_dir), _PORTFOLIO)
     return distributions.histogram(measures, _MEASURED)
 
 
+@job
 def score_densities(spark: SparkSession, input_dir: str) -> DataFrame:
     """Exact density curves of default probability and of expected profit per model and set."""
     measures = distributions.score_measures(load_scores(spark, input_dir), _PORTFOLIO)
     return distributions.kernel_density(measures, _MEASURED)
 
 
+@job
 def approx_score_density(spark: SparkSession, input_dir: str) -> DataFrame:
     """Density curves of default probability per model and set, to within 1% of their peak."""
     values = load_scores(spark, input_dir).withColumnRenamed(SCORE, "value")
-    return distributions.kernel_density(values, _PORTFOLIO, binned=True).drop("bandwidth")
+    coarse = distributions.DRAWING_PRECISION
+    return distributions.kernel_density(values, _PORTFOLIO, expansion=coarse).drop("bandwidth")
 
 
 def _rated(spark: SparkSession, input_dir: str, *sets: str) -> DataFrame:

@@ -8,7 +8,7 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.columns import APPLICANT, FEATURES, LABELLED_SOURCE, SOURCE, TARGET
-from riskloom.functions.draws import DEFAULT_SEED
+from riskloom.jobs import job
 from riskloom.operators import imputation
 from riskloom.operators.applicants import conformed_applications
 from riskloom.operators.encoding import CategoryEncoder, category_codes
@@ -34,11 +34,13 @@ from riskloom.workspace import map_concurrently, output_folder
 logger = logging.getLogger(__name__)
 
 
+@job
 def feature_fill_values(spark: SparkSession, input_dir: str) -> DataFrame:
     """Each application feature's role, its number of gaps and the value that fills them."""
     return _for_each_source(spark, input_dir, imputation.fill_value_report)
 
 
+@job
 def approx_feature_medians(spark: SparkSession, input_dir: str) -> DataFrame:
     """Near-median fill values for the numeric application features, from a single pass."""
 
@@ -48,6 +50,7 @@ def approx_feature_medians(spark: SparkSession, input_dir: str) -> DataFrame:
     return _for_each_source(spark, input_dir, medians)
 
 
+@job
 def median_imputation(spark: SparkSession, input_dir: str) -> DataFrame:
     """The numeric application features, with each gap filled by its source's exact median."""
 
@@ -59,6 +62,7 @@ def median_imputation(spark: SparkSession, input_dir: str) -> DataFrame:
     return _for_each_source(spark, input_dir, filled)
 
 
+@job
 def mode_imputation(spark: SparkSession, input_dir: str) -> DataFrame:
     """The categorical application features, with each gap filled by its source's mode."""
 
@@ -70,6 +74,7 @@ def mode_imputation(spark: SparkSession, input_dir: str) -> DataFrame:
     return _for_each_source(spark, input_dir, filled)
 
 
+@job
 def label_encoding(spark: SparkSession, input_dir: str) -> DataFrame:
     """The categorical application features as ranks among their source's sorted values."""
 
@@ -81,6 +86,7 @@ def label_encoding(spark: SparkSession, input_dir: str) -> DataFrame:
     return _for_each_source(spark, input_dir, coded)
 
 
+@job
 def category_code_mismatches(spark: SparkSession, input_dir: str) -> DataFrame:
     """The categories whose code differs when the two application tables are coded separately."""
     sources = load_applications(spark, input_dir)
@@ -98,6 +104,7 @@ def category_code_mismatches(spark: SparkSession, input_dir: str) -> DataFrame:
     )
 
 
+@job
 def prepare_with_training_fit(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -112,6 +119,7 @@ def prepare_with_training_fit(
     return pack_features(saved.apply(unlabelled), list(saved.roles))
 
 
+@job
 def standardize_features(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -127,6 +135,7 @@ def standardize_features(
     return scaler.apply(union_labelled(packed, SOURCE).drop(TARGET))
 
 
+@job
 def prepared_feature_table(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -142,6 +151,7 @@ def prepared_feature_table(
     return union_labelled(packed, SOURCE).select(SOURCE, APPLICANT, TARGET, FEATURES)
 
 
+@job
 def application_mutual_information(spark: SparkSession, input_dir: str) -> DataFrame:
     """How much each application feature, filled and coded, says about default."""
     applications = load_table(spark, input_dir, schemas.LABELLED_APPLICATIONS)
@@ -150,6 +160,7 @@ def application_mutual_information(spark: SparkSession, input_dir: str) -> DataF
     return ranking.to_frame(spark).select("feature", "position", "mi")
 
 
+@job
 def select_best_features(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, k: int = SELECTED_FEATURES
 ) -> DataFrame:
@@ -193,13 +204,10 @@ def prepare_sources(
 
 
 def rank_features(
-    prepared: DataFrame,
-    preparation: Preparation,
-    k: int = SELECTED_FEATURES,
-    seed: int = DEFAULT_SEED,
+    prepared: DataFrame, preparation: Preparation, k: int = SELECTED_FEATURES
 ) -> FeatureRanking:
     """Rank the features of a prepared, labelled table by mutual information with its label."""
-    scores = mutual_information(prepared, preparation.usable_features, seed=seed)
+    scores = mutual_information(prepared, preparation.usable_features)
     ranking = FeatureRanking.from_scores(list(preparation.roles), scores, k)
     logger.info("Selected %d features: %s", len(ranking.selected), ", ".join(ranking.selected))
     return ranking

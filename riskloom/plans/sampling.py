@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.columns import APPLICANT, TARGET
+from riskloom.jobs import job
 from riskloom.operators import splitting
 from riskloom.operators.frames import NUMERIC, feature_names, pack_features, union_labelled
 from riskloom.operators.imputation import fill_numbers, fit_medians
@@ -17,16 +18,19 @@ from riskloom.workspace import map_concurrently, materialize
 APPROXIMATE_RECALL = 0.96
 
 
+@job
 def stratified_split(spark: SparkSession, input_dir: str) -> DataFrame:
     """Hold out exactly a fifth of the labelled applications, keeping the share of defaults."""
     return splitting.with_holdout(_labels(spark, input_dir))
 
 
+@job
 def fold_assignment(spark: SparkSession, input_dir: str) -> DataFrame:
     """Deal the labelled applications into three shuffled folds of equal size."""
     return splitting.with_folds(_labels(spark, input_dir))
 
 
+@job
 def class_weights(spark: SparkSession, input_dir: str) -> DataFrame:
     """Each labelled application's training weight under the 'ratio' and 'balanced' schemes."""
     labels = _labels(spark, input_dir)
@@ -37,21 +41,25 @@ def class_weights(spark: SparkSession, input_dir: str) -> DataFrame:
     )
 
 
+@job
 def minority_neighbors(spark: SparkSession, input_dir: str) -> DataFrame:
     """Each defaulted applicant's five nearest applicants, among all and among the defaults."""
     return _neighbors_in_both_pools(spark, input_dir, Oversampling())
 
 
+@job
 def approx_minority_neighbors(spark: SparkSession, input_dir: str) -> DataFrame:
     """At least 90% of each defaulted applicant's nearest neighbours, from a narrower search."""
     return _neighbors_in_both_pools(spark, input_dir, Oversampling(recall=APPROXIMATE_RECALL))
 
 
+@job
 def oversampling_quotas(spark: SparkSession, input_dir: str) -> DataFrame:
     """How many synthetic rows each default gets: more if repaid loans surround it."""
     return Oversampling().quotas(_numeric_points(spark, input_dir))
 
 
+@job
 def adaptive_oversampling(spark: SparkSession, input_dir: str) -> DataFrame:
     """The labelled applications plus synthetic defaults, about 0.9 defaults per repaid loan."""
     return Oversampling().apply(_numeric_points(spark, input_dir))

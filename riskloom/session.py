@@ -8,9 +8,6 @@ from pyspark.sql import SparkSession
 
 RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
-    # The JVM never compiles a method above 8,000 bytes, and a fused stage over a hundred
-    # feature columns is larger. With this limit Spark generates several small methods instead.
-    "spark.sql.codegen.hugeMethodLimit": "8000",
     # One quantile sketch per feature must fit in a task before it falls back to sorting.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "1024",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",

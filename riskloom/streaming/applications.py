@@ -3,15 +3,15 @@
 from __future__ import annotations
 
 from dataclasses import replace
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.columns import APPLICANT, RATING, SCORE
+from riskloom.jobs import job
 from riskloom.models.boosting import FULL, BoostingSettings
 from riskloom.models.scoring_model import ScoringModel
 from riskloom.operators.applicants import DERIVED_FEATURES, applicant_features
-from riskloom.operators.history import HISTORY_FEATURES, history_rollups
+from riskloom.operators.history import HISTORY_FEATURES, history_features
 from riskloom.operators.portfolio import with_expected_profit, with_rating
 from riskloom.operators.score_tables import score_column
 from riskloom.plans.application_models import fit_application_model
@@ -23,6 +23,7 @@ from riskloom.workspace import materialize_columns, output_folder
 _SCORED_SCHEMA = f"{APPLICANT} bigint, {SCORE} double, {RATING} string, expected_profit double"
 
 
+@job
 def stream_application_features(
     spark: SparkSession,
     input_dir: str,
@@ -34,9 +35,8 @@ def stream_application_features(
     History is rolled up once when the stream starts, not once per batch.
     """
     applications = stream.read(spark, input_dir, schemas.UNLABELLED_APPLICATIONS)
-    rollups = history_rollups(load_tables(spark, input_dir, schemas.HISTORY_TABLES))
-    history = reduce(lambda left, right: left.join(right, APPLICANT, "full"), rollups)
-    enriched = applicant_features(applications, [materialize_columns(history, "history")]).select(
+    history = history_features(load_tables(spark, input_dir, schemas.HISTORY_TABLES))
+    enriched = applicant_features(applications, materialize_columns(history, "history")).select(
         APPLICANT, *DERIVED_FEATURES, *HISTORY_FEATURES
     )
     folder = output_folder(spark, output_dir, "application-features")
@@ -44,6 +44,7 @@ def stream_application_features(
     return spark.read.schema(enriched.schema).parquet(f"{folder}/features")
 
 
+@job
 def stream_application_scoring(
     spark: SparkSession,
     input_dir: str,

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.columns import APPLICANT, CREDIT
+from riskloom.jobs import job
 from riskloom.operators import history
 from riskloom.operators.applicants import applicant_keys, only_applicants
 from riskloom.operators.history import CREDIT_CARD_ROLLUP, INSTALLMENT_ROLLUP, POS_CASH_ROLLUP
@@ -28,6 +29,7 @@ from riskloom.workspace import materialize, output_folder
 _BEFORE_FIRST_BATCH = "initial"
 
 
+@job
 def stream_installment_features(
     spark: SparkSession,
     input_dir: str,
@@ -51,6 +53,7 @@ def stream_installment_features(
     return table.read().select(APPLICANT, *rollup.feature_names)
 
 
+@job
 def stream_balance_per_applicant(
     spark: SparkSession,
     input_dir: str,
@@ -114,6 +117,7 @@ class MonthlyFeatureStore:
         return self._table.read().select(APPLICANT, *names, "last_load")
 
 
+@job
 def merge_monthly_load(
     spark: SparkSession, input_dir: str, output_dir: str, load_no: int
 ) -> DataFrame:

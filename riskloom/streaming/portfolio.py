@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.columns import MODEL, SET
+from riskloom.jobs import job
 from riskloom.operators.portfolio import loss_by_rating, with_rating
 from riskloom.sources import files, schemas
 from riskloom.sources.sinks import write_table
@@ -12,6 +13,7 @@ from riskloom.streaming.runner import CATCH_UP, StreamSettings
 from riskloom.workspace import output_folder
 
 
+@job
 def stream_portfolio_loss(
     spark: SparkSession,
     input_dir: str,

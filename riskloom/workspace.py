@@ -1,8 +1,9 @@
-"""Shared storage for intermediate results, and running independent Spark actions side by side."""
+"""Working on a cluster: shared storage for intermediate results, and concurrent actions."""
 
 from __future__ import annotations
 
 import logging
+import sys
 import tempfile
 import threading
 import uuid
@@ -10,7 +11,7 @@ from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any, TypeVar
 
-from pyspark import inheritable_thread_target
+from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -83,6 +84,11 @@ def run_concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[A
     return map_concurrently(spark, lambda action: action(), actions)
 
 
+def ship_with_tasks(module_name: str) -> None:
+    """Have tasks carry what they use from the module, so executors need not have it installed."""
+    cloudpickle.register_pickle_by_value(sys.modules[module_name])
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The session's number of shuffle partitions, for stages that must not be coalesced."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
