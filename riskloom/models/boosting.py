@@ -16,9 +16,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.columns import APPLICANT, TARGET
+from riskloom.functions.arrays import as_arrays, as_matrix
 from riskloom.functions.draws import DEFAULT_SEED
 from riskloom.models.vectors import VECTOR, training_vectors, with_default_probability, with_vector
-from riskloom.operators.cells import as_matrix
 from riskloom.operators.splitting import (
     BALANCED_WEIGHTS,
     RATIO_WEIGHTS,
@@ -114,8 +114,7 @@ class BoostedTrees:
         steps = np.concatenate([2 * w * v for w, v in zip(self.model.treeWeights, leaves)])
 
         def staged(leaf_numbers: pa.Array) -> pa.Array:
-            sums = np.cumsum(steps[starts + as_matrix(leaf_numbers).astype(np.int64)], axis=1)
-            return pa.ListArray.from_arrays(np.arange(0, sums.size + 1, len(starts)), sums.ravel())
+            return as_arrays(steps[starts + as_matrix(leaf_numbers).astype(int)].cumsum(axis=1))
 
         located = self.model.transform(with_vector(rows), {self.model.leafCol: _LEAVES})
         log_odds = F.arrow_udf(staged, "array<double>")(vector_to_array(F.col(_LEAVES)))
