@@ -43,7 +43,7 @@ def _parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=summary, description=description)
         for parameter in inspect.signature(job).parameters.values():
             _add_option(command, parameter)
-        command.add_argument("--result", help="new folder to write the returned rows to, as Parquet")
+        command.add_argument("--result", help="new folder for the returned rows, as Parquet")
         command.add_argument("--show", type=int, default=20, help="rows to print otherwise")
     return parser
 

@@ -17,24 +17,30 @@ _FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
 _WELL_QUOTED_LINE = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
 _NUMBER = r"\A *+[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *+\z"
 _INTEGER = r"\A *+[+-]?[0-9]++ *+\z"
-
-BYTE_ORDER_MARK = "﻿"
+# Numbers of this common shape cannot overflow.
+_PLAIN_NUMBER = r"\A-?[0-9]{1,18}+(?:\.[0-9]*+)?\z"
+_BYTE_ORDER_MARK = r"\x{FEFF}"
 
 
 def line_content(line: str, is_first: str) -> str:
     """The line without its closing carriage return and, on a first line, its byte-order mark."""
     return (
-        rf"CASE WHEN {is_first} THEN regexp_replace({line}, r'\A{BYTE_ORDER_MARK}|\r\z', '')"
+        rf"CASE WHEN {is_first} THEN regexp_replace({line}, r'\A{_BYTE_ORDER_MARK}|\r\z', '')"
         rf" WHEN endswith({line}, char(13)) THEN left({line}, length({line}) - 1)"
         f" ELSE {line} END"
     )
 
 
+def is_well_quoted(content: str) -> str:
+    """Whether every field of a line either has no double quote or is wrapped in them."""
+    return f"{content} RLIKE r'{_WELL_QUOTED_LINE}'"
+
+
 def raw_fields(content: str) -> str:
     """The fields of a line, still in their quotes; null if the line breaks the quoting rule."""
     return (
         f"""CASE WHEN NOT contains({content}, '"') THEN split({content}, ',')"""
-        f" WHEN {content} RLIKE r'{_WELL_QUOTED_LINE}'"
+        f" WHEN {is_well_quoted(content)}"
         f" THEN regexp_extract_all({content} || ',', r'({_FIELD}),', 1) END"
     )
 
@@ -54,7 +60,8 @@ def value_or_null(text: str) -> str:
 def as_number(text: str) -> str:
     """The text as a double; null unless it is a finite decimal number."""
     parsed = f"try_cast({text} AS DOUBLE)"
-    return f"IF({text} RLIKE r'{_NUMBER}' AND abs({parsed}) < double('inf'), {parsed}, NULL)"
+    is_finite = f"{text} RLIKE r'{_NUMBER}' AND abs({parsed}) < double('inf')"
+    return f"IF({text} RLIKE r'{_PLAIN_NUMBER}' OR {is_finite}, {parsed}, NULL)"
 
 
 def as_integer(text: str) -> str:

@@ -106,7 +106,7 @@ class BoostedTrees:
         return with_default_probability(self.model, rows, name)
 
     def with_staged_log_odds(self, rows: DataFrame, name: str) -> DataFrame:
-        """Add an array with the log odds of default after each round, from one pass over the rows."""
+        """Add an array with the log odds of default after each round, in a single pass."""
         trees = self._tree_texts
         leaves = [np.array(re.findall(r"Predict: (\S+)", tree), dtype=float) for tree in trees]
         starts = np.cumsum([0] + [len(values) for values in leaves[:-1]])

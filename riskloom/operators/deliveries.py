@@ -18,10 +18,10 @@ from pyspark.sql import functions as F
 from riskloom.columns import APPLICANT, FILE_ORDER, TARGET
 from riskloom.functions import csv_text
 from riskloom.functions.sql_text import array_of
+from riskloom.functions.type_inference import column_type, value_kind
 from riskloom.operators.history import INSTALLMENT_ROLLUP
 from riskloom.operators.lookup import join_lookup
 from riskloom.operators.profiling import feature_counts, report_rows
-from riskloom.operators.type_inference import column_type, value_kind
 from riskloom.sources import schemas
 from riskloom.workspace import materialize, run_concurrently
 
@@ -93,9 +93,8 @@ def record_counts(lines: DataFrame) -> DataFrame:
         "n_records": is_record,
         "n_short": f"{is_record} AND n_fields < n_columns",
     }
-    return judged.groupBy(*FILE).agg(
-        *(F.expr(f"sum(IF(in_body AND {test}, n, 0)) AS {name}") for name, test in conditions.items())
-    )
+    counts = (f"sum(IF(in_body AND {test}, n, 0)) AS {name}" for name, test in conditions.items())
+    return judged.groupBy(*FILE).agg(*map(F.expr, counts))
 
 
 def inferred_types(lines: DataFrame) -> DataFrame:

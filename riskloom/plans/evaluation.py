@@ -12,7 +12,7 @@ from riskloom.models.stacking import STACK, StackedForest
 from riskloom.operators import evaluation
 from riskloom.operators.approximate_evaluation import approximate_auc, approximate_best_threshold
 from riskloom.operators.score_tables import has_all_scores, score_column, widen_scores
-from riskloom.sources.csv_files import write_csv
+from riskloom.sources.csv_files import write_predictions
 from riskloom.sources.score_log import LOGGED_APPLICANT, in_sets, load_scores
 from riskloom.workspace import materialize, output_folder
 
@@ -126,7 +126,7 @@ def predictions_export(
     """Write ``predictions`` as CSV, one line per unlabelled applicant, and read it back."""
     scores = load_scores(spark, input_dir, UNLABELLED)
     predictions = widen_scores(scores, [LOGGED_APPLICANT], models).drop(TARGET)
-    return write_csv(predictions, f"{output_folder(spark, output_dir, 'predictions')}/predictions")
+    return write_predictions(predictions, output_folder(spark, output_dir, "predictions"))
 
 
 def _tuned_on_holdout(scores: DataFrame) -> DataFrame:

@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from riskloom.jobs import job
 from riskloom.operators import deliveries
 from riskloom.operators.profiling import column_profiles, feature_counts, report_rows
-from riskloom.sources import csv_files, schemas
-from riskloom.sources.dataset import find_table, is_csv, load_table, read_table, require_tables
+from riskloom.sources import dataset, schemas
+from riskloom.sources.csv_records import count_records, read_header
 from riskloom.sources.sinks import write_table, write_tables
 from riskloom.workspace import map_concurrently, output_folder
 
@@ -18,11 +18,11 @@ def dataset_report(spark: SparkSession, input_dir: str) -> DataFrame:
     """The rows of each input, 0 if it is absent, and the feature counts of a run on them."""
 
     def shape(spec: schemas.TableSpec) -> tuple[int, int]:
-        path = find_table(spark, input_dir, spec)
+        path = dataset.find_table(spark, input_dir, spec)
         if path is None:
             return 0, 0
-        if is_csv(path):
-            return csv_files.count_records(spark, path), len(csv_files.read_header(spark, path))
+        if dataset.is_csv(path):
+            return count_records(spark, path), len(read_header(spark, path))
         table = spark.read.parquet(path)
         return table.count(), len(table.columns)
 
@@ -44,11 +44,11 @@ def load_csv_dataset(
 
     The output folder is itself a valid input folder for the other jobs.
     """
-    paths = require_tables(spark, input_dir, schemas.REQUIRED_INPUTS)
+    paths = dataset.require_tables(spark, input_dir, schemas.REQUIRED_INPUTS, [dataset.CSV])
     folder = output_folder(spark, output_dir, "dataset")
 
     def load(spec: schemas.TableSpec) -> DataFrame:
-        table = read_table(spark, paths[spec.name], spec)
+        table = dataset.read_table(spark, paths[spec.name], spec)
         return write_table(table, f"{folder}/{spec.name}.parquet")
 
     return column_profiles(dict(zip(paths, map_concurrently(spark, load, schemas.REQUIRED_INPUTS))))
@@ -110,4 +110,4 @@ def csv_application_intake(
 
 
 def _lines(spark: SparkSession, input_dir: str) -> DataFrame:
-    return load_table(spark, input_dir, schemas.DELIVERED_LINES)
+    return dataset.load_table(spark, input_dir, schemas.DELIVERED_LINES)

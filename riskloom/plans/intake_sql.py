@@ -31,8 +31,8 @@ body AS (
     FROM lines LEFT JOIN headers USING (delivery_id, file_name) WHERE line_no > 1),
 cells AS (
     SELECT delivery_id, file_name, line_no, position,
-        CASE WHEN list_position(body.names, column_name) = position + 1 THEN column_name END AS name,
-        CASE WHEN fields[position + 1] NOT IN {MISSING_TOKENS} THEN fields[position + 1] END AS text,
+        if(list_position(body.names, column_name) = position + 1, column_name, NULL) AS name,
+        if(fields[position + 1] IN {MISSING_TOKENS}, NULL, fields[position + 1]) AS text,
         CASE WHEN regexp_full_match(text, '{_NUMBER}') AND isfinite(try_cast(text AS DOUBLE))
             THEN try_cast(text AS DOUBLE) END AS number,
         CASE WHEN regexp_full_match(text, ' *[+-]?[0-9]+ *')
@@ -52,9 +52,11 @@ def _read(column: str, kind: str) -> str:
     return f"max({kind}) FILTER (WHERE name = '{column.upper()}') AS {column}"
 
 
+_APPLICATION_WIDTH = "(SELECT count(*) AS n FROM (DESCRIBE application_train))"
+
 DATASET_REPORT = " UNION ALL ".join(
     [
-        f"SELECT {_feature_rows('n')} FROM (SELECT count(*) AS n FROM (DESCRIBE application_train))",
+        f"SELECT {_feature_rows('n')} FROM {_APPLICATION_WIDTH}",
         *(f"SELECT 'tables', '{spec.name}', count(*) FROM {spec.name}" for spec in REQUIRED_INPUTS),
     ]
 )

@@ -19,7 +19,8 @@ CREDIT_RATINGS = f"SELECT applicant_id, model_name, set_name, p, rating FROM {_P
 
 RATING_DISTRIBUTION = f"""
 SELECT model_name, set_name, rating, count(*) AS n,
-    (row_number() OVER (PARTITION BY model_name, set_name ORDER BY n DESC, rating))::INT AS size_rank
+    (row_number() OVER (PARTITION BY model_name, set_name ORDER BY n DESC, rating))::INT
+        AS size_rank
 FROM {_PRICED} GROUP BY model_name, set_name, rating"""
 
 RATING_BACKTEST = f"""

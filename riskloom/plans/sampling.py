@@ -77,7 +77,9 @@ def _numeric_points(spark: SparkSession, input_dir: str) -> DataFrame:
     return materialize(pack_features(fill_numbers(applications, fills), names))
 
 
-def _neighbors_in_both_pools(spark: SparkSession, input_dir: str, search: Oversampling) -> DataFrame:
+def _neighbors_in_both_pools(
+    spark: SparkSession, input_dir: str, search: Oversampling
+) -> DataFrame:
     points = _numeric_points(spark, input_dir)
     pools = (ALL_ROWS, DEFAULTS_ONLY)
     found = map_concurrently(spark, lambda pool: search.neighbors_of_defaults(points, pool), pools)

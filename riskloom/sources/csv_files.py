@@ -1,4 +1,4 @@
-"""CSV files with a header. A path may be one file or a folder of parts with the same header."""
+"""Typed tables in CSV. A path may be one file or a folder of parts with the same header."""
 
 from __future__ import annotations
 
@@ -10,39 +10,24 @@ from pyspark.sql import functions as F
 from riskloom.columns import FILE_ORDER
 from riskloom.functions import csv_text
 from riskloom.functions.sql_text import array_of, quoted, string_literal
+from riskloom.functions.type_inference import column_type, value_kind
 from riskloom.operators.lookup import join_lookup
 from riskloom.operators.ordering import with_rank
-from riskloom.operators.type_inference import column_type, value_kind
+from riskloom.sources.csv_records import DIALECT, LOCATION, PLACE_BITS, read_header, read_records
 from riskloom.sources.schemas import TableSpec
 from riskloom.workspace import materialize_columns
 
-_DIALECT = {
-    "header": True,
-    "escape": '"',
-    "ignoreLeadingWhiteSpace": False,
-    "ignoreTrailingWhiteSpace": False,
-}
-_UNEVEN_RECORD = "_uneven_record"
-# The low bits of monotonically_increasing_id() count the rows that a task has read.
-_TASK_ROW_BITS = 33
 
+def write_csv(frame: DataFrame, path: str) -> None:
+    """Write a folder of CSV parts, each with the header, and with null as an empty field."""
+    frame.write.options(**DIALECT).csv(path, mode="overwrite", header=True)
 
-def write_csv(frame: DataFrame, path: str) -> DataFrame:
-    """Write a folder of CSV parts with headers and null as an empty field, and read it back."""
-    frame.write.options(**_DIALECT).csv(path, mode="overwrite")
-    has_text = any(data_type == "string" for _, data_type in frame.dtypes)
-    return frame.sparkSession.read.options(**_DIALECT, multiLine=has_text).csv(path, frame.schema)
 
-
-def read_header(spark: SparkSession, path: str) -> list[str]:
-    """The column names as they are spelled in the file. No record is read."""
-    return spark.read.options(**_DIALECT).csv(path).columns
-
-
-def count_records(spark: SparkSession, path: str) -> int:
-    """The number of records: blank lines don't count, and a quoted line break starts none."""
-    reader = spark.read.options(**_DIALECT, multiLine=_has_quoted_line_breaks(spark, path))
-    return reader.csv(path).count()
+def write_predictions(scores: DataFrame, folder: str) -> DataFrame:
+    """Write a wide score table to ``predictions`` in ``folder``, and return what was written."""
+    path = f"{folder}/predictions"
+    write_csv(scores, path)
+    return scores.sparkSession.read.csv(path, scores.schema, header=True)
 
 
 def read_csv_table(spark: SparkSession, path: str, spec: TableSpec) -> DataFrame:
@@ -52,49 +37,29 @@ def read_csv_table(spark: SparkSession, path: str, spec: TableSpec) -> DataFrame
     values. Text in a number column or a record longer than the header fails the read, so nothing
     is lost silently. A table that needs ``row_no`` and has none gets it from the file order.
     """
-    fields = _read_fields(spark, path)
-    names = fields.columns
-    types = _infer_types(fields, [name for name in names if name not in spec.types]) | spec.types
-    typed = [f"{_parsed(name, types[name], path)} AS {quoted(name)}" for name in names]
-    if FILE_ORDER in spec.required and FILE_ORDER not in names:
-        return _with_file_order(fields, typed)
-    return fields.selectExpr(*typed)
-
-
-def _has_quoted_line_breaks(spark: SparkSession, path: str) -> bool:
-    """Whether a record spans lines. Only then must each file be read by a single task."""
-    odd_quotes = """(octet_length(value) - octet_length(replace(value, '"'))) % 2 = 1"""
-    return not spark.read.text(path).where(odd_quotes).isEmpty()
-
-
-def _read_fields(spark: SparkSession, path: str) -> DataFrame:
     header = read_header(spark, path)
     if not header:
         raise ValueError(f"{path} has no header")
-    schema = ", ".join(f"{quoted(name)} string" for name in [*header, _UNEVEN_RECORD])
-    records = spark.read.options(
-        **_DIALECT,
-        multiLine=_has_quoted_line_breaks(spark, path),
-        enforceSchema=False,
-        columnNameOfCorruptRecord=_UNEVEN_RECORD,
-    ).csv(path, schema)
-    complaint = string_literal(f"Malformed record in {path}: ")
-    is_short = f"array_size({csv_text.raw_fields(_UNEVEN_RECORD)}) <= {len(header)}"
-    checked = records.where(
-        f"IF({_UNEVEN_RECORD} IS NULL OR {is_short}, true,"
-        f" raise_error({complaint} || {_UNEVEN_RECORD}))"
+    names = [name.lower() for name in header]
+    values = read_records(spark, path, header).selectExpr(
+        *(f"{csv_text.value_or_null(quoted(name))} AS {quoted(name.lower())}" for name in header),
+        *LOCATION,
     )
-    return checked.selectExpr(
-        *(f"{csv_text.value_or_null(quoted(name))} AS {quoted(name.lower())}" for name in header)
+    types = _infer_types(values, [name for name in names if name not in spec.types]) | spec.types
+    typed = values.selectExpr(
+        *(f"{_parsed(name, types[name], path)} AS {quoted(name)}" for name in names), *LOCATION
     )
+    if FILE_ORDER in spec.required and FILE_ORDER not in names:
+        return _with_file_order(typed, names)
+    return typed.drop(*LOCATION)
 
 
-def _infer_types(fields: DataFrame, names: Sequence[str]) -> dict[str, str]:
+def _infer_types(values: DataFrame, names: Sequence[str]) -> dict[str, str]:
     if not names:
         return {}
-    values = fields.selectExpr(f"posexplode({array_of(map(quoted, names))}) AS (position, value)")
+    cells = values.selectExpr(f"posexplode({array_of(map(quoted, names))}) AS (position, value)")
     inferred = column_type(f"max({value_kind('value')})", "count(value)", "count(*)")
-    by_position = dict(values.groupBy("position").agg(F.expr(inferred)).collect())
+    by_position = dict(cells.groupBy("position").agg(F.expr(inferred)).collect())
     return {name: by_position.get(position, "string") for position, name in enumerate(names)}
 
 
@@ -107,28 +72,21 @@ def _parsed(name: str, data_type: str, path: str) -> str:
     else:
         # Exports often write an integer column that has gaps as 3.0.
         without_zeros = rf"regexp_replace({text}, r'\.0* *\z', '')"
-        value = f"coalesce({csv_text.as_integer(text)}, {csv_text.as_integer(without_zeros)})"
+        casts = (f"try_cast({spelling} AS {data_type})" for spelling in (text, without_zeros))
+        value = ", ".join(casts)
     complaint = string_literal(f"Column {name} of {path} must be {data_type}, but holds: ")
-    checked = f"coalesce(try_cast({value} AS {data_type}), raise_error({complaint} || {text}))"
-    return f"IF({text} IS NULL, NULL, {checked})"
+    return f"IF({text} IS NULL, NULL, coalesce({value}, raise_error({complaint} || {text})))"
 
 
-def _with_file_order(fields: DataFrame, typed: Sequence[str]) -> DataFrame:
+def _with_file_order(located: DataFrame, names: Sequence[str]) -> DataFrame:
     """Add a unique ``row_no`` that rises with the file's name and the row's place in it.
 
-    Only the file splits are ranked; a row's number is its split's rank followed by its place among
-    the rows its task read. So the rows are never sorted, and the numbers have gaps.
+    Only the file splits are ranked; a row's number is its split's rank followed by its place in the
+    split. So the rows are never sorted, and the numbers have gaps.
     """
-    located = fields.selectExpr(
-        *typed,
-        "_metadata.file_path AS _file",
-        "_metadata.file_block_start AS _offset",
-        f"monotonically_increasing_id() % {2**_TASK_ROW_BITS} AS _place",
-    )
-    columns = located.columns[: len(typed)]
     located = materialize_columns(located, "csv-rows")
     splits = located.selectExpr("0 AS _table", "_file", "_offset").distinct()
     ranked = with_rank(splits, ["_table"], F.struct("_file", "_offset"), "_split")
     return join_lookup(located, ranked, ["_file", "_offset"]).selectExpr(
-        f"shiftleft(_split, {_TASK_ROW_BITS}) + _place AS {FILE_ORDER}", *map(quoted, columns)
+        f"shiftleft(_split, {PLACE_BITS}) + _place AS {FILE_ORDER}", *map(quoted, names)
     )

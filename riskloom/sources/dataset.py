@@ -11,31 +11,37 @@ from riskloom.sources.csv_files import read_csv_table
 from riskloom.sources.schemas import REQUIRED_INPUTS, TableSpec
 from riskloom.workspace import map_concurrently, materialize_columns
 
+PARQUET = "parquet"
+CSV = "csv"
+ANY_FORMAT = (PARQUET, CSV)
 
-def find_table(spark: SparkSession, folder: str, spec: TableSpec) -> str | None:
-    """The table's path in ``folder``, preferring Parquet to CSV; None if it is absent."""
-    for name in (f"{spec.name}.parquet", spec.csv_name):
-        path = f"{str(folder).rstrip('/')}/{name}"
-        if files.exists(spark, path):
-            return path
-    return None
+
+def find_table(
+    spark: SparkSession, folder: str, spec: TableSpec, formats: Sequence[str] = ANY_FORMAT
+) -> str | None:
+    """The table's path in the first of ``formats`` that ``folder`` has it in, or None."""
+    paths = (f"{str(folder).rstrip('/')}/{name}" for name in _file_names(spec, formats))
+    return next((path for path in paths if files.exists(spark, path)), None)
 
 
 def is_csv(path: str) -> bool:
     """Whether a path from :func:`find_table` is in CSV format."""
-    return path.endswith(".csv")
+    return path.endswith(f".{CSV}")
 
 
-def require_tables(spark: SparkSession, folder: str, specs: Sequence[TableSpec]) -> dict[str, str]:
+def require_tables(
+    spark: SparkSession,
+    folder: str,
+    specs: Sequence[TableSpec],
+    formats: Sequence[str] = ANY_FORMAT,
+) -> dict[str, str]:
     """The tables' paths by name. Raises FileNotFoundError for the first one that is absent."""
     paths = {}
     for spec in specs:
-        paths[spec.name] = find_table(spark, folder, spec)
+        paths[spec.name] = find_table(spark, folder, spec, formats)
         if paths[spec.name] is None:
-            raise FileNotFoundError(
-                f"Required input {spec.name} is absent: {folder} holds neither"
-                f" {spec.name}.parquet nor {spec.csv_name}"
-            )
+            names = " or ".join(_file_names(spec, formats))
+            raise FileNotFoundError(f"Input {spec.name} is absent: {folder} has no {names}")
     return paths
 
 
@@ -68,3 +74,8 @@ def load_tables(
 def load_table(spark: SparkSession, folder: str, spec: TableSpec) -> DataFrame:
     """A single table of ``folder``."""
     return load_tables(spark, folder, [spec])[spec.name]
+
+
+def _file_names(spec: TableSpec, formats: Sequence[str]) -> list[str]:
+    names = {PARQUET: f"{spec.name}.{PARQUET}", CSV: spec.csv_name}
+    return [names[file_format] for file_format in formats]

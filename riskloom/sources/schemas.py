@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from riskloom.functions.sql_text import quoted
+
 
 @dataclass(frozen=True)
 class TableSpec:
@@ -17,7 +19,7 @@ class TableSpec:
     @property
     def schema(self) -> str:
         """The declared columns as a DDL string."""
-        return ", ".join(f"{name} {data_type}" for name, data_type in self.types.items())
+        return ", ".join(f"{quoted(name)} {data_type}" for name, data_type in self.types.items())
 
 
 def _typed(data_type: str, *names: str) -> dict[str, str]:

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from riskloom.columns import APPLICANT, RATING, SCORE
 from riskloom.jobs import job
@@ -12,6 +14,7 @@ from riskloom.models.boosting import FULL, BoostingSettings
 from riskloom.models.scoring_model import ScoringModel
 from riskloom.operators.applicants import DERIVED_FEATURES, applicant_features
 from riskloom.operators.history import HISTORY_FEATURES, history_features
+from riskloom.operators.lookup import join_lookup
 from riskloom.operators.portfolio import with_expected_profit, with_rating
 from riskloom.operators.score_tables import score_column
 from riskloom.plans.application_models import fit_application_model
@@ -21,6 +24,7 @@ from riskloom.streaming.runner import CATCH_UP, StreamSettings
 from riskloom.workspace import materialize_columns, output_folder
 
 _SCORED_SCHEMA = f"{APPLICANT} bigint, {SCORE} double, {RATING} string, expected_profit double"
+_BATCH = "batch_id"
 
 
 @job
@@ -32,16 +36,21 @@ def stream_application_features(
 ) -> DataFrame:
     """Append each arriving application's derived and history features to ``features``.
 
-    History is rolled up once when the stream starts, not once per batch.
+    History is rolled up once when the stream starts. A batch then picks out the rows of its own
+    applicants, so a small batch does not shuffle everyone's history.
     """
     applications = stream.read(spark, input_dir, schemas.UNLABELLED_APPLICATIONS)
-    history = history_features(load_tables(spark, input_dir, schemas.HISTORY_TABLES))
-    enriched = applicant_features(applications, materialize_columns(history, "history")).select(
-        APPLICANT, *DERIVED_FEATURES, *HISTORY_FEATURES
-    )
+    tables = load_tables(spark, input_dir, schemas.HISTORY_TABLES)
+    history = materialize_columns(history_features(tables), "history")
+    columns = [APPLICANT, *DERIVED_FEATURES, *HISTORY_FEATURES]
+
+    def enrich(batch: DataFrame) -> DataFrame:
+        theirs = join_lookup(history, batch.select(APPLICANT), [APPLICANT], "left_semi")
+        return applicant_features(batch, theirs).select(columns)
+
+    schema = applicant_features(applications, history).select(columns).schema
     folder = output_folder(spark, output_dir, "application-features")
-    stream.run(enriched.writeStream.format("parquet").option("path", f"{folder}/features"), folder)
-    return spark.read.schema(enriched.schema).parquet(f"{folder}/features")
+    return _append_batches(applications, enrich, schema, stream, folder, "features")
 
 
 @job
@@ -60,19 +69,37 @@ def stream_application_scoring(
     # The model may use further columns than the known ones, so declare those that the table has.
     spec = schemas.UNLABELLED_APPLICATIONS
     spec = replace(spec, types=dict(load_table(spark, input_dir, spec).dtypes))
+    applications = stream.read(spark, input_dir, spec)
     folder = output_folder(spark, output_dir, "application-scores")
-    model_dir, scores_dir = f"{folder}/model", f"{folder}/scores"
-    if not ScoringModel.is_saved(spark, model_dir):
+    if not ScoringModel.is_saved(spark, f"{folder}/model"):
         labelled = load_table(spark, input_dir, schemas.LABELLED_APPLICATIONS)
-        fit_application_model(labelled, [booster]).save(spark, model_dir)
-    model = ScoringModel.load(spark, model_dir)
+        fit_application_model(labelled, [booster]).save(spark, f"{folder}/model")
+    model = ScoringModel.load(spark, f"{folder}/model")
 
-    def score(batch: DataFrame, batch_id: int) -> None:
+    def score(batch: DataFrame) -> DataFrame:
         scores = model.score(batch).withColumnRenamed(score_column(booster.name), SCORE)
-        priced = with_expected_profit(with_rating(scores))
-        # A batch that is repeated after a stop replaces its own partition.
-        priced.write.parquet(f"{scores_dir}/batch_id={batch_id}", mode="overwrite")
+        return with_expected_profit(with_rating(scores))
+
+    return _append_batches(applications, score, _SCORED_SCHEMA, stream, folder, "scores")
+
+
+def _append_batches(
+    rows: DataFrame,
+    transform: Callable[[DataFrame], DataFrame],
+    schema: StructType | str,
+    stream: StreamSettings,
+    folder: str,
+    table: str,
+) -> DataFrame:
+    """Run the stream, writing each transformed batch to its own partition of ``table``.
+
+    A batch that is repeated after a stop replaces its partition, so no row is written twice.
+    """
+    spark, path = rows.sparkSession, f"{folder}/{table}"
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        transform(batch).write.parquet(f"{path}/{_BATCH}={batch_id}", mode="overwrite")
 
-    files.make_folder(spark, scores_dir)
-    stream.run(stream.read(spark, input_dir, spec).writeStream.foreachBatch(score), folder)
-    return spark.read.schema(_SCORED_SCHEMA).parquet(scores_dir).drop("batch_id")
+    files.make_folder(spark, path)
+    stream.run(rows.writeStream.foreachBatch(append), folder)
+    return spark.read.schema(schema).parquet(path).drop(_BATCH)

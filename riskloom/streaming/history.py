@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from riskloom.columns import APPLICANT, CREDIT
 from riskloom.jobs import job
 from riskloom.operators import history
-from riskloom.operators.applicants import applicant_keys, only_applicants
+from riskloom.operators.applicants import applicant_keys
 from riskloom.operators.history import CREDIT_CARD_ROLLUP, INSTALLMENT_ROLLUP, POS_CASH_ROLLUP
 from riskloom.operators.lookup import join_lookup
 from riskloom.sources import schemas
@@ -39,12 +39,13 @@ def stream_installment_features(
     """Keep each applicant's payment features current as payments arrive, in any order."""
     applications = load_tables(spark, input_dir, schemas.APPLICATION_TABLES)
     payments = stream.read(spark, input_dir, schemas.INSTALLMENTS)
+    applicants = materialize(applicant_keys(applications))
     folder = output_folder(spark, output_dir, "installment-features")
     table = KeyedTable(spark, f"{folder}/features", APPLICANT)
     rollup = INSTALLMENT_ROLLUP
 
     def add_payments(batch: DataFrame, batch_id: int | str) -> None:
-        totals = only_applicants(rollup.totals(batch), applications)
+        totals = join_lookup(applicants, rollup.totals(batch), [APPLICANT])
         table.upsert(batch_id, totals.selectExpr("*", *_means(rollup)), partial(_merge, [rollup]))
 
     stream.run(payments.writeStream.foreachBatch(add_payments), folder)

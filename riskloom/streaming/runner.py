@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from riskloom.sources import files
-from riskloom.sources.dataset import is_csv, require_tables
+from riskloom.sources.dataset import PARQUET, require_tables
 from riskloom.sources.schemas import TableSpec
 
 # By default Spark ignores a file that is dated over a week before the newest one it has seen.
@@ -28,9 +28,7 @@ class StreamSettings:
 
     def read(self, spark: SparkSession, input_dir: str, spec: TableSpec) -> DataFrame:
         """The table's present and future files, as a stream with the table's declared schema."""
-        path = require_tables(spark, input_dir, [spec])[spec.name]
-        if is_csv(path):
-            raise ValueError(f"Streams read Parquet; load {path} with load_csv_dataset first")
+        path = require_tables(spark, input_dir, [spec], [PARQUET])[spec.name]
         if not files.is_folder(spark, path):
             # A file source takes folders and patterns only, so match the one file by a pattern.
             folder, name = path.rsplit("/", 1)

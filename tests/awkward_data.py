@@ -16,7 +16,7 @@ _NEVER_NULL = {
 # Deliberately corrupted files, by delivery and file name.
 AWKWARD_FILES = {
     (901, "application_train.csv"): [
-        '﻿"DAYS_BIRTH",SK_ID_CURR,TARGET,"NOTE, ""free""",AMT_CREDIT,AMT_CREDIT,\r',
+        '\ufeff"DAYS_BIRTH",SK_ID_CURR,TARGET,"NOTE, ""free""",AMT_CREDIT,AMT_CREDIT,\r',
         '-9000,1,0,"a, ""b""", 1e3 ,text,\r',
         "-9000,1,1",
         "-9000,2,7",
@@ -35,7 +35,7 @@ AWKWARD_FILES = {
         "",
         "\t",
     ],
-    (901, "application_test.csv"): ["SK_ID_CURR,DAYS_BIRTH,TARGET", "10,-1,junk", "﻿11,-1"],
+    (901, "application_test.csv"): ["SK_ID_CURR,DAYS_BIRTH,TARGET", "10,-1,junk", "\ufeff11,-1"],
     (901, "installments_payments.csv"): [
         "DAYS_ENTRY_PAYMENT,DAYS_INSTALMENT,SK_ID_CURR,SK_ID_PREV",
         "-81,-90,1,5",
@@ -72,7 +72,7 @@ def write_awkward_dataset(source: str, target: Path) -> None:
                 WHERE rowid < 10 AND sk_id_curr NOT IN (SELECT sk_id_curr FROM application_test);
             UPDATE application_train SET building_3 = NULL, wall_material = NULL, building_4 = 0.1;
             UPDATE application_test SET building_5 = 'NaN', occupation = NULL;
-            UPDATE application_train SET gender = ['', 'it''s \\ ${x}', '\U0001F600', 'Ａ'][rowid]
+            UPDATE application_train SET gender = ['', 'it''s \\ ${x}', '\U0001F600', '\uff21'][rowid]
                 WHERE rowid BETWEEN 1 AND 4;
             UPDATE bureau SET sk_id_curr = (SELECT min(sk_id_curr) FROM application_train)
                 WHERE rowid % 3 = 0;

@@ -12,6 +12,6 @@ QUICK_MODELS = tuple(
 
 
 def auc(target: pd.Series, p: pd.Series) -> float:
-    """The share of (default, repaid) pairs in which the default scores higher, ties counting half."""
+    """The share of (default, repaid) pairs in which the default scores higher; ties are half."""
     gaps = p[target == 1].to_numpy()[:, None] - p[target == 0].to_numpy()
     return ((gaps > 0) + (gaps == 0) / 2).mean()

@@ -25,7 +25,7 @@ def test_running_totals_carry_across_slices(frame, as_if_large):
 
 
 def test_ranks_follow_code_points(frame, as_if_large):
-    words = ["b", "B", "", " a", "a", "Ａ", "\U0001f600", "é", "é"]
+    words = ["b", "B", "", " a", "a", "\uff21", "\U0001f600", "e\u0301", "\u00e9"]
     ranked = with_rank(frame("g int, word string", [(1, w) for w in words]), ["g"], "word", "rank")
     assert_same_rows(ranked.select("rank", "word"), enumerate(sorted(words)))
 
@@ -53,7 +53,8 @@ def test_quantiles_match_numpy_for_any_shape_of_data(frame):
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_salted_lookup_equals_a_plain_join(spark, as_if_large, how):
-    rows = spark.range(600, numPartitions=6).selectExpr("IF(id % 3 = 0, 0, nullif(id % 50, 7)) AS k")
+    key = "IF(id % 3 = 0, 0, nullif(id % 50, 7))"
+    rows = spark.range(600, numPartitions=6).selectExpr(f"{key} AS k")
     table = spark.range(0, 60, 2).selectExpr("id AS k", "string(id) AS name")
     assert_same_rows(join_lookup(rows, table, ["k"], how), rows.join(table, "k", how).collect())
 

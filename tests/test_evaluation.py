@@ -61,7 +61,8 @@ def test_approximations_keep_their_error_bounds(frame, hard_scores):
     scores = frame(SCORES, hard_scores)
     tuned = evaluation.tuned_metrics(evaluation.threshold_counts(scores))
     exact = {row.model_name: row for row in tuned.collect()}
-    aucs, thresholds = approximate_auc(scores).collect(), approximate_best_threshold(scores).collect()
+    aucs = approximate_auc(scores).collect()
+    thresholds = approximate_best_threshold(scores).collect()
     assert len(aucs) == len(thresholds) == len(exact)
     for row in aucs:
         truth = exact[row.model_name]
@@ -82,7 +83,7 @@ def test_approximate_jobs_read_the_holdout(spark, awkward_dir):
     assert dict(found_f1s.collect()) == pytest.approx(f1s, abs=0.005)
 
 
-def test_exported_predictions_have_a_header_and_replace_older_ones(spark, small_dir, tiny_dir, tmp_path):
+def test_an_export_has_a_header_and_replaces_the_last(spark, small_dir, tiny_dir, tmp_path):
     jobs.predictions_export(spark, small_dir, tmp_path)
     jobs.predictions_export(spark, tiny_dir, tmp_path)
     parts = [part.read_text().splitlines() for part in (tmp_path / "predictions").glob("*.csv")]

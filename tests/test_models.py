@@ -44,7 +44,8 @@ def test_a_fit_does_not_depend_on_the_input_layout(spark, planted, booster):
 
 
 def test_the_last_stage_is_the_whole_model(spark, planted, booster):
-    rows = booster.with_staged_log_odds(booster.score(as_rows(spark, *planted), "p"), "odds").toPandas()
+    scored = booster.score(as_rows(spark, *planted), "p")
+    rows = booster.with_staged_log_odds(scored, "odds").toPandas()
     staged = np.stack(rows.odds)
     assert staged.shape == (900, 6)
     np.testing.assert_allclose(1 / (1 + np.exp(-staged[:, -1])), rows.p, atol=1e-12)
@@ -128,5 +129,6 @@ def test_the_stacked_forest_learns_and_is_saved(spark, small_dir, tmp_path):
     assert set(scores.set_name) == {"holdout", "unlabelled"}
     assert scores.p_stack.between(0, 1).all() and auc(scores.target, scores.p_stack) > 0.7
     loaded = StackedForest.load(evaluation.LOGGED_BASE_MODELS, f"{tmp_path}/forest")
-    inputs = evaluation.align_base_scores(spark, small_dir).where("is_complete AND set_name != 'train'")
+    aligned = evaluation.align_base_scores(spark, small_dir)
+    inputs = aligned.where("is_complete AND set_name != 'train'")
     assert_same_rows(loaded.score(inputs).select(stacked.columns), stacked.collect())

@@ -38,7 +38,7 @@ def test_standard_loans(frame):
     scores = frame(SCORES, [("m", p) for p in [*PROBABILITIES, None]])
     losses = portfolio.loss_by_rating(portfolio.with_rating(scores), [])
     assert_same_rows(portfolio.average_profit(scores, []), [(8, -166.25)])
-    assert_same_rows(losses.select("rating", "expected_loss"), zip("ABCDE", [25, 50, 300, 250, 1150]))
+    assert_same_rows(losses.drop("n", "avg_pd"), zip("ABCDE", [25, 50, 300, 250, 1150]))
 
 
 def test_other_scales_and_terms(frame):

@@ -22,11 +22,15 @@ FITTED_ROWS = [
 
 
 @pytest.mark.parametrize("inline_limit", [100, 0], ids=["by expression", "by join"])
-def test_a_saved_preparation_applies_to_other_rows(spark, frame, tmp_path, monkeypatch, inline_limit):
+def test_a_saved_preparation_applies_to_other_rows(
+    spark, frame, tmp_path, monkeypatch, inline_limit
+):
     monkeypatch.setattr(encoding, "MAX_INLINE_CATEGORIES", inline_limit)
     Preparation.fit(frame(SCHEMA, FITTED_ROWS)).save(str(tmp_path))
     loaded = Preparation.load(spark, str(tmp_path))
-    others = frame(SCHEMA, [(7, None, None, 1.0, "z"), (8, -1, "c", None, None), (9, 0, "B", 2, "")])
+    others = frame(
+        SCHEMA, [(7, None, None, 1.0, "z"), (8, -1, "c", None, None), (9, 0, "B", 2, "")]
+    )
     prepared = loaded.apply(others)
     assert loaded.usable_features == ["n.1", "word x"]
     assert prepared.columns == others.columns
@@ -51,10 +55,12 @@ def test_other_column_types_are_refused(spark):
 def test_scaling_uses_the_population_deviation_and_zeroes_constants(spark, frame, tmp_path):
     names = ["x", "constant", "empty"]
     rows = [(n, x, 0.1, None) for n, x in enumerate([1.0, 2.0, 3.0, 10.0, None])]
-    packed = pack_features(frame("sk_id_curr long, x double, constant double, empty int", rows), names)
+    table = frame("sk_id_curr long, x double, constant double, empty int", rows)
+    packed = pack_features(table, names)
     Scaler.fit(packed, names).save(spark, str(tmp_path))
     scaler = Scaler.load(spark, str(tmp_path))
-    assert_same_rows(scaler.scales, [("x", 4, 12.5**0.5), ("constant", 0.1, 1), ("empty", None, None)])
+    expected = [("x", 4, 12.5**0.5), ("constant", 0.1, 1), ("empty", None, None)]
+    assert_same_rows(scaler.scales, expected)
     assert dict(scaler.apply(packed).collect())[4] == [None, 0.0, None]
     assert dict(scaler.apply(packed, missing=0.0).collect())[4] == [0.0, 0.0, 0.0]
 

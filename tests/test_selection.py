@@ -41,14 +41,17 @@ def test_digamma_is_a_shifted_harmonic_sum():
 
 
 def test_expected_digamma_equals_the_mean_over_all_orders():
+    def orders(hits, misses):
+        return itertools.combinations(range(hits + misses), hits)
+
     cases = [
         (ahead, wanted, hits, misses)
         for ahead, wanted, hits, misses in itertools.product((0, 4), (1, 3), (1, 3, 4), (0, 1, 9))
         if wanted <= hits
     ] + [(2, 1, 1, 3000)]
     expected = [
-        np.mean(digamma(a + np.array(list(itertools.combinations(range(1, h + m + 1), h)))[:, w - 1]))
-        for a, w, h, m in cases
+        np.mean([digamma(ahead + 1 + places[wanted - 1]) for places in orders(hits, misses)])
+        for ahead, wanted, hits, misses in cases
     ]
     assert expected_digamma_of_rank(*np.array(cases).T) == pytest.approx(expected, abs=1e-10)
 
@@ -58,9 +61,11 @@ def test_expected_digamma_equals_the_mean_over_all_orders():
 def test_distinct_values_give_the_brute_force_estimate(frame, defaults, values_per_slice):
     random = np.random.default_rng(3)
     y = (np.arange(300) < defaults).astype(int)
-    columns = {"weak": random.normal(y), "strong": random.normal(4 * y), "apart": random.normal(50 * y)}
+    gaps = {"weak": 1, "strong": 4, "apart": 50}
+    columns = {name: random.normal(gap * y) for name, gap in gaps.items()}
     found = estimate(frame, columns, y, values_per_slice=values_per_slice)
-    assert found == pytest.approx({n: max(brute_force(x, y), 0) for n, x in columns.items()}, abs=1e-9)
+    expected = {name: max(brute_force(x, y), 0) for name, x in columns.items()}
+    assert found == pytest.approx(expected, abs=1e-9)
 
 
 def test_tied_values_give_the_average_over_noise_for_any_slicing(frame):
@@ -93,7 +98,7 @@ def test_ties_in_rank_go_to_the_later_column():
 
 
 def test_application_features_are_scored_after_filling(spark, awkward_dir):
-    scores = {row.feature: row.mi for row in application_mutual_information(spark, awkward_dir).collect()}
+    scores = dict(application_mutual_information(spark, awkward_dir).drop("position").collect())
     assert [name for name, mi in scores.items() if mi is None] == ["wall_material", "building_3"]
     table = pd.read_parquet(f"{awkward_dir}/application_train.parquet")
     for name in ("ext_source_1", "ext_source_3", "days_birth", "region_rating"):

@@ -7,7 +7,8 @@ import pytest
 from riskloom.functions.missing import nan_to_null
 from riskloom.plans import features, features_sql, intake, runs
 from riskloom.sources import schemas
-from riskloom.sources.csv_files import count_records, read_header, write_csv
+from riskloom.sources.csv_files import write_csv
+from riskloom.sources.csv_records import count_records, read_header
 from riskloom.sources.dataset import load_table
 from tests.comparison import assert_matches_sql, assert_same_rows
 
@@ -24,9 +25,7 @@ def read_balances(spark, tmp_path):
     return read
 
 
-@pytest.mark.parametrize(
-    "job", [runs.default_risk_scoring_run, features.applicant_feature_table, intake.load_csv_dataset]
-)
+@pytest.mark.parametrize("job", [runs.default_risk_scoring_run, features.applicant_feature_table])
 def test_an_absent_input_stops_a_job_before_it_writes(spark, tiny_dir, tmp_path, job):
     shutil.copytree(tiny_dir, tmp_path / "in", ignore=shutil.ignore_patterns("pos_*", "credit_*"))
     with pytest.raises(FileNotFoundError, match="POS_CASH_balance.csv"):
@@ -36,7 +35,7 @@ def test_an_absent_input_stops_a_job_before_it_writes(spark, tiny_dir, tmp_path,
 
 def test_columns_are_found_by_name_and_further_ones_are_inferred(read_balances):
     table = read_balances(
-        "﻿STATUS,WHOLE,GAPPY,WORDS,A.B,SK_ID_BUREAU,MONTHS_BALANCE\r\n"
+        "\ufeffSTATUS,WHOLE,GAPPY,WORDS,A.B,SK_ID_BUREAU,MONTHS_BALANCE\r\n"
         "0,1,1,1,,7,-3.0\r\n"
         "\r\n"
         'N/A, 2 ,NA,XNA,"",8\r\n'
@@ -50,7 +49,8 @@ def test_columns_are_found_by_name_and_further_ones_are_inferred(read_balances):
         ("sk_id_bureau", "bigint"),
         ("months_balance", "bigint"),
     ]
-    assert_same_rows(table, [("0", 1, 1.0, "1", None, 7, -3), (None, 2, None, "XNA", None, 8, None)])
+    expected = [("0", 1, 1.0, "1", None, 7, -3), (None, 2, None, "XNA", None, 8, None)]
+    assert_same_rows(table, expected)
 
 
 @pytest.mark.parametrize(
@@ -58,6 +58,9 @@ def test_columns_are_found_by_name_and_further_ones_are_inferred(read_balances):
     [
         (f"{BALANCE_HEADER}\n1,soon,C\n", "months_balance .* must be bigint, but holds: soon"),
         (f"{BALANCE_HEADER}\n1,2,C,surplus\n", "Malformed record"),
+        (f'{BALANCE_HEADER}\n1,2,"a\nb",surplus\n', "Malformed record"),
+        (f'{BALANCE_HEADER}\n1,2,"C\n3,4,C\n', "is not closed"),
+        (f'{BALANCE_HEADER}\n1,2,5"\n3,4,C\n5,6,7"\n', "Wrongly quoted record"),
         ("SK_ID_BUREAU,STATUS\n1,C\n", "lacks required columns: months_balance"),
         ("", "has no header"),
     ],
@@ -69,14 +72,14 @@ def test_unusable_files_are_refused(read_balances, text, complaint):
 
 @pytest.mark.parametrize("line_breaks", [[], ["a\nb", "a\r\nb", "a\rb", "\n", "\r", 'a"\n"b\n']])
 def test_texts_survive_a_round_trip(spark, frame, tmp_path, line_breaks):
-    texts = [" a ", " ", "a,b", '"', '""', '"a"', "\\", '\\"', "#a", "\t", "é😀", "x" * 50_000, None]
+    texts = [" a ", " ", "a,b", '"', '""', '"a"', "\\", '\\"', "#a", "\t", "\u00e9\U0001f600", "x" * 50_000, None]
     rows = [(n, 2**63 - 1, text) for n, text in enumerate(texts + line_breaks)]
     write_csv(frame(schemas.BUREAU_BALANCE.schema, rows), f"{tmp_path}/bureau_balance.csv")
     assert_same_rows(load_table(spark, tmp_path, schemas.BUREAU_BALANCE), rows)
 
 
 def test_windows_line_ends_and_quoted_line_breaks_can_mix(read_balances):
-    table = read_balances(f'﻿{BALANCE_HEADER}\r\n1,2,"a\nb"\r\n\r\n3,4,C\r\n')
+    table = read_balances(f'\ufeff{BALANCE_HEADER}\r\n1,2,"a\nb"\r\n\r\n3,4,C\r\n')
     assert_same_rows(table, [(1, 2, "a\nb"), (3, 4, "C")])
 
 
@@ -87,17 +90,36 @@ def test_records_are_counted_rather_than_lines(spark, tmp_path):
     assert count_records(spark, str(path)) == 4
 
 
-def test_file_order_is_kept_across_parts_and_splits(spark, tmp_path):
+@pytest.mark.parametrize("note", ["one line", 'three\n\n""lines""'])
+def test_file_order_is_kept_across_parts_and_splits(spark, tmp_path, note):
     folder = tmp_path / "installments_payments.csv"
     folder.mkdir()
     for name, numbers in {"a.csv": range(50), "b.csv": range(50, 900), "c.csv": [900]}.items():
-        (folder / name).write_text("\n".join([PAYMENT_HEADER, *(f"1,{n},0,0,0" for n in numbers)]))
+        records = [f'1,{n},0,0,0,"{note if n % 5 else "short"}"' for n in numbers]
+        (folder / name).write_text("\n".join([f"{PAYMENT_HEADER},NOTE", *records]))
     spark.conf.set("spark.sql.files.maxPartitionBytes", "2000")
     try:
         payments = load_table(spark, tmp_path, schemas.INSTALLMENTS)
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
-    assert [row.sk_id_prev for row in payments.orderBy("row_no").collect()] == list(range(901))
+    rows = payments.orderBy("row_no").collect()
+    assert [row.sk_id_prev for row in rows] == list(range(901))
+    assert {row.note for row in rows} == {"short", note.replace('""', '"')}
+
+
+@pytest.mark.parametrize("status", ["C", '"a\nb"'])
+def test_parts_with_different_headers_are_refused(spark, tmp_path, status):
+    folder = tmp_path / "bureau_balance.csv"
+    folder.mkdir()
+    (folder / "a.csv").write_text(f"{BALANCE_HEADER}\n1,2,{status}\n")
+    (folder / "b.csv").write_text("MONTHS_BALANCE,SK_ID_BUREAU,STATUS\n2,1,C\n")
+    with pytest.raises(Exception, match="header"):
+        load_table(spark, tmp_path, schemas.BUREAU_BALANCE)
+
+
+def test_the_csv_loader_never_takes_parquet_tables_for_its_input(spark, tiny_dir):
+    with pytest.raises(FileNotFoundError, match="has no application_train.csv"):
+        intake.load_csv_dataset(spark, tiny_dir)
 
 
 def test_a_csv_folder_gives_the_same_features_as_the_tables(spark, tiny_dir, tmp_path):

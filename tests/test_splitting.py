@@ -24,7 +24,8 @@ def test_holdout_and_folds_have_exact_sizes(spark, n):
     rows = splitting.with_folds(splitting.with_holdout(labelled(spark, n))).toPandas()
     counts = {label: int((rows.target == label).sum()) for label in (0, 1)}
     held_out = rows.target[rows.set_name == "holdout"]
-    assert {label: (held_out == label).sum() for label in counts} == splitting.holdout_quotas(counts)
+    for label, quota in splitting.holdout_quotas(counts).items():
+        assert (held_out == label).sum() == quota
     assert [(rows.fold_no == f).sum() for f in range(3)] == [(n + 2 - f) // 3 for f in range(3)]
 
 

@@ -48,8 +48,16 @@ def forget_first_commit(output_dir):
 @pytest.mark.parametrize(
     "job, table, sql",
     [
-        (history.stream_installment_features, "installments_payments", features_sql.INSTALLMENT_FEATURES),
-        (history.stream_balance_per_applicant, "bureau_balance", features_sql.BALANCE_PER_APPLICANT),
+        (
+            history.stream_installment_features,
+            "installments_payments",
+            features_sql.INSTALLMENT_FEATURES,
+        ),
+        (
+            history.stream_balance_per_applicant,
+            "bureau_balance",
+            features_sql.BALANCE_PER_APPLICANT,
+        ),
         (
             applications.stream_application_features,
             "application_test",
@@ -59,7 +67,7 @@ def forget_first_commit(output_dir):
     ],
     ids=["payments", "balances", "applications", "scores"],
 )
-def test_a_restarted_stream_ends_with_the_batch_result(spark, awkward_dir, tmp_path, job, table, sql):
+def test_a_restarted_stream_gives_the_batch_result(spark, awkward_dir, tmp_path, job, table, sql):
     feed, output_dir = Feed(awkward_dir, tmp_path / "in", table), tmp_path / "out"
     job(spark, feed.folder, output_dir, FILE_BY_FILE).collect()
     feed.deliver(0)
@@ -74,7 +82,7 @@ def test_a_single_file_can_be_streamed(spark, tiny_dir):
     assert_matches_sql(result, tiny_dir, portfolio_sql.PORTFOLIO_EXPECTED_LOSS)
 
 
-def test_streamed_scores_equal_batch_scores_and_a_restart_does_not_refit(spark, awkward_dir, tmp_path):
+def test_scores_equal_batch_scores_and_a_restart_does_not_refit(spark, awkward_dir, tmp_path):
     feed, output_dir = Feed(awkward_dir, tmp_path / "in", "application_test"), tmp_path / "out"
     arguments = (spark, feed.folder, output_dir, FILE_BY_FILE, QUICK_MODELS[2])
     feed.deliver(0)
@@ -134,7 +142,8 @@ def test_monthly_loads_add_up_to_the_features_of_all_rows(spark, awkward_dir, tm
         folder = tmp_path / f"load-{load_no}"
         shutil.copytree(awkward_dir, folder, ignore=shutil.ignore_patterns("*_balance.parquet"))
         for name in ("pos_cash_balance.parquet", "credit_card_balance.parquet"):
-            spark.read.parquet(f"{awkward_dir}/{name}").where(months).write.parquet(f"{folder}/{name}")
+            states = spark.read.parquet(f"{awkward_dir}/{name}")
+            states.where(months).write.parquet(f"{folder}/{name}")
     for load_no in (1, 2, 1):
         stored = history.merge_monthly_load(spark, tmp_path / f"load-{load_no}", tmp_path, load_no)
     both = f"""SELECT * FROM ({features_sql.POS_CASH_FEATURES})
