@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from riskloom.columns import APPLICANT, TARGET
 from riskloom.functions.arrays import as_arrays, as_matrix
 from riskloom.functions.draws import DEFAULT_SEED
-from riskloom.models.vectors import VECTOR, training_vectors, with_default_probability, with_vector
+from riskloom.models.vectors import VECTOR, training_vectors, with_vector
 from riskloom.operators.splitting import (
     BALANCED_WEIGHTS,
     RATIO_WEIGHTS,
@@ -103,7 +103,8 @@ class BoostedTrees:
 
     def score(self, rows: DataFrame, name: str) -> DataFrame:
         """Add the default probability as the column ``name``."""
-        return with_default_probability(self.model, rows, name)
+        of_default = vector_to_array(F.col("probability"))[1].alias(name)
+        return self.model.transform(with_vector(rows)).select(*rows.columns, of_default)
 
     def with_staged_log_odds(self, rows: DataFrame, name: str) -> DataFrame:
         """Add an array with the log odds of default after each round, in a single pass."""

@@ -1,12 +1,11 @@
-"""Passing rows with a ``features`` array to Spark ML, and reading its probabilities back."""
+"""Passing rows with a ``features`` array to Spark ML."""
 
 from __future__ import annotations
 
 import math
 from collections.abc import Sequence
 
-from pyspark.ml import Transformer
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -38,9 +37,3 @@ def training_vectors(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 def with_vector(rows: DataFrame) -> DataFrame:
     """Add the ``features`` array as the vector column that the classifiers read."""
     return rows.withColumn(VECTOR, array_to_vector(F.col(FEATURES)))
-
-
-def with_default_probability(classifier: Transformer, rows: DataFrame, name: str) -> DataFrame:
-    """Add the classifier's probability of label 1, which is 0 if it never saw that label."""
-    of_default = F.coalesce(F.get(vector_to_array(F.col("probability")), 1), F.lit(0.0))
-    return classifier.transform(with_vector(rows)).select(*rows.columns, of_default.alias(name))

@@ -160,6 +160,12 @@ def applicant_feature_table(
     )
 
 
+@job
+def feature_table_shapes(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The rows and columns of both applicant feature tables, as a check before a training run."""
+    return table_shapes(applicants.feature_tables(load_tables(spark, input_dir)))
+
+
 def build_feature_tables(tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
     """The feature tables by source, kept in the shared folder for the steps that follow."""
     spark = tables[schemas.LABELLED_APPLICATIONS.name].sparkSession

@@ -122,6 +122,14 @@ SELECT source, sk_id_curr, target,
     added.* EXCLUDE (source, sk_id_curr, {_DERIVED})
 FROM {APPLICATIONS} JOIN ({DERIVED_AND_HISTORY_FEATURES}) AS added USING (source, sk_id_curr)"""
 
+FEATURE_TABLE_SHAPES = " UNION ALL ".join(
+    f"""
+    SELECT '{source}' AS table_name, count(*) AS n_rows,
+        (SELECT count(*)::INT + 8 + 18 FROM (DESCRIBE application_{source})) AS n_columns
+    FROM application_{source}"""
+    for source in ("train", "test")
+)
+
 
 def _kept_rows(table: str) -> str:
     by_credit = table == "bureau_balance"

@@ -72,7 +72,8 @@ def write_awkward_dataset(source: str, target: Path) -> None:
                 WHERE rowid < 10 AND sk_id_curr NOT IN (SELECT sk_id_curr FROM application_test);
             UPDATE application_train SET building_3 = NULL, wall_material = NULL, building_4 = 0.1;
             UPDATE application_test SET building_5 = 'NaN', occupation = NULL;
-            UPDATE application_train SET gender = ['', 'it''s \\ ${x}', '\U0001F600', '\uff21'][rowid]
+            UPDATE application_train
+                SET gender = ['', 'it''s \\ ${x}', '\U0001F600', '\uff21'][rowid]
                 WHERE rowid BETWEEN 1 AND 4;
             UPDATE bureau SET sk_id_curr = (SELECT min(sk_id_curr) FROM application_train)
                 WHERE rowid % 3 = 0;

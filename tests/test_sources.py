@@ -72,7 +72,8 @@ def test_unusable_files_are_refused(read_balances, text, complaint):
 
 @pytest.mark.parametrize("line_breaks", [[], ["a\nb", "a\r\nb", "a\rb", "\n", "\r", 'a"\n"b\n']])
 def test_texts_survive_a_round_trip(spark, frame, tmp_path, line_breaks):
-    texts = [" a ", " ", "a,b", '"', '""', '"a"', "\\", '\\"', "#a", "\t", "\u00e9\U0001f600", "x" * 50_000, None]
+    texts = [" a ", " ", "a,b", '"', '""', '"a"', "\\", '\\"', "#a", "\t"]
+    texts += ["\u00e9\U0001f600", "x" * 50_000, None]
     rows = [(n, 2**63 - 1, text) for n, text in enumerate(texts + line_breaks)]
     write_csv(frame(schemas.BUREAU_BALANCE.schema, rows), f"{tmp_path}/bureau_balance.csv")
     assert_same_rows(load_table(spark, tmp_path, schemas.BUREAU_BALANCE), rows)
