@@ -52,7 +52,9 @@ def identity_columns(frame: DataFrame) -> list[str]:
 
 def feature_array(names: Sequence[str]) -> str:
     """SQL for the numeric columns as one array of doubles, with null where a value is missing."""
-    return f"CAST({array_of(map(number_or_null, names))} AS ARRAY<DOUBLE>)"
+    # Checking each column on its own would generate a method too long for the JVM to compile.
+    numbers = array_of(f"double({quoted(name)})" for name in names)
+    return f"transform({numbers}, x -> {number_or_null('x')})"
 
 
 def pack_features(frame: DataFrame, names: Sequence[str]) -> DataFrame:
@@ -62,9 +64,10 @@ def pack_features(frame: DataFrame, names: Sequence[str]) -> DataFrame:
 
 def feature_values(frame: DataFrame, names: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
     """One ``(position, value)`` row per row and named numeric column, with the ``keep`` columns."""
-    numbers = array_of(f"double({quoted(name)})" for name in names)
-    cells = frame.selectExpr(*keep, f"posexplode({numbers}) AS (position, value)")
-    return cells.withColumn("value", F.expr(number_or_null("value")))
+    packed = frame.selectExpr(*keep, f"{feature_array(names)} AS {FEATURES}")
+    # Before a plain posexplode, Spark would build every array twice: once just to see its size.
+    cells = packed.selectExpr(*keep, f"posexplode_outer({FEATURES}) AS (position, value)")
+    return cells.where("position IS NOT NULL")
 
 
 def replace_columns(frame: DataFrame, replacements: Mapping[str, str]) -> DataFrame:

@@ -18,11 +18,11 @@ from riskloom.operators.frames import (
     feature_values,
     replace_columns,
 )
-from riskloom.operators.quantiles import exact_quantiles
+from riskloom.operators.quantiles import exact_quantiles, near_medians
 from riskloom.sources.sinks import parameter_frame
 from riskloom.workspace import run_concurrently
 
-APPROXIMATE_MEDIAN_ACCURACY = 2000
+MEDIAN_RANK_TOLERANCE = 0.001
 
 
 def fit_medians(frame: DataFrame, names: Sequence[str]) -> dict[str, float | None]:
@@ -80,21 +80,24 @@ def fill_value_report(frame: DataFrame) -> DataFrame:
 
 
 def approximate_medians(
-    frame: DataFrame, names: Sequence[str], accuracy: int = APPROXIMATE_MEDIAN_ACCURACY
+    frame: DataFrame, names: Sequence[str], tolerance: float = MEDIAN_RANK_TOLERANCE
 ) -> DataFrame:
-    """In one pass, each column's counts and a value within n / ``accuracy`` ranks of its median."""
-    sketches = (
-        feature_values(frame, names)
-        .groupBy("position")
-        .agg(
-            F.expr("count(value) AS n_values"),
-            F.expr("count_if(value IS NULL) AS n_missing"),
-            F.expr(f"percentile_approx(value, 0.5, {accuracy}) AS approx_median"),
-        )
+    """Each column's counts, and a value within ``tolerance`` * n + 1 ranks of its median.
+
+    One pass settles most columns. Those whose values crowd too closely get their exact median.
+    """
+    n_rows = frame.count()
+    found = near_medians(feature_values(frame, names), ["position"]).collect()
+    n_values = dict.fromkeys(names, 0) | {names[row.position]: row.n_values for row in found}
+    medians = {names[row.position]: row.near_median for row in found}
+    unsure = [names[row.position] for row in found if row.rank_error > tolerance * row.n_values + 1]
+    if unsure:
+        medians |= fit_medians(frame, unsure)
+    return parameter_frame(
+        frame.sparkSession,
+        ((name, n, n_rows - n, medians.get(name)) for name, n in n_values.items()),
+        "feature string, n_values bigint, n_missing bigint, approx_median double",
     )
-    features = parameter_frame(frame.sparkSession, enumerate(names), "position int, feature string")
-    report = features.join(sketches, "position", "left").drop("position")
-    return report.fillna(0, ["n_values", "n_missing"])
 
 
 def _count_gaps(frame: DataFrame, roles: Mapping[str, str]) -> dict[int, int]:

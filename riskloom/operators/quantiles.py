@@ -14,9 +14,10 @@ from riskloom.functions.sql_text import double_literal
 from riskloom.operators.lookup import join_lookup
 from riskloom.operators.ordering import with_running_totals
 
-# A band is the values that are equal when rounded to this many significant bits. That makes it
+# A band is the values that are equal when rounded to this many significant bits. With 8 bits it is
 # under 1% wide, and all doubles together fall into about half a million bands.
 BAND_BITS = 8
+FINE_BAND_BITS = 12
 
 
 def exact_quantiles(
@@ -28,11 +29,11 @@ def exact_quantiles(
     values per band, which shows the bands that hold those positions. A second pass sorts the
     distinct values of these bands alone, across tasks, so values may also crowd into one band.
     """
-    banded = values.where("value IS NOT NULL").selectExpr(*by, "value", f"{_band('value')} AS band")
-    band_key = [*by, "band"]
+    banded, band_key = _with_band(values, by, BAND_BITS), [*by, "band"]
+    wanted = _bands_holding(banded, by, fractions.values()).select(*band_key, "n_below", "n_group")
     candidates = (
-        join_lookup(banded, _bands_holding(banded, by, fractions.values()), band_key)
-        .groupBy(*band_key, "n_below", "n_group", "value")
+        join_lookup(banded, wanted, band_key)
+        .groupBy(*wanted.columns, "value")
         .agg(F.expr("count(*) AS n"))
     )
     ranked = with_running_totals(candidates, band_key, "value", ["n"])
@@ -40,11 +41,27 @@ def exact_quantiles(
     return ranked.groupBy(*by).agg(*quantiles)
 
 
-def _band(value: str) -> str:
-    """SQL that rounds to ``BAND_BITS`` by Veltkamp's splitting, which needs no logarithm."""
-    safe = f"least(greatest({value}, -1e290D), 1e290D)"
-    scaled = f"({safe} * {2 ** (53 - BAND_BITS) + 1}D)"
-    return f"{scaled} - ({scaled} - {safe})"
+def near_medians(values: DataFrame, by: Sequence[str]) -> DataFrame:
+    """From one pass, per group: ``n_values``, a ``near_median`` and a bound on its ``rank_error``.
+
+    The near median is the lowest value in the band of the median. At most half of the values are
+    smaller, and at most half plus ``rank_error`` are larger.
+    """
+    bands = _bands_holding(_with_band(values, by, FINE_BAND_BITS), by, [0.5])
+    return bands.where(f"n_below <= {_position(0.5)}").selectExpr(
+        *by,
+        "n_group AS n_values",
+        "lowest AS near_median",
+        "greatest(n_group / 2 - n_below - IF(lowest = highest, n, 1), 0) AS rank_error",
+    )
+
+
+def _with_band(values: DataFrame, by: Sequence[str], bits: int) -> DataFrame:
+    """Round to ``bits`` by Veltkamp's splitting, which needs no logarithm."""
+    safe = "least(greatest(value, -1e290D), 1e290D)"
+    scaled = f"({safe} * {2 ** (53 - bits) + 1}D)"
+    present = values.where("value IS NOT NULL")
+    return present.selectExpr(*by, "value", f"{scaled} - ({scaled} - {safe}) AS band")
 
 
 def _position(fraction: float) -> str:
@@ -60,14 +77,13 @@ def _bands_holding(banded: DataFrame, by: Sequence[str], fractions: Iterable[flo
     )
     return (
         banded.groupBy(*by, "band")
-        .agg(F.expr("count(*) AS n"))
+        .agg(*map(F.expr, ["count(*) AS n", "min(value) AS lowest", "max(value) AS highest"]))
         .selectExpr(
             "*",
             f"sum(n) OVER ({group} ORDER BY band) - n AS n_below",
             f"sum(n) OVER ({group}) AS n_group",
         )
         .where(holds_a_position)
-        .drop("n")
     )
 
 

@@ -6,6 +6,7 @@ import pytest
 
 from riskloom.operators import encoding
 from riskloom.operators.frames import feature_roles, pack_features
+from riskloom.operators.imputation import approximate_medians
 from riskloom.operators.preparation import Preparation
 from riskloom.operators.scaling import Scaler
 from riskloom.plans.preparation import approx_feature_medians
@@ -76,3 +77,9 @@ def test_approximate_medians_stay_within_their_rank_error(spark, awkward_dir):
             assert np.isnan(row.approx_median) == values.empty
             beyond = max((values < row.approx_median).sum(), (values > row.approx_median).sum())
             assert beyond <= 0.501 * len(values) + 1
+
+
+def test_crowded_values_fall_back_to_the_exact_median(spark):
+    crowded = spark.range(1001).selectExpr("1e12 + id AS x")
+    assert_same_rows(approximate_medians(crowded, ["x"]).drop("approx_median"), [("x", 1001, 0)])
+    assert approximate_medians(crowded, ["x"]).first().approx_median == 1e12 + 500
