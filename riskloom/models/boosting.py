@@ -30,9 +30,16 @@ from riskloom.workspace import map_concurrently
 AUC = "auc"
 LOG_LOSS = "logloss"
 
+SPLIT_GAIN = "gain"
+SPLIT_COUNT = "splits"
+
 _WEIGHT = "_weight"
 _LEAVES = "_leaves"
 
+_TREE_START = re.compile(r"^ +Tree \d+ ", re.MULTILINE)
+_SPLIT = re.compile(r"If \(feature (\d+) <= (\S+)\)")
+_LEAF = re.compile(r"Predict: (\S+)")
+
 
 @dataclass(frozen=True)
 class BoostingSettings:
@@ -108,8 +115,7 @@ class BoostedTrees:
 
     def with_staged_log_odds(self, rows: DataFrame, name: str) -> DataFrame:
         """Add an array with the log odds of default after each round, in a single pass."""
-        trees = self._tree_texts
-        leaves = [np.array(re.findall(r"Predict: (\S+)", tree), dtype=float) for tree in trees]
+        leaves = [np.array(_LEAF.findall(tree), dtype=float) for tree in self._tree_texts]
         starts = np.cumsum([0] + [len(values) for values in leaves[:-1]])
         # Spark's ensemble adds up to half the log odds.
         steps = np.concatenate([2 * w * v for w, v in zip(self.model.treeWeights, leaves)])
@@ -121,23 +127,33 @@ class BoostedTrees:
         log_odds = F.arrow_udf(staged, "array<double>")(vector_to_array(F.col(_LEAVES)))
         return located.select(*rows.columns, log_odds.alias(name))
 
-    def importances(self) -> list[float]:
-        """Each feature's share of the total split gain."""
-        return self.model.featureImportances.toArray().tolist()
+    def importances(self, measure: str = SPLIT_GAIN) -> list[float]:
+        """Each feature's share of the total split 'gain', or of the number of 'splits'."""
+        if measure == SPLIT_GAIN:
+            return self.model.featureImportances.toArray().tolist()
+        if measure == SPLIT_COUNT:
+            total = sum(map(len, self._thresholds)) or 1
+            return [len(splits) / total for splits in self._thresholds]
+        raise ValueError(f"Unknown importance measure {measure!r}")
 
     def may_react(self, position: Column, old: Column, new: Column) -> Column:
         """Whether any tree splits the feature at ``position`` between ``old`` and ``new``."""
-        splits = set(re.findall(r"If \(feature (\d+) <= (\S+)\)", "".join(self._tree_texts)))
+        distinct = json.dumps([sorted(set(splits)) for splits in self._thresholds])
+        by_feature = F.from_json(F.lit(distinct), "array<array<double>>")
+        return F.exists(F.get(by_feature, position), lambda at: (old <= at) != (new <= at))
+
+    @cached_property
+    def _thresholds(self) -> list[list[float]]:
+        """Per feature, the threshold of every split on it."""
         thresholds = [[] for _ in range(self.model.numFeatures)]
-        for feature, threshold in sorted(splits):
+        for feature, threshold in _SPLIT.findall("".join(self._tree_texts)):
             thresholds[int(feature)].append(float(threshold))
-        by_feature = F.from_json(F.lit(json.dumps(thresholds)), "array<array<double>>")
-        return F.exists(F.get(by_feature, position), lambda at: (old <= at) != (new <= at))
+        return thresholds
 
     @cached_property
     def _tree_texts(self) -> list[str]:
         """Each tree with its nodes in pre-order; PySpark shows a tree's nodes only as text."""
-        return re.split(r"^ +Tree \d+ ", self.model.toDebugString, flags=re.MULTILINE)[1:]
+        return _TREE_START.split(self.model.toDebugString)[1:]
 
 
 def fit_boosted_models(

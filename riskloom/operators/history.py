@@ -43,20 +43,21 @@ class Rollup:
 
     def features(self, rows: DataFrame, keys: Sequence[str] = (APPLICANT,)) -> DataFrame:
         """One row of features per key."""
-        return self.totals(rows, keys).selectExpr(*keys, *self.finished())
+        return self.with_features(self.totals(rows, keys)).select(*keys, *self.feature_names)
 
     def totals(self, rows: DataFrame, keys: Sequence[str] = (APPLICANT,)) -> DataFrame:
         """One row of totals per key."""
         totals = [F.expr(f"{total} AS {name}") for name, total in self._totals().items()]
         return nan_to_null(rows).groupBy(*keys).agg(*totals)
 
-    def merged(self) -> list[Column]:
+    def merged_totals(self) -> list[Column]:
         """Aggregates that combine several rows of totals into one."""
         return [F.expr(f"sum({name}) AS {name}") for name in self._totals()]
 
-    def finished(self) -> list[str]:
-        """SQL expressions that turn a row of totals into the named features."""
-        return [f"{formula} AS {name}" for name, formula in self._formulas().items()]
+    def with_features(self, totals: DataFrame) -> DataFrame:
+        """Add the features to rows of totals."""
+        features = (f"{formula} AS {name}" for name, formula in self._formulas().items())
+        return totals.selectExpr("*", *features)
 
     @property
     def feature_names(self) -> tuple[str, ...]:
@@ -64,14 +65,14 @@ class Rollup:
         return tuple(self._formulas())
 
     def _totals(self) -> dict[str, str]:
-        totals = {self.count: f"count({self.counted})"}
+        totals = {f"{self.count}_n": f"count({self.counted})"}
         for name, value in self.means.items():
             totals |= {f"{name}_sum": f"sum(double({value}))", f"{name}_n": f"count({value})"}
         return totals
 
     def _formulas(self) -> dict[str, str]:
         means = {name: f"try_divide({name}_sum, {name}_n)" for name in self.means}
-        return {self.count: self.count} | means
+        return {self.count: f"{self.count}_n"} | means
 
 
 class PaymentRollup(Rollup):
@@ -93,11 +94,11 @@ class PaymentRollup(Rollup):
         )
         return super().totals(rows, keys).join(last, list(keys))
 
-    def merged(self) -> list[Column]:
+    def merged_totals(self) -> list[Column]:
         # Unused places have no row number, so they sort last.
         newest_first = "sort_array(flatten(collect_list(last_payments)), false)"
         last = F.expr(f"slice({newest_first}, 1, {RECENT_PAYMENTS}) AS last_payments")
-        return [*super().merged(), last]
+        return [*super().merged_totals(), last]
 
     def _formulas(self) -> dict[str, str]:
         days = [f"get(last_payments, {place}).days_late" for place in range(RECENT_PAYMENTS)]

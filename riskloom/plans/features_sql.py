@@ -107,9 +107,6 @@ LEFT JOIN ({INSTALLMENT_FEATURES}) USING (sk_id_curr)
 LEFT JOIN ({POS_CASH_FEATURES}) USING (sk_id_curr)
 LEFT JOIN ({CREDIT_CARD_FEATURES}) USING (sk_id_curr)"""
 
-UNLABELLED_APPLICANT_FEATURES = f"""
-SELECT * EXCLUDE (source) FROM ({DERIVED_AND_HISTORY_FEATURES}) WHERE source = 'test'"""
-
 _DERIVED = """credit_annuity_ratio, credit_goods_price_ratio, income_per_person,
     ext_source_interaction, credit_ext_source_2, age_int, ext_source_1_2,
     credit_income_interaction"""

@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.jobs import job
 from riskloom.operators import deliveries
+from riskloom.operators.frames import union_all
 from riskloom.operators.profiling import column_profiles, feature_counts, report_rows
 from riskloom.sources import dataset, schemas
-from riskloom.sources.csv_records import count_records, read_header
+from riskloom.sources.csv_records import one_row_per_record, read_header
 from riskloom.sources.sinks import write_table, write_tables
 from riskloom.workspace import map_concurrently, output_folder
 
@@ -17,23 +18,14 @@ from riskloom.workspace import map_concurrently, output_folder
 def dataset_report(spark: SparkSession, input_dir: str) -> DataFrame:
     """The rows of each input, 0 if it is absent, and the feature counts of a run on them."""
 
-    def shape(spec: schemas.TableSpec) -> tuple[int, int]:
-        path = dataset.find_table(spark, input_dir, spec)
-        if path is None:
-            return 0, 0
-        if dataset.is_csv(path):
-            return count_records(spark, path), len(read_header(spark, path))
-        table = spark.read.parquet(path)
-        return table.count(), len(table.columns)
-
-    specs = schemas.REQUIRED_INPUTS
-    shapes = dict(zip((spec.name for spec in specs), map_concurrently(spark, shape, specs)))
-    _, width = shapes[schemas.LABELLED_APPLICATIONS.name]
-    sections = {
-        "tables": {name: str(n_rows) for name, (n_rows, _) in shapes.items()},
-        "features": feature_counts(f"nullif({width}, 0)"),
-    }
-    return spark.sql(f"SELECT {report_rows(sections)}")
+    def report_on(spec: schemas.TableSpec) -> DataFrame:
+        rows, width = _rows_and_width(spark, dataset.find_table(spark, input_dir, spec))
+        sections = {"tables": {spec.name: "n_rows"}}
+        if spec is schemas.LABELLED_APPLICATIONS:
+            sections["features"] = feature_counts(f"nullif({width}, 0)")
+        return rows.selectExpr("count(*) AS n_rows").selectExpr(report_rows(sections))
+
+    return union_all(map_concurrently(spark, report_on, schemas.REQUIRED_INPUTS))
 
 
 @job
@@ -111,3 +103,13 @@ def csv_application_intake(
 
 def _lines(spark: SparkSession, input_dir: str) -> DataFrame:
     return dataset.load_table(spark, input_dir, schemas.DELIVERED_LINES)
+
+
+def _rows_and_width(spark: SparkSession, path: str | None) -> tuple[DataFrame, int]:
+    """A table's rows and its number of columns, without demanding anything of its content."""
+    if path is None:
+        return spark.range(0), 0
+    if dataset.is_csv(path):
+        return one_row_per_record(spark, path), len(read_header(spark, path))
+    table = spark.read.parquet(path)
+    return table, len(table.columns)

@@ -37,11 +37,11 @@ def read_header(spark: SparkSession, path: str) -> list[str]:
     return spark.read.options(**DIALECT).csv(path, header=True).columns
 
 
-def count_records(spark: SparkSession, path: str) -> int:
-    """The number of records: blank lines don't count, and a quoted line break starts none."""
+def one_row_per_record(spark: SparkSession, path: str) -> DataFrame:
+    """A frame for counting records: a blank line is none, and a quoted line break starts none."""
     if _has_open_quotes(spark, path):
-        return _joined_records(spark, path).count()
-    return spark.read.options(**DIALECT).csv(path, header=True).count()
+        return _joined_records(spark, path).select()
+    return spark.read.options(**DIALECT).csv(path, header=True).select()
 
 
 def read_records(spark: SparkSession, path: str, header: Sequence[str]) -> DataFrame:

@@ -34,15 +34,20 @@ class KeyedTable:
         layout = files.read_note(spark, f"{folder}/layout.json")
         if layout is None:
             self.buckets = buckets or spark.sparkContext.defaultParallelism
-            self.schema = None
+            self._schema = None
         else:
             self.buckets = json.loads(layout)["buckets"]
-            self.schema = StructType.fromJson(json.loads(layout)["schema"])
+            self._schema = StructType.fromJson(json.loads(layout)["schema"])
             self._publish_staged_load()
 
+    @property
+    def exists(self) -> bool:
+        """Whether a first load has created the table."""
+        return self._schema is not None
+
     def read(self) -> DataFrame:
         """The current rows."""
-        if self.schema is None:
+        if not self.exists:
             raise FileNotFoundError(f"Nothing has been loaded into {self.folder}")
         return self._read("rows").drop(BUCKET)
 
@@ -60,7 +65,7 @@ class KeyedTable:
         if self.has_applied(load_id):
             return
         changes = materialize(changes)
-        if self.schema is None:
+        if not self.exists:
             self._create(changes.schema)
         touched = [bucket for (bucket,) in changes.select(self._bucket()).distinct().collect()]
         stored = self._read("rows").where(F.col(BUCKET).isin(touched)).drop(BUCKET)
@@ -73,7 +78,7 @@ class KeyedTable:
         files.make_folder(self.spark, f"{self.folder}/rows")
         layout = {"buckets": self.buckets, "schema": schema.jsonValue()}
         files.create_note(self.spark, f"{self.folder}/layout.json", json.dumps(layout))
-        self.schema = schema
+        self._schema = schema
 
     def _publish_staged_load(self) -> None:
         load_id = files.read_note(self.spark, f"{self.folder}/staged/_load_id")
@@ -86,7 +91,7 @@ class KeyedTable:
         files.create_note(self.spark, f"{self.folder}/applied/{load_id}")
 
     def _read(self, part: str) -> DataFrame:
-        schema = StructType(list(self.schema)).add(BUCKET, "integer")
+        schema = StructType(list(self._schema)).add(BUCKET, "integer")
         return self.spark.read.schema(schema).parquet(f"{self.folder}/{part}")
 
     def _bucket(self) -> Column:

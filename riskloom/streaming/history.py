@@ -3,21 +3,20 @@
 Each batch is reduced to per-key totals and merged into a stored table. The totals do not depend on
 order, so no row is ever late; a hot account costs one row per task; and the state lives in the
 result table, where it may outgrow any executor's memory.
+
+The applications and the bureau's list of credits are taken as fixed. When they change, start again
+with a new output folder.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from functools import partial
-
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.columns import APPLICANT, CREDIT
 from riskloom.jobs import job
 from riskloom.operators import history
 from riskloom.operators.applicants import applicant_keys
-from riskloom.operators.history import CREDIT_CARD_ROLLUP, INSTALLMENT_ROLLUP, POS_CASH_ROLLUP
+from riskloom.operators.history import INSTALLMENT_ROLLUP
 from riskloom.operators.lookup import join_lookup
 from riskloom.sources import schemas
 from riskloom.sources.dataset import load_tables
@@ -42,16 +41,15 @@ def stream_installment_features(
     applicants = materialize(applicant_keys(applications))
     folder = output_folder(spark, output_dir, "installment-features")
     table = KeyedTable(spark, f"{folder}/features", APPLICANT)
-    rollup = INSTALLMENT_ROLLUP
 
     def add_payments(batch: DataFrame, batch_id: int | str) -> None:
-        totals = join_lookup(applicants, rollup.totals(batch), [APPLICANT])
-        table.upsert(batch_id, totals.selectExpr("*", *_means(rollup)), partial(_merge, [rollup]))
+        totals = join_lookup(applicants, INSTALLMENT_ROLLUP.totals(batch), [APPLICANT])
+        table.upsert(batch_id, INSTALLMENT_ROLLUP.with_features(totals), _merge_payments)
 
     stream.run(payments.writeStream.foreachBatch(add_payments), folder)
-    if table.schema is None:
-        add_payments(_no_rows(spark, schemas.INSTALLMENTS), _BEFORE_FIRST_BATCH)
-    return table.read().select(APPLICANT, *rollup.feature_names)
+    if not table.exists:
+        add_payments(parameter_frame(spark, [], schemas.INSTALLMENTS.schema), _BEFORE_FIRST_BATCH)
+    return table.read().select(APPLICANT, *INSTALLMENT_ROLLUP.feature_names)
 
 
 @job
@@ -76,14 +74,8 @@ def stream_balance_per_applicant(
 
     def add_states(batch: DataFrame, batch_id: int) -> None:
         changed = materialize(history.credit_totals(batch))
-        credits.upsert(
-            batch_id, changed, lambda old, new: history.merge_credit_totals(old.unionByName(new))
-        )
-        holders = join_lookup(bureau, changed.select(CREDIT), [CREDIT]).select(APPLICANT).distinct()
-        their_credits = join_lookup(bureau, holders, [APPLICANT])
-        balances = history.finish_credit_totals(credits.read())
-        balances = balances.join(their_credits.select(CREDIT).distinct(), CREDIT, "left_semi")
-        features.upsert(batch_id, history.applicant_balances(their_credits, balances))
+        credits.upsert(batch_id, changed, _merge_credits)
+        features.upsert(batch_id, _means_of_holders(changed, bureau, credits.read()))
 
     unknown = [f"double(NULL) AS {name}" for name in history.BALANCE_FEATURES]
     features.upsert(_BEFORE_FIRST_BATCH, bureau.selectExpr(APPLICANT, *unknown).distinct())
@@ -91,64 +83,18 @@ def stream_balance_per_applicant(
     return features.read()
 
 
-class MonthlyFeatureStore:
-    """Loan and card features that take in monthly loads without reading older history again."""
-
-    ROLLUPS = (POS_CASH_ROLLUP, CREDIT_CARD_ROLLUP)
-
-    def __init__(self, spark: SparkSession, folder: str):
-        self._table = KeyedTable(spark, folder, APPLICANT)
-
-    def add_load(
-        self, load_no: int, loan_states: DataFrame, card_states: DataFrame, applicants: DataFrame
-    ) -> None:
-        """Update or insert those of ``applicants`` who occur in the load. A repeat does nothing."""
-        loans, cards = POS_CASH_ROLLUP.totals(loan_states), CREDIT_CARD_ROLLUP.totals(card_states)
-        changes = (
-            loans.join(cards, APPLICANT, "full")
-            .join(applicants, APPLICANT, "left_semi")
-            .selectExpr("*", f"int({load_no}) AS last_load", *_means(*self.ROLLUPS))
-        )
-        latest = F.expr("max(last_load) AS last_load")
-        self._table.upsert(load_no, changes, partial(_merge, self.ROLLUPS, also=[latest]))
-
-    def features(self) -> DataFrame:
-        """One row per applicant, with null features for a table in which they have no rows."""
-        names = [name for rollup in self.ROLLUPS for name in rollup.feature_names]
-        return self._table.read().select(APPLICANT, *names, "last_load")
-
-
-@job
-def merge_monthly_load(
-    spark: SparkSession, input_dir: str, output_dir: str, load_no: int
-) -> DataFrame:
-    """Merge one monthly load into the stored loan and card features in ``output_dir``.
-
-    ``input_dir`` holds the applications and only this load's loan and card states.
-    """
-    specs = [*schemas.APPLICATION_TABLES, schemas.POS_CASH, schemas.CREDIT_CARDS]
-    tables = load_tables(spark, input_dir, specs)
-    loans, cards = tables[schemas.POS_CASH.name], tables[schemas.CREDIT_CARDS.name]
-    store = MonthlyFeatureStore(spark, f"{output_dir}/features")
-    store.add_load(load_no, loans, cards, applicant_keys(tables))
-    return store.features()
-
-
-def _merge(
-    rollups: Sequence[history.Rollup],
-    stored: DataFrame,
-    changes: DataFrame,
-    also: Sequence[Column] = (),
-) -> DataFrame:
-    totals = [total for rollup in rollups for total in rollup.merged()]
-    merged = stored.unionByName(changes).groupBy(APPLICANT).agg(*totals, *also)
-    return merged.selectExpr("*", *_means(*rollups))
+def _merge_payments(stored: DataFrame, changes: DataFrame) -> DataFrame:
+    both = stored.unionByName(changes).groupBy(APPLICANT)
+    return INSTALLMENT_ROLLUP.with_features(both.agg(*INSTALLMENT_ROLLUP.merged_totals()))
 
 
-def _means(*rollups: history.Rollup) -> list[str]:
-    """The features that are stored beside the totals. The counts are totals themselves."""
-    return [feature for rollup in rollups for feature in rollup.finished()[1:]]
+def _merge_credits(stored: DataFrame, changes: DataFrame) -> DataFrame:
+    return history.merge_credit_totals(stored.unionByName(changes))
 
 
-def _no_rows(spark: SparkSession, spec: schemas.TableSpec) -> DataFrame:
-    return parameter_frame(spark, [], spec.schema)
+def _means_of_holders(changed: DataFrame, bureau: DataFrame, totals: DataFrame) -> DataFrame:
+    """The balance features of the applicants who hold one of the ``changed`` credits."""
+    holders = join_lookup(bureau, changed.select(CREDIT), [CREDIT]).select(APPLICANT).distinct()
+    their_credits = join_lookup(bureau, holders, [APPLICANT])
+    their_totals = join_lookup(totals, their_credits.select(CREDIT).distinct(), [CREDIT])
+    return history.applicant_balances(their_credits, history.finish_credit_totals(their_totals))

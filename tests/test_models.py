@@ -57,6 +57,13 @@ def test_importance_finds_the_signal(booster):
     assert signal + weak_signal + noise == pytest.approx(1)
 
 
+def test_importance_can_count_splits(booster):
+    splits = (booster.model.totalNumNodes - booster.model.getNumTrees) / 2
+    on_signal = booster.model.toDebugString.count("If (feature 0 ")
+    assert booster.importances("splits")[0] == on_signal / splits
+    assert booster.importances("splits")[3] == 0
+
+
 def test_sensitivity_equals_rescoring_every_variant(spark, planted, booster):
     points, target = planted
     cases = [(name, multiplier) for name in NAMES for multiplier in (0.9, 1.0, 1.1)]

@@ -1,5 +1,6 @@
 """Finding inputs and reading CSV. All file contents here are made up."""
 
+import itertools
 import shutil
 
 import pytest
@@ -8,7 +9,7 @@ from riskloom.functions.missing import nan_to_null
 from riskloom.plans import features, features_sql, intake, runs
 from riskloom.sources import schemas
 from riskloom.sources.csv_files import write_csv
-from riskloom.sources.csv_records import count_records, read_header
+from riskloom.sources.csv_records import one_row_per_record, read_header
 from riskloom.sources.dataset import load_table
 from tests.comparison import assert_matches_sql, assert_same_rows
 
@@ -88,7 +89,7 @@ def test_records_are_counted_rather_than_lines(spark, tmp_path):
     path = tmp_path / "notes.csv"
     path.write_text('ID,"NOTE, FREE"\n1,a\n2,"b\nc"\n\n3,d\n4,e\n')
     assert read_header(spark, str(path)) == ["ID", "NOTE, FREE"]
-    assert count_records(spark, str(path)) == 4
+    assert one_row_per_record(spark, str(path)).count() == 4
 
 
 @pytest.mark.parametrize("note", ["one line", 'three\n\n""lines""'])
@@ -145,3 +146,12 @@ def test_the_dataset_report_counts_absent_tables_as_empty(spark, tmp_path):
         "bureau_balance": 2,
         "selected_features": 100,
     }
+
+
+@pytest.mark.parametrize("alphabet", ['a," \\', 'a," \r\n'])
+def test_every_short_text_survives_a_round_trip(spark, frame, tmp_path, alphabet):
+    texts = ["".join(chars) for n in range(1, 6) for chars in itertools.product(alphabet, repeat=n)]
+    rows = [(text, n, n, text) for n, text in enumerate(texts)]
+    table = frame(f"note string, {schemas.BUREAU_BALANCE.schema}", rows)
+    write_csv(table, f"{tmp_path}/bureau_balance.csv")
+    assert_same_rows(load_table(spark, tmp_path, schemas.BUREAU_BALANCE), rows)

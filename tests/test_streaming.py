@@ -8,10 +8,10 @@ import pyarrow.parquet as pq
 import pytest
 
 from riskloom.models.scoring_model import ScoringModel
-from riskloom.plans import features_sql, portfolio_sql
+from riskloom.plans import features_sql
 from riskloom.sources import files
 from riskloom.sources.keyed_table import KeyedTable
-from riskloom.streaming import applications, history, portfolio
+from riskloom.streaming import applications, history, monthly, portfolio, results_sql
 from riskloom.streaming.runner import StreamSettings
 from tests.comparison import assert_matches_sql, assert_same_rows
 from tests.quick_models import QUICK_MODELS
@@ -51,19 +51,19 @@ def forget_first_commit(output_dir):
         (
             history.stream_installment_features,
             "installments_payments",
-            features_sql.INSTALLMENT_FEATURES,
+            results_sql.CURRENT_INSTALLMENT_FEATURES,
         ),
         (
             history.stream_balance_per_applicant,
             "bureau_balance",
-            features_sql.BALANCE_PER_APPLICANT,
+            results_sql.CURRENT_BALANCE_PER_APPLICANT,
         ),
         (
             applications.stream_application_features,
             "application_test",
-            features_sql.UNLABELLED_APPLICANT_FEATURES,
+            results_sql.ENRICHED_APPLICATIONS,
         ),
-        (portfolio.stream_portfolio_loss, "score_log", portfolio_sql.PORTFOLIO_EXPECTED_LOSS),
+        (portfolio.stream_portfolio_loss, "score_log", results_sql.CURRENT_PORTFOLIO_LOSS),
     ],
     ids=["payments", "balances", "applications", "scores"],
 )
@@ -79,7 +79,7 @@ def test_a_restarted_stream_gives_the_batch_result(spark, awkward_dir, tmp_path,
 
 def test_a_single_file_can_be_streamed(spark, tiny_dir):
     result = portfolio.stream_portfolio_loss(spark, tiny_dir)
-    assert_matches_sql(result, tiny_dir, portfolio_sql.PORTFOLIO_EXPECTED_LOSS)
+    assert_matches_sql(result, tiny_dir, results_sql.CURRENT_PORTFOLIO_LOSS)
 
 
 def test_scores_equal_batch_scores_and_a_restart_does_not_refit(spark, awkward_dir, tmp_path):
@@ -145,7 +145,7 @@ def test_monthly_loads_add_up_to_the_features_of_all_rows(spark, awkward_dir, tm
             states = spark.read.parquet(f"{awkward_dir}/{name}")
             states.where(months).write.parquet(f"{folder}/{name}")
     for load_no in (1, 2, 1):
-        stored = history.merge_monthly_load(spark, tmp_path / f"load-{load_no}", tmp_path, load_no)
+        stored = monthly.merge_monthly_load(spark, tmp_path / f"load-{load_no}", tmp_path, load_no)
     both = f"""SELECT * FROM ({features_sql.POS_CASH_FEATURES})
         FULL JOIN ({features_sql.CREDIT_CARD_FEATURES}) USING (sk_id_curr)"""
     assert_matches_sql(stored.drop("last_load"), awkward_dir, both)
