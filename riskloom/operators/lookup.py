@@ -36,10 +36,11 @@ class Lookup:
         """``rows`` joined to the table; ``how`` is 'inner', 'left', 'left_semi' or 'left_anti'."""
         if self.fits_broadcast:
             return rows.join(F.broadcast(self.table), self.keys, how)
-        # The input partition tells apart even exact copies of a row, and a retry repeats it.
-        salted_rows, salted_table = salt_hot_keys(
-            rows, self.table, self.keys, F.spark_partition_id(), HOT_KEY_ROWS
-        )
+        # Ids and line numbers tell most rows apart, and the input partition even exact copies.
+        # Unlike a random number, both are the same when a task is retried.
+        integers = [quoted(name) for name, data_type in rows.dtypes if data_type == "bigint"]
+        spread = F.xxhash64(F.spark_partition_id(), *integers)
+        salted_rows, salted_table = salt_hot_keys(rows, self.table, self.keys, spread, HOT_KEY_ROWS)
         return salted_rows.join(salted_table, [*self.keys, SALT], how).drop(SALT)
 
 

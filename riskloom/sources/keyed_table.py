@@ -84,10 +84,9 @@ class KeyedTable:
         load_id = files.read_note(self.spark, f"{self.folder}/staged/_load_id")
         if load_id is None or self.has_applied(load_id):
             return
-        writer = self._read("staged").repartition(BUCKET).write.partitionBy(BUCKET)
-        writer.option("partitionOverwriteMode", "dynamic").parquet(
-            f"{self.folder}/rows", mode="overwrite"
-        )
+        staged = self._read("staged").repartitionById(self.buckets, BUCKET)
+        writer = staged.write.partitionBy(BUCKET).option("partitionOverwriteMode", "dynamic")
+        writer.parquet(f"{self.folder}/rows", mode="overwrite")
         files.create_note(self.spark, f"{self.folder}/applied/{load_id}")
 
     def _read(self, part: str) -> DataFrame:
