@@ -7,34 +7,40 @@ import inspect
 import logging
 import sys
 from collections.abc import Sequence
+from dataclasses import replace
+from typing import Any
 
 from riskloom.jobs import all_jobs
+from riskloom.plans.training import STANDARD_TRAINING, TrainingSettings
 from riskloom.session import build_session
+from riskloom.sources import files
 from riskloom.streaming.runner import StreamSettings
 
-_OPTION_TYPES = {"str": str, "str | None": str, "int": int}
+_PLAIN_TYPES = {"str": str, "str | None": str, "int": int}
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run the job that ``arguments`` name, and return the exit status."""
-    options = vars(_parser().parse_args(arguments))
-    job = all_jobs()[options.pop("job")]
-    result_dir, rows = options.pop("result"), options.pop("show")
+    options = build_parser().parse_args(arguments)
     logging.basicConfig(format="%(message)s")
     logging.getLogger("riskloom").setLevel(logging.INFO)
+    spark = build_session()
     try:
-        result = job(build_session(), **options)
-    except (FileNotFoundError, ValueError) as error:
+        if options.result and files.exists(spark, options.result):
+            raise FileExistsError(f"{options.result} exists; name a new folder for the result")
+        result = all_jobs()[options.job](spark, **job_arguments(options))
+    except (OSError, ValueError) as error:
         print(f"error: {error}", file=sys.stderr)
         return 1
-    if result_dir:
-        result.write.parquet(result_dir)
+    if options.result:
+        result.write.parquet(options.result)
     else:
-        result.show(rows, truncate=40)
+        result.show(options.show, truncate=40)
     return 0
 
 
-def _parser() -> argparse.ArgumentParser:
+def build_parser() -> argparse.ArgumentParser:
+    """A parser with a subcommand for every job."""
     parser = argparse.ArgumentParser(prog="riskloom", description="Credit risk jobs on Spark.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
     for name, job in all_jobs().items():
@@ -42,26 +48,53 @@ def _parser() -> argparse.ArgumentParser:
         summary = description.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=description)
         for parameter in inspect.signature(job).parameters.values():
-            _add_option(command, parameter)
+            _add_options(command, parameter)
         command.add_argument("--result", help="new folder for the returned rows, as Parquet")
         command.add_argument("--show", type=int, default=20, help="rows to print otherwise")
     return parser
 
 
-def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
-    if parameter.annotation in _OPTION_TYPES:
-        command.add_argument(
+def job_arguments(options: argparse.Namespace) -> dict[str, Any]:
+    """The keyword arguments of the chosen job."""
+    arguments = {}
+    for name, parameter in inspect.signature(all_jobs()[options.job]).parameters.items():
+        if parameter.annotation in _PLAIN_TYPES:
+            arguments[name] = getattr(options, name)
+        elif parameter.annotation == StreamSettings.__name__:
+            arguments[name] = StreamSettings(options.files_per_batch, options.every)
+        elif parameter.annotation == TrainingSettings.__name__:
+            arguments[name] = _training_settings(options)
+    return arguments
+
+
+def _add_options(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
+    add = command.add_argument
+    if parameter.annotation in _PLAIN_TYPES:
+        add(
             "--" + parameter.name.replace("_", "-"),
-            type=_OPTION_TYPES[parameter.annotation],
+            type=_PLAIN_TYPES[parameter.annotation],
             required=parameter.default is parameter.empty,
-            default=argparse.SUPPRESS,
+            default=parameter.default,
         )
     elif parameter.annotation == StreamSettings.__name__:
-        command.add_argument(
-            "--every",
-            dest=parameter.name,
-            type=lambda interval: StreamSettings(interval=interval),
-            default=argparse.SUPPRESS,
-            metavar="INTERVAL",
-            help="keep running and look for new files this often, such as '1 minute'",
-        )
+        add("--every", help="keep running and look for new files this often, such as '1 minute'")
+        add("--files-per-batch", type=int, default=StreamSettings.files_per_batch)
+    elif parameter.annotation == TrainingSettings.__name__:
+        add("--trees", type=int, help="trees per boosted model, in place of the standard 200")
+        add("--selected-features", type=int, default=STANDARD_TRAINING.selected_features)
+        add("--no-oversampling", action="store_true", help="train on real rows only")
+        add("--share-preparation", action="store_true", help="fit fill values and codes only once")
+        add("--seed", type=int, default=STANDARD_TRAINING.seed)
+
+
+def _training_settings(options: argparse.Namespace) -> TrainingSettings:
+    return TrainingSettings(
+        share_preparation=options.share_preparation,
+        selected_features=options.selected_features,
+        oversampling=None if options.no_oversampling else STANDARD_TRAINING.oversampling,
+        base_models=tuple(
+            replace(model, rounds=options.trees or model.rounds)
+            for model in STANDARD_TRAINING.base_models
+        ),
+        seed=options.seed,
+    )

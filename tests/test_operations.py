@@ -10,6 +10,7 @@ from riskloom.models.boosting import BoostedTrees
 from riskloom.models.scoring_model import ScoringModel
 from riskloom.plans import portfolio_sql
 from riskloom.plans.application_models import fit_application_model
+from riskloom.plans.training import STANDARD_TRAINING
 from tests.comparison import assert_matches_sql
 from tests.quick_models import QUICK_MODELS
 
@@ -38,9 +39,22 @@ def test_help_lists_every_job(capsys):
     assert set(all_jobs()) <= set(listed)
 
 
+def test_options_become_the_settings_of_a_job():
+    def arguments(*words):
+        return cli.job_arguments(cli.build_parser().parse_args([*words, "--input-dir", "in"]))
+
+    standard = {"input_dir": "in", "output_dir": None, "settings": STANDARD_TRAINING}
+    assert arguments("portfolio_risk_run") == standard
+    quick = arguments("portfolio_risk_run", "--trees", "5", "--no-oversampling")["settings"]
+    assert quick.oversampling is None and {model.rounds for model in quick.base_models} == {5}
+    assert arguments("stream_portfolio_loss", "--every", "1 hour")["stream"].interval == "1 hour"
+
+
 def test_a_job_runs_from_the_command_line(spark, tiny_dir, tmp_path):
     result = str(tmp_path / "result")
-    assert cli.main(["rating_distribution", "--input-dir", tiny_dir, "--result", result]) == 0
+    command = ["rating_distribution", "--input-dir", tiny_dir, "--result", result]
+    assert cli.main(command) == 0
+    assert cli.main(command) == 1, "an existing result folder must be left alone"
     assert_matches_sql(spark.read.parquet(result), tiny_dir, portfolio_sql.RATING_DISTRIBUTION)
 
 
