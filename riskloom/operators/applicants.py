@@ -66,7 +66,7 @@ def applicant_features(applications: DataFrame, history: DataFrame) -> DataFrame
 def feature_tables(tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
     """:func:`applicant_features` by source. History is rolled up once for both."""
     sources = conformed_applications(tables)
-    history = materialize_columns(history_features(tables), "history")
+    history = materialize_columns(history_features(tables, applicant_keys(tables)), "history")
     return {source: applicant_features(frame, history) for source, frame in sources.items()}
 
 

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -16,7 +17,6 @@ from pyspark.sql import functions as F
 from riskloom.columns import APPLICANT, CREDIT, FILE_ORDER
 from riskloom.functions.missing import nan_to_null, where_present
 from riskloom.functions.sql_text import array_of
-from riskloom.operators.frames import union_all
 from riskloom.operators.lookup import join_lookup
 from riskloom.sources import schemas
 
@@ -150,8 +150,14 @@ HISTORY_FEATURES = (
 )
 
 
-def history_features(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """``HISTORY_FEATURES`` of everyone with any history; null for a table without their rows."""
+def history_features(
+    tables: Mapping[str, DataFrame], applicants: DataFrame | None = None
+) -> DataFrame:
+    """``HISTORY_FEATURES`` of the given ``applicants``, or else of everyone with any history.
+
+    The features of a table without rows of theirs are null. Every rollup leaves its aggregation
+    partitioned by applicant, so joining them to ``applicants`` shuffles nothing again.
+    """
     bureau = tables[schemas.BUREAU.name]
     rollups = [
         BUREAU_ROLLUP.features(bureau),
@@ -161,9 +167,10 @@ def history_features(tables: Mapping[str, DataFrame]) -> DataFrame:
         POS_CASH_ROLLUP.features(tables[schemas.POS_CASH.name]),
         CREDIT_CARD_ROLLUP.features(tables[schemas.CREDIT_CARDS.name]),
     ]
-    # One aggregation does the work of five full outer joins, each of which would shuffle.
-    features = [F.expr(f"max({name}) AS {name}") for name in HISTORY_FEATURES]
-    return union_all(rollups).groupBy(APPLICANT).agg(*features)
+    if applicants is None:
+        return reduce(lambda left, right: left.join(right, APPLICANT, "full"), rollups)
+    keys = applicants.select(APPLICANT)
+    return reduce(lambda left, right: left.join(right, APPLICANT, "left"), rollups, keys)
 
 
 def last_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str], n: int) -> DataFrame:

@@ -52,6 +52,9 @@ class Preparation:
 
         A feature that had no value in the fitted table is null in every row.
         """
+        lacking = [name for name in self.roles if name not in frame.columns]
+        if lacking:
+            raise ValueError(f"The rows lack fitted features: {', '.join(lacking)}")
         prepared = fill_numbers(self.encoder.encode(frame), self.medians)
         unfitted = [name for name, median in self.medians.items() if median is None]
         return replace_columns(prepared, dict.fromkeys(unfitted, double_literal(None)))

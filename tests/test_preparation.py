@@ -33,6 +33,8 @@ def test_a_saved_preparation_applies_to_other_rows(
         SCHEMA, [(7, None, None, 1.0, "z"), (8, -1, "c", None, None), (9, 0, "B", 2, "")]
     )
     prepared = loaded.apply(others)
+    with pytest.raises(ValueError, match="lack fitted features: word x"):
+        loaded.apply(others.drop("word x"))
     assert loaded.usable_features == ["n.1", "word x"]
     assert prepared.columns == others.columns
     assert_same_rows(
