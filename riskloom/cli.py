@@ -16,7 +16,7 @@ from riskloom.session import build_session
 from riskloom.sources import files
 from riskloom.streaming.runner import StreamSettings
 
-_PLAIN_TYPES = {"str": str, "str | None": str, "int": int}
+_PLAIN_TYPES = {"str": str, "str | None": str, "int": int, "int | None": int}
 
 
 def main(arguments: Sequence[str] | None = None) -> int:

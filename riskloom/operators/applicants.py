@@ -44,6 +44,13 @@ def applicant_keys(tables: Mapping[str, DataFrame]) -> DataFrame:
     return union_all(frame.select(APPLICANT) for frame in applications).distinct()
 
 
+def require_unique_applicants(applications: DataFrame) -> None:
+    """Raise ValueError if an id is missing or repeated, since training addresses rows by id."""
+    counts = applications.groupBy(APPLICANT).count()
+    if faulty := counts.where(f"count > 1 OR {APPLICANT} IS NULL").first():
+        raise ValueError(f"{APPLICANT} must be unique, but {faulty[1]} rows have {faulty[0]}")
+
+
 def only_applicants(rollup: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
     """Drop the people without an application from a frame that has one row per person."""
     return rollup.join(applicant_keys(tables), APPLICANT, "left_semi")

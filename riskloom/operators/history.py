@@ -169,7 +169,7 @@ def history_features(
     ]
     if applicants is None:
         return reduce(lambda left, right: left.join(right, APPLICANT, "full"), rollups)
-    keys = applicants.select(APPLICANT)
+    keys = applicants.select(APPLICANT).distinct()
     return reduce(lambda left, right: left.join(right, APPLICANT, "left"), rollups, keys)
 
 

@@ -40,10 +40,10 @@ def read_csv_table(spark: SparkSession, path: str, spec: TableSpec) -> DataFrame
     header = read_header(spark, path)
     if not header:
         raise ValueError(f"{path} has no header")
-    names = [name.lower() for name in header]
-    values = read_records(spark, path, header).selectExpr(
-        *(f"{csv_text.value_or_null(quoted(name))} AS {quoted(name.lower())}" for name in header),
-        *LOCATION,
+    records = read_records(spark, path, header)
+    names = records.columns[: len(header)]
+    values = records.selectExpr(
+        *(f"{csv_text.value_or_null(quoted(name))} AS {quoted(name)}" for name in names), *LOCATION
     )
     types = _infer_types(values, [name for name in names if name not in spec.types]) | spec.types
     typed = values.selectExpr(

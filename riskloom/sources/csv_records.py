@@ -33,8 +33,17 @@ _HAS_ODD_QUOTES = """(octet_length(value) - octet_length(replace(value, '"'))) %
 
 
 def read_header(spark: SparkSession, path: str) -> list[str]:
-    """The column names as they are spelled in the file. No record is read."""
-    return spark.read.options(**DIALECT).csv(path, header=True).columns
+    """The column names as they are spelled in the file, empty and repeated ones too."""
+    first_line = spark.read.options(**DIALECT).csv(path).first()
+    return [name or "" for name in first_line or ()]
+
+
+def column_names(header: Sequence[str]) -> list[str]:
+    """The header in lower case. An empty or repeated name is told apart by its position."""
+    names = []
+    for position, name in enumerate(map(str.lower, header)):
+        names.append(name if name and name not in names else f"{name or 'column'}_{position}")
+    return names
 
 
 def one_row_per_record(spark: SparkSession, path: str) -> DataFrame:
@@ -45,18 +54,21 @@ def one_row_per_record(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_records(spark: SparkSession, path: str, header: Sequence[str]) -> DataFrame:
-    """One string column per name in ``header``, and the ``LOCATION`` columns.
+    """One string column for each of the :func:`column_names`, and the ``LOCATION`` columns.
 
     A short record is padded with nulls. One with more fields than the header fails the read.
     """
-    schema = ", ".join(f"{quoted(name)} string" for name in [*header, _UNEVEN])
+    names = column_names(header)
+    schema = ", ".join(f"{quoted(name)} string" for name in [*names, _UNEVEN])
     options = DIALECT | {"columnNameOfCorruptRecord": _UNEVEN}
     if _has_open_quotes(spark, path):
         fields = F.from_csv("value", schema, options)
         records = _joined_records(spark, path).withColumn("fields", fields)
         records = records.select("fields.*", *LOCATION)
     else:
-        reader = spark.read.options(**options, header=True, enforceSchema=False)
+        # Spark can hold every part's header to the schema only if no column had to be renamed.
+        is_renamed = names != [name.lower() for name in header]
+        reader = spark.read.options(**options, header=True, enforceSchema=is_renamed)
         records = _with_location(reader.csv(path, schema))
     is_short = f"array_size({csv_text.raw_fields(_UNEVEN)}) <= {len(header)}"
     complaint = f"{string_literal(f'Malformed record in {path}: ')} || {_UNEVEN}"

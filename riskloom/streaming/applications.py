@@ -8,7 +8,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from riskloom.columns import APPLICANT, RATING, SCORE
+from riskloom.columns import APPLICANT, RATING, SCORE, TARGET
 from riskloom.jobs import job
 from riskloom.models.boosting import FULL, BoostingSettings
 from riskloom.models.scoring_model import ScoringModel
@@ -19,7 +19,8 @@ from riskloom.operators.portfolio import with_expected_profit, with_rating
 from riskloom.operators.score_tables import score_column
 from riskloom.plans.application_models import fit_application_model
 from riskloom.sources import files, schemas
-from riskloom.sources.dataset import load_table, load_tables
+from riskloom.sources.dataset import PARQUET, load_table, load_tables, require_tables
+from riskloom.sources.sinks import read_parameters, write_parameters
 from riskloom.streaming.runner import CATCH_UP, StreamSettings
 from riskloom.workspace import materialize_columns, output_folder
 
@@ -64,17 +65,20 @@ def stream_application_scoring(
     """Append each arriving application's score, rating and expected profit to ``scores``.
 
     The first start trains a model on the labelled applications and saves it to ``model``. Every
-    start then loads that model, so a restart neither refits nor changes any score.
+    start then loads that model, so a restart neither refits nor changes any score. The stream's
+    schema is declared as the columns that the model was trained on.
     """
-    # The model may use further columns than the known ones, so declare those that the table has.
     spec = schemas.UNLABELLED_APPLICATIONS
-    spec = replace(spec, types=dict(load_table(spark, input_dir, spec).dtypes))
-    applications = stream.read(spark, input_dir, spec)
+    require_tables(spark, input_dir, [spec], [PARQUET])
     folder = output_folder(spark, output_dir, "application-scores")
     if not ScoringModel.is_saved(spark, f"{folder}/model"):
         labelled = load_table(spark, input_dir, schemas.LABELLED_APPLICATIONS)
+        columns = labelled.drop(TARGET).dtypes
+        write_parameters(spark, columns, "name string, type string", f"{folder}/columns")
         fit_application_model(labelled, [booster]).save(spark, f"{folder}/model")
     model = ScoringModel.load(spark, f"{folder}/model")
+    declared = replace(spec, types=dict(read_parameters(spark, f"{folder}/columns")))
+    applications = stream.read(spark, input_dir, declared)
 
     def score(batch: DataFrame) -> DataFrame:
         scores = model.score(batch).withColumnRenamed(score_column(booster.name), SCORE)

@@ -2,7 +2,8 @@
 
 Each batch is reduced to per-key totals and merged into a stored table. The totals do not depend on
 order, so no row is ever late; a hot account costs one row per task; and the state lives in the
-result table, where it may outgrow any executor's memory.
+result table, where it may outgrow any executor's memory. ``buckets`` sets how finely a new table is
+partitioned; see :class:`KeyedTable`.
 
 The applications and the bureau's list of credits are taken as fixed. When they change, start again
 with a new output folder.
@@ -34,13 +35,14 @@ def stream_installment_features(
     input_dir: str,
     output_dir: str | None = None,
     stream: StreamSettings = CATCH_UP,
+    buckets: int | None = None,
 ) -> DataFrame:
     """Keep each applicant's payment features current as payments arrive, in any order."""
     applications = load_tables(spark, input_dir, schemas.APPLICATION_TABLES)
     payments = stream.read(spark, input_dir, schemas.INSTALLMENTS)
     applicants = materialize(applicant_keys(applications))
     folder = output_folder(spark, output_dir, "installment-features")
-    table = KeyedTable(spark, f"{folder}/features", APPLICANT)
+    table = KeyedTable(spark, f"{folder}/features", APPLICANT, buckets)
 
     def add_payments(batch: DataFrame, batch_id: int | str) -> None:
         totals = join_lookup(applicants, INSTALLMENT_ROLLUP.totals(batch), [APPLICANT])
@@ -58,6 +60,7 @@ def stream_balance_per_applicant(
     input_dir: str,
     output_dir: str | None = None,
     stream: StreamSettings = CATCH_UP,
+    buckets: int | None = None,
 ) -> DataFrame:
     """Keep each applicant's bureau balance features current as monthly states arrive.
 
@@ -69,8 +72,8 @@ def stream_balance_per_applicant(
     bureau = tables[schemas.BUREAU.name].select(APPLICANT, CREDIT)
     bureau = materialize(join_lookup(bureau, applicant_keys(tables), [APPLICANT], "left_semi"))
     folder = output_folder(spark, output_dir, "balance-features")
-    credits = KeyedTable(spark, f"{folder}/credit_totals", CREDIT)
-    features = KeyedTable(spark, f"{folder}/features", APPLICANT)
+    credits = KeyedTable(spark, f"{folder}/credit_totals", CREDIT, buckets)
+    features = KeyedTable(spark, f"{folder}/features", APPLICANT, buckets)
 
     def add_states(batch: DataFrame, batch_id: int) -> None:
         changed = materialize(history.credit_totals(batch))

@@ -17,8 +17,8 @@ from riskloom.sources.keyed_table import KeyedTable
 class MonthlyFeatureStore:
     """A stored table of loan and card features, with the totals that the next load is added to."""
 
-    def __init__(self, spark: SparkSession, folder: str):
-        self._table = KeyedTable(spark, folder, APPLICANT)
+    def __init__(self, spark: SparkSession, folder: str, buckets: int | None = None):
+        self._table = KeyedTable(spark, folder, APPLICANT, buckets)
 
     def add_load(
         self, load_no: int, loan_states: DataFrame, card_states: DataFrame, applicants: DataFrame
@@ -40,7 +40,7 @@ class MonthlyFeatureStore:
 
 @job
 def merge_monthly_load(
-    spark: SparkSession, input_dir: str, output_dir: str, load_no: int
+    spark: SparkSession, input_dir: str, output_dir: str, load_no: int, buckets: int | None = None
 ) -> DataFrame:
     """Merge one monthly load into the stored loan and card features in ``output_dir``.
 
@@ -49,7 +49,7 @@ def merge_monthly_load(
     specs = [*schemas.APPLICATION_TABLES, schemas.POS_CASH, schemas.CREDIT_CARDS]
     tables = load_tables(spark, input_dir, specs)
     loans, cards = tables[schemas.POS_CASH.name], tables[schemas.CREDIT_CARDS.name]
-    store = MonthlyFeatureStore(spark, f"{output_dir}/features")
+    store = MonthlyFeatureStore(spark, f"{output_dir}/features", buckets)
     store.add_load(load_no, loans, cards, applicant_keys(tables))
     return store.features()
 

@@ -80,6 +80,13 @@ def test_texts_survive_a_round_trip(spark, frame, tmp_path, line_breaks):
     assert_same_rows(load_table(spark, tmp_path, schemas.BUREAU_BALANCE), rows)
 
 
+@pytest.mark.parametrize("status", ["C", '"a\nb"'])
+def test_unnamed_columns_are_kept_and_the_first_of_equal_names_counts(read_balances, status):
+    table = read_balances(f",{BALANCE_HEADER},Status\n0,1,2,{status},later\n")
+    assert table.columns == ["column_0", "sk_id_bureau", "months_balance", "status", "status_4"]
+    assert_same_rows(table, [(0, 1, 2, status.strip('"'), "later")])
+
+
 def test_windows_line_ends_and_quoted_line_breaks_can_mix(read_balances):
     table = read_balances(f'\ufeff{BALANCE_HEADER}\r\n1,2,"a\nb"\r\n\r\n3,4,C\r\n')
     assert_same_rows(table, [(1, 2, "a\nb"), (3, 4, "C")])

@@ -85,6 +85,7 @@ def test_a_single_file_can_be_streamed(spark, tiny_dir):
 def test_scores_equal_batch_scores_and_a_restart_does_not_refit(spark, awkward_dir, tmp_path):
     feed, output_dir = Feed(awkward_dir, tmp_path / "in", "application_test"), tmp_path / "out"
     arguments = (spark, feed.folder, output_dir, FILE_BY_FILE, QUICK_MODELS[2])
+    assert applications.stream_application_scoring(*arguments).isEmpty()
     feed.deliver(0)
     applications.stream_application_scoring(*arguments)
     forget_first_commit(output_dir)
