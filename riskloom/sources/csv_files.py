@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -42,40 +42,55 @@ def read_csv_table(spark: SparkSession, path: str, spec: TableSpec) -> DataFrame
         raise ValueError(f"{path} has no header")
     records = read_records(spark, path, header)
     names = records.columns[: len(header)]
-    values = records.selectExpr(
-        *(f"{csv_text.value_or_null(quoted(name))} AS {quoted(name)}" for name in names), *LOCATION
-    )
-    types = _infer_types(values, [name for name in names if name not in spec.types]) | spec.types
-    typed = values.selectExpr(
-        *(f"{_parsed(name, types[name], path)} AS {quoted(name)}" for name in names), *LOCATION
-    )
+    types = _infer_types(records, [name for name in names if name not in spec.types]) | spec.types
+    typed = _typed(records, {name: types[name] for name in names}, path)
     if FILE_ORDER in spec.required and FILE_ORDER not in names:
         return _with_file_order(typed, names)
     return typed.drop(*LOCATION)
 
 
-def _infer_types(values: DataFrame, names: Sequence[str]) -> dict[str, str]:
+def _values(names: Sequence[str]) -> str:
+    """SQL for the named fields as an array, with null for every missing token."""
+    return f"transform({array_of(map(quoted, names))}, field -> {csv_text.value_or_null('field')})"
+
+
+def _infer_types(records: DataFrame, names: Sequence[str]) -> dict[str, str]:
     if not names:
         return {}
-    cells = values.selectExpr(f"posexplode({array_of(map(quoted, names))}) AS (position, value)")
+    cells = records.selectExpr(f"posexplode({_values(names)}) AS (position, value)")
     inferred = column_type(f"max({value_kind('value')})", "count(value)", "count(*)")
     by_position = dict(cells.groupBy("position").agg(F.expr(inferred)).collect())
     return {name: by_position.get(position, "string") for position, name in enumerate(names)}
 
 
-def _parsed(name: str, data_type: str, path: str) -> str:
-    text = quoted(name)
+def _typed(records: DataFrame, types: Mapping[str, str], path: str) -> DataFrame:
+    """Parse the columns of each type as one array.
+
+    An expression per column would generate more code for a wide table than a JVM method can hold.
+    """
+    alike = {}
+    for name, data_type in types.items():
+        alike.setdefault(data_type, []).append(name)
+    arrays = (f"{_parsed(names, kind, path)} AS _{kind}" for kind, names in alike.items())
+    columns = (f"_{kind}[{alike[kind].index(n)}] AS {quoted(n)}" for n, kind in types.items())
+    return records.selectExpr(*arrays, *LOCATION).selectExpr(*columns, *LOCATION)
+
+
+def _parsed(names: Sequence[str], data_type: str, path: str) -> str:
     if data_type == "string":
-        return text
+        return _values(names)
     if data_type == "double":
-        value = csv_text.as_number(text)
+        readings = [csv_text.as_number("text")]
     else:
         # Exports often write an integer column that has gaps as 3.0.
-        without_zeros = rf"regexp_replace({text}, r'\.0* *\z', '')"
-        casts = (f"try_cast({spelling} AS {data_type})" for spelling in (text, without_zeros))
-        value = ", ".join(casts)
-    complaint = string_literal(f"Column {name} of {path} must be {data_type}, but holds: ")
-    return f"IF({text} IS NULL, NULL, coalesce({value}, raise_error({complaint} || {text})))"
+        spellings = ("text", r"regexp_replace(text, r'\.0* *\z', '')")
+        readings = [f"try_cast({spelling} AS {data_type})" for spelling in spellings]
+    complaints = array_of(
+        string_literal(f"Column {name} of {path} must be {data_type}, but holds: ")
+        for name in names
+    )
+    value = f"coalesce({', '.join(readings)}, raise_error({complaints}[i] || text))"
+    return f"transform({_values(names)}, (text, i) -> IF(text IS NULL, NULL, {value}))"
 
 
 def _with_file_order(located: DataFrame, names: Sequence[str]) -> DataFrame:
