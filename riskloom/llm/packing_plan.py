@@ -14,6 +14,8 @@ import numpy as np
 
 Lengths = tuple[int, ...]
 
+_SLACK_SHARES = (0, 0.001, 0.002, 0.004, 0.008, 0.016, 0.032, 0.064)
+
 
 class Pattern(NamedTuple):
     """``repeats`` sequences that each hold pieces of these lengths, in this order."""
@@ -28,9 +30,18 @@ def plan_patterns(counts: dict[int, int], capacity: int) -> list[Pattern]:
     First every gap that a single piece fills exactly is filled, which is never a mistake. Then,
     from the longest piece down, gaps are filled exactly by pairs and triples. A gap without an
     exact complement takes the piece that fits it best, and what is left of it is looked up again.
+
+    Where short pieces are scarce, it pays to spare them for gaps that one piece nearly fills. So
+    the plan is made for several meanings of 'nearly', and the first of the shortest is taken.
     """
     if any(not 0 < length <= capacity for length in counts):
         raise ValueError(f"Piece lengths must be from 1 to {capacity}")
+    slacks = sorted({int(share * capacity) for share in _SLACK_SHARES})
+    plans = (_plan(counts, capacity, slack) for slack in slacks)
+    return min(plans, key=lambda plan: sum(pattern.repeats for pattern in plan))
+
+
+def _plan(counts: dict[int, int], capacity: int, slack: int) -> list[Pattern]:
     index, patterns = _SumIndex(counts, capacity), []
     longest_first = sorted(counts, reverse=True)
     for length in longest_first:
@@ -38,8 +49,9 @@ def plan_patterns(counts: dict[int, int], capacity: int) -> list[Pattern]:
             patterns.append(index.consume(couple))
     for length in longest_first:
         while index.available(chosen := (length,)):
-            while more := index.exact_complement(chosen) or index.best_fit(chosen):
-                chosen += more
+            while best := index.best_fit(chosen):
+                nearly_full = sum(chosen + best) >= capacity - slack
+                chosen += best if nearly_full else index.exact_complement(chosen) or best
             patterns.append(index.consume(chosen))
     return patterns
 
@@ -91,20 +103,22 @@ class _SumIndex:
             yield (total,)
 
     def _pairs(self, total: int) -> Iterator[Lengths]:
-        """Even pairs come first, which saves the short pieces for the gaps that need them."""
+        """The best stocked pairs come first, so that as many lengths as possible stay in stock."""
         if self.pairs[total]:
-            for first in self._splits(total, self.singles, nearest=total / 2):
+            firsts = self._splits(total, self.singles, parts=2)
+            supply = np.minimum(self.stock[firsts], self.stock[total - firsts])
+            for first in firsts[np.argsort(-supply, kind="stable")].tolist():
                 yield first, total - first
 
     def _triples(self, total: int) -> Iterator[Lengths]:
         if self.triples[total]:
-            for first in self._splits(total, self.pairs, nearest=total / 3):
+            for first in self._splits(total, self.pairs, parts=3).tolist():
                 yield from ((first, *pair) for pair in self._pairs(total - first))
 
-    def _splits(self, total: int, rests: np.ndarray, nearest: float) -> list[int]:
-        """The lengths in stock that leave of ``total`` a sum which is in the table ``rests``."""
+    def _splits(self, total: int, rests: np.ndarray, parts: int) -> np.ndarray:
+        """The lengths in stock that leave of ``total`` a sum in ``rests``, even shares first."""
         lengths = np.flatnonzero(self.singles[: total + 1] * rests[total::-1])
-        return lengths[np.argsort(abs(lengths - nearest), kind="stable")].tolist()
+        return lengths[np.argsort(abs(parts * lengths - total), kind="stable")]
 
     def _remove(self, length: int) -> None:
         """Strike every combination that uses ``length`` from the tables."""
