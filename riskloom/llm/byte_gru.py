@@ -17,6 +17,7 @@ PADDING = 0xFF
 
 _BYTE_VALUES = 256
 _MAX_GRADIENT_NORM = 1.0
+_MIXED_SHARE = 0.25
 
 
 class Network(NamedTuple):
@@ -54,7 +55,10 @@ def position_probabilities(network: Network, windows: np.ndarray) -> np.ndarray:
 
 
 def loss_gradients(network: Network, windows: np.ndarray, classes: np.ndarray) -> Network:
-    """The gradient of the mean cross-entropy of all real positions, by backpropagation in time."""
+    """The gradient of the mean cross-entropy of all real positions, by backpropagation in time.
+
+    ``classes`` holds the true class of every position of ``windows``.
+    """
     symbols = _both_directions(windows)
     first = _first_state(network, windows)
     steps = [_advance(network, symbols[0], first)]
@@ -65,7 +69,7 @@ def loss_gradients(network: Network, windows: np.ndarray, classes: np.ndarray) -
 
     is_real = windows != PADDING
     d_logits = _softmax(network, network.outputs @ states.swapaxes(2, 3), windows)
-    d_logits[:, classes, np.arange(len(classes))] -= is_real
+    d_logits -= (classes[:, None] == np.arange(len(network.bias))[:, None]) & is_real[:, None]
     d_logits /= is_real.sum()
     d_evidence = np.stack([d_logits, d_logits[::-1]], axis=1)
     d_states = d_evidence.swapaxes(2, 3) @ network.outputs
@@ -102,14 +106,22 @@ def train_network(
     learning_rate: float,
     seed: int,
 ) -> Network:
-    """Fit a network to windows whose classes count from 0. All classes are drawn equally often."""
+    """Fit a network to windows whose classes count from 0. All classes are drawn equally often.
+
+    Some windows continue as another one from a random place on. Otherwise the network would learn
+    to cling to its first guess, and mislabel everything after a change of class.
+    """
     random = np.random.default_rng(seed)
     class_sizes = np.bincount(classes)
     network = new_network(len(class_sizes), n_units, random)
     optimiser = Adam(network, learning_rate, n_steps)
     chances = 1 / class_sizes[classes]
-    for batch in random.choice(len(classes), (n_steps, batch_windows), p=chances / chances.sum()):
-        gradients = loss_gradients(network, windows[:, batch], classes[batch])
+    draws = random.choice(len(classes), (n_steps, 2, batch_windows), p=chances / chances.sum())
+    times = np.arange(len(windows))[:, None]
+    for first, second in draws:
+        changes = random.uniform(0, len(windows) / _MIXED_SHARE, batch_windows)
+        sources = np.where(times <= changes, first, second)
+        gradients = loss_gradients(network, windows[times, sources], classes[sources])
         norm = sum(float(np.square(gradient).sum()) for gradient in gradients) ** 0.5
         optimiser.step([gradient / max(1, norm / _MAX_GRADIENT_NORM) for gradient in gradients])
     return network
