@@ -11,15 +11,45 @@ from riskloom.llm.corpus import HeldOutFold, read_corpus_table
 from riskloom.llm.decontamination import flag_contamination
 from riskloom.llm.exact_dedup import exact_duplicates
 from riskloom.llm.language_id import fit_language_identifier, identify_languages
+from riskloom.llm.language_model import fit_ngram_model, score_documents
 from riskloom.llm.packing import pack_pieces, token_pieces
+from riskloom.llm.pseudonyms import pseudonymize
 from riskloom.llm.simhash import near_duplicates
+from riskloom.llm.site_templates import extract_main_text
+from riskloom.llm.toxicity import fit_toxicity_model, score_toxicity
 
+NGRAM_FOLD = HeldOutFold(folds=5, remainder=1)
+TOXICITY_FOLD = HeldOutFold(folds=4, remainder=2)
 LANGUAGE_FOLD = HeldOutFold(folds=3, remainder=1)
 EQUAL_TEXTS = {"keep": "largest", "fold_case": True}
 TOKENIZER_FILE = "byte_bpe_50k.json"
 END_OF_DOCUMENT = 2
 
 
+def page_texts(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The main text of every page, without its site's template."""
+    return extract_main_text(read_corpus_table(spark, input_dir, "pages"))
+
+
+def language_model_scores(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Every document's log10 probability under a model that has not seen the held-out fifth."""
+    documents = read_corpus_table(spark, input_dir, "documents")
+    model = fit_ngram_model(NGRAM_FOLD.others(documents))
+    train_tokens = F.lit(model.n_tokens).cast("bigint").alias("train_tokens")
+    scores = score_documents(documents, model).select(
+        "doc_id", "n_tokens", "n_known", train_tokens, "base_score", "score"
+    )
+    return _with_fold(scores, NGRAM_FOLD)
+
+
+def toxicity_scores(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Every document's toxicity under a model that has not seen the held-out quarter."""
+    documents = read_corpus_table(spark, input_dir, "documents")
+    labels = read_corpus_table(spark, input_dir, "labels")
+    model = fit_toxicity_model(TOXICITY_FOLD.others(documents), TOXICITY_FOLD.others(labels))
+    return _with_fold(score_toxicity(documents, model), TOXICITY_FOLD)
+
+
 def document_languages(spark: SparkSession, input_dir: str) -> DataFrame:
     """Every document's language, from a network that has not seen the held-out third."""
     documents = read_corpus_table(spark, input_dir, "documents")
@@ -44,6 +74,11 @@ def benchmark_contamination(spark: SparkSession, input_dir: str) -> DataFrame:
     return flag_contamination(documents, read_corpus_table(spark, input_dir, "benchmark"))
 
 
+def pseudonymized_documents(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Every document's text with surrogates in place of personal data and secrets."""
+    return pseudonymize(read_corpus_table(spark, input_dir, "documents"))
+
+
 def packed_documents(spark: SparkSession, input_dir: str) -> DataFrame:
     """The :func:`packing_manifest` of all documents."""
     return packing_manifest(read_corpus_table(spark, input_dir, "documents"))
