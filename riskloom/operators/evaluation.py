@@ -47,7 +47,7 @@ def threshold_counts(scores: DataFrame, by: Sequence[str] = (MODEL,)) -> DataFra
     it, and ``n_defaults`` and ``n_repaid`` those of the whole group.
     """
     running = with_running_totals(
-        score_counts(scores, by), by, F.desc(SCORE), ["defaults", "repaid"]
+        score_counts(scores, by), by, -F.col(SCORE), ["defaults", "repaid"]
     )
     return running.selectExpr(
         *by,

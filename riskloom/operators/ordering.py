@@ -1,20 +1,55 @@
 """Running totals and ranks over groups that are too large for one task.
 
-A window partitioned by model or feature would sort each whole group in a single task. Here the
-rows are range-partitioned into slices, a window runs inside each slice, and the totals of the
-earlier slices are added to it.
+A window partitioned by model or feature would sort each whole group in a single task. Here bounds
+taken from a sample cut the rows into slices, a window runs inside each slice, and the totals of the
+earlier slices are added to it. The rows are shuffled once, for that window.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
+from riskloom.functions.draws import DEFAULT_SEED, random_fraction
 from riskloom.workspace import materialize
 
-_SLICE = "_slice"
+ROWS_PER_SLICE = 200_000
+# Beyond this many slices they grow instead, which bounds the sample and the list of bounds.
+MAX_SLICES = 2**15
+
+SLICE = "_slice"
+
+_SAMPLE_ROWS_PER_SLICE = 16
+
+
+def with_slices(frame: DataFrame, keys: Sequence[Column | str]) -> DataFrame:
+    """Compute ``frame`` once and add ``SLICE``, a number that never falls as the keys rise."""
+    rows = materialize(frame)
+    n_rows = rows.count()
+    n_slices = min(math.ceil(n_rows / ROWS_PER_SLICE), MAX_SLICES)
+    if n_slices <= 1:
+        return rows.withColumn(SLICE, F.lit(0))
+
+    columns = (F.col(key) if isinstance(key, str) else key for key in keys)
+    key = F.struct(*(column.alias(f"key{n}") for n, column in enumerate(columns)))
+    keyed, share = rows.select(key.alias("key")), _SAMPLE_ROWS_PER_SLICE * n_slices / n_rows
+    step = min(_SAMPLE_ROWS_PER_SLICE, ROWS_PER_SLICE)
+    [listed] = (
+        keyed.where(random_fraction(DEFAULT_SEED, "slices", "key") < share)
+        .selectExpr(f"to_json(filter(sort_array(collect_set(key)), (k, i) -> i % {step} = 0))")
+        .first()
+    )
+    bounds = F.sort_array(F.from_json(F.lit(listed), ArrayType(keyed.schema["key"].dataType)))
+
+    def advance(passed: Column, stride: Column) -> Column:
+        return F.when(F.get(bounds, passed + stride - 1) <= key, passed + stride).otherwise(passed)
+
+    strides = [2**power for power in range(n_slices.bit_length(), -1, -1)]
+    return rows.withColumn(SLICE, F.aggregate(F.lit(strides), F.lit(0), advance))
 
 
 def with_running_totals(
@@ -22,27 +57,24 @@ def with_running_totals(
 ) -> DataFrame:
     """Add ``running_<amount>`` (up to and including the row) and ``total_<amount>`` per group.
 
-    ``order`` must be unique within a group, and the ``by`` columns must not be null. Aggregating
-    by ``order`` first makes it unique and also collapses heavily repeated values.
+    Rows follow in ascending ``order``, and those that tie in any order but within one task. The
+    ``by`` columns must not be null. Aggregating by ``order`` first removes all ties.
     """
-    # Range bounds come from a sample, so the slices are fixed once for both of their readers.
-    sliced = materialize(
-        frame.repartitionByRange(*by, order).withColumn(_SLICE, F.spark_partition_id())
-    )
+    sliced = with_slices(frame, [*by, order])
     group = Window.partitionBy(*by)
-    earlier_slices = group.orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
+    earlier_slices = group.orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
     offsets = (
-        sliced.groupBy(*by, _SLICE)
+        sliced.groupBy(*by, SLICE)
         .agg(*(F.sum(name).alias(name) for name in amounts))
         .select(
             *by,
-            _SLICE,
+            SLICE,
             *(F.sum(name).over(earlier_slices).alias(f"_before_{name}") for name in amounts),
             *(F.sum(name).over(group).alias(f"total_{name}") for name in amounts),
         )
     )
     so_far = (
-        Window.partitionBy(*by, _SLICE)
+        Window.partitionBy(*by, SLICE)
         .orderBy(order)
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
@@ -51,14 +83,14 @@ def with_running_totals(
         for name in amounts
     }
     return (
-        sliced.join(offsets, [*by, _SLICE])
+        sliced.join(offsets, [*by, SLICE])
         .withColumns(running)
-        .drop(_SLICE, *(f"_before_{name}" for name in amounts))
+        .drop(SLICE, *(f"_before_{name}" for name in amounts))
     )
 
 
 def with_rank(frame: DataFrame, by: Sequence[str], order: Column | str, name: str) -> DataFrame:
-    """Number the rows of each group from 0 by ``order``, which must be unique within a group."""
+    """Number the rows of each group from 0, in the order of :func:`with_running_totals`."""
     counted = with_running_totals(frame.withColumn("_one", F.lit(1)), by, order, ["_one"])
     ranked = counted.withColumn(name, F.expr("running__one - 1"))
     return ranked.drop("_one", "running__one", "total__one")

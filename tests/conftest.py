@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from riskloom.operators import lookup
+from riskloom.operators import lookup, ordering
 from riskloom.session import build_session
 from riskloom.sources.sinks import parameter_frame
 from tests.awkward_data import write_awkward_dataset
@@ -21,14 +21,20 @@ def spark():
     session.stop()
 
 
+def sample_folder(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("Set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", returncode=4)
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 @pytest.fixture(scope="session")
 def tiny_dir() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return sample_folder("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def small_dir() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return sample_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")
@@ -50,6 +56,7 @@ def as_if_large(spark, monkeypatch):
     """Sends small inputs down the paths of large ones: many slices, no broadcast, hot keys."""
     monkeypatch.setattr(lookup, "MAX_BROADCAST_BYTES", -1)
     monkeypatch.setattr(lookup, "HOT_KEY_ROWS", 20)
+    monkeypatch.setattr(ordering, "ROWS_PER_SLICE", 40)
     settings = {
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
         "spark.sql.autoBroadcastJoinThreshold": "-1",

@@ -5,14 +5,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from riskloom.operators.lookup import SALT, Lookup, join_lookup, salt_hot_keys
-from riskloom.operators.ordering import with_rank, with_running_totals
+from riskloom.operators.ordering import SLICE, with_rank, with_running_totals, with_slices
 from riskloom.operators.quantiles import exact_quantiles
 from tests.comparison import assert_same_rows
 
 
 def test_running_totals_carry_across_slices(frame, as_if_large):
     rows = [("big", i, i % 7) for i in range(500)] + [("small", 3, 5)]
-    totals = with_running_totals(frame("g string, i int, n int", rows), ["g"], F.desc("i"), ["n"])
+    totals = with_running_totals(frame("g string, i int, n int", rows), ["g"], -F.col("i"), ["n"])
     expected = [
         (
             *row,
@@ -24,7 +24,18 @@ def test_running_totals_carry_across_slices(frame, as_if_large):
     assert_same_rows(totals.select("g", "i", "n", "running_n", "total_n"), expected)
 
 
-def test_ranks_follow_code_points(frame, as_if_large):
+def test_slices_are_even_and_the_rows_are_shuffled_once(spark, as_if_large, capsys):
+    rows = spark.range(4000).selectExpr("IF(id % 3 = 0, 0, id % 50) g", "sqrt(id) x", "1 n")
+    sizes = with_slices(rows, ["g", "x"]).groupBy(SLICE).count().toPandas()["count"]
+    assert 80 < len(sizes) < 120 and sizes.max() < 80
+    with_running_totals(rows, ["g"], "x", ["n"]).explain()
+    plan = capsys.readouterr().out.splitlines()
+    below_exchanges = [child for line, child in zip(plan, plan[1:]) if "Exchange" in line]
+    assert sum("x#" in child for child in below_exchanges) == 1
+
+
+def test_ranks_follow_code_points(frame, as_if_large, monkeypatch):
+    monkeypatch.setattr("riskloom.operators.ordering.ROWS_PER_SLICE", 2)
     words = ["b", "B", "", " a", "a", "\uff21", "\U0001f600", "e\u0301", "\u00e9"]
     ranked = with_rank(frame("g int, word string", [(1, w) for w in words]), ["g"], "word", "rank")
     assert_same_rows(ranked.select("rank", "word"), enumerate(sorted(words)))
