@@ -2,6 +2,8 @@
 
 Spark's ``multiLine`` option reads each file in a single task. So files are read line by line, and
 only if some line leaves a quote open are the lines of such records joined up again.
+
+Only a quote at the start of a field opens one. Anywhere else, as in 5" disk, it is text.
 """
 
 from __future__ import annotations
@@ -13,11 +15,11 @@ from pyspark.sql import functions as F
 
 from riskloom.functions import csv_text
 from riskloom.functions.sql_text import quoted, string_literal
+from riskloom.operators.lookup import join_lookup
 from riskloom.operators.ordering import with_running_totals
 from riskloom.workspace import materialize_columns
 
 DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
-MAX_LINES_PER_RECORD = 10_000
 
 # The low bits of monotonically_increasing_id() count the rows that a task has read.
 PLACE_BITS = 33
@@ -29,7 +31,11 @@ LOCATION = {
 }
 
 _UNEVEN = "_uneven_record"
-_HAS_ODD_QUOTES = """(octet_length(value) - octet_length(replace(value, '"'))) % 2 = 1"""
+
+# Possessive quantifiers keep matching linear and off the stack on very long fields.
+_QUOTED = r'"[^"]*+(?:""[^"]*+)*+"'
+_ANY_FIELD = rf'(?:{_QUOTED}|(?!"))[^,]*+'
+_PROPER_FIELD = rf'(?:{_QUOTED}|(?!")[^,]*+)'
 
 
 def read_header(spark: SparkSession, path: str) -> list[str]:
@@ -49,7 +55,8 @@ def column_names(header: Sequence[str]) -> list[str]:
 def one_row_per_record(spark: SparkSession, path: str) -> DataFrame:
     """A frame for counting records: a blank line is none, and a quoted line break starts none."""
     if _has_open_quotes(spark, path):
-        return _joined_records(spark, path).select()
+        starts = _numbered_lines(spark, path).where("NOT continues AND running_line > 1")
+        return starts.where(f"trim({csv_text.line_content('value', 'false')}) != ''").select()
     return spark.read.options(**DIALECT).csv(path, header=True).select()
 
 
@@ -70,51 +77,121 @@ def read_records(spark: SparkSession, path: str, header: Sequence[str]) -> DataF
         is_renamed = names != [name.lower() for name in header]
         reader = spark.read.options(**options, header=True, enforceSchema=is_renamed)
         records = _with_location(reader.csv(path, schema))
-    is_short = f"array_size({csv_text.raw_fields(_UNEVEN)}) <= {len(header)}"
+    is_short = f"regexp_count({_UNEVEN} || ',', r'{_ANY_FIELD},') <= {len(header)}"
     complaint = f"{string_literal(f'Malformed record in {path}: ')} || {_UNEVEN}"
     checked = records.where(f"IF({_UNEVEN} IS NULL OR {is_short}, true, raise_error({complaint}))")
     return checked.drop(_UNEVEN)
 
 
+def _consists_of(field: str, text: str) -> str:
+    return rf"({text} RLIKE r'\A\x{{FEFF}}?+{field}(?:,{field})*+\r?\z')"
+
+
+def _ends_open(starts_open: bool) -> str:
+    """SQL for whether the line ``value`` ends inside a quoted field."""
+    line = """'"' || value""" if starts_open else "value"
+    return f"""IF(contains(value, '"'), NOT {_consists_of(_ANY_FIELD, line)}, {starts_open})"""
+
+
 def _has_open_quotes(spark: SparkSession, path: str) -> bool:
-    return not spark.read.text(path).where(_HAS_ODD_QUOTES).isEmpty()
+    return not spark.read.text(path).where(_ends_open(starts_open=False)).isEmpty()
 
 
 def _with_location(rows: DataFrame) -> DataFrame:
     return rows.selectExpr("*", *(f"{source} AS {name}" for name, source in LOCATION.items()))
 
 
-def _joined_records(spark: SparkSession, path: str) -> DataFrame:
-    """The text ``value`` and the ``LOCATION`` of every record below the header.
+def _with_earlier_effect(steps: DataFrame, group: str, order: str) -> DataFrame:
+    """Chain steps that each end in a quoted field ``if_closed`` and ``if_open`` at their start.
 
-    Lines with an odd number of quotes alternately open and close a record that spans lines, so
-    their running count in the file tells which record a line belongs to.
+    ``was_if_closed`` and ``was_if_open`` say the same of all earlier steps of the group together. A
+    step keeps, flips or fixes the state, so only the flips since the last fixing step count.
     """
-    lines = _with_location(spark.read.text(path, lineSep="\n"))
-    lines = lines.selectExpr("*", "1 AS line", f"int({_HAS_ODD_QUOTES}) AS odd")
-    counted = with_running_totals(lines, ["_file"], F.struct("_offset", "_place"), ["line", "odd"])
-    span = "IF(odd = 1 OR running_odd % 2 = 1, (running_odd + 1) DIV 2, NULL)"
-    lines = materialize_columns(counted.selectExpr("*", f"{span} AS span"), "csv-lines")
-    content = csv_text.line_content("value", "running_line = 1")
+    earlier = (
+        f"OVER (PARTITION BY {group} ORDER BY {order}"
+        " ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    )
+    flipped = f"coalesce(count_if(if_closed AND NOT if_open) {earlier}, 0) % 2 = 1"
+    fixed = f"last(IF(if_closed = if_open, if_open != _flipped, NULL), true) {earlier}"
+    return (
+        steps.selectExpr("*", f"{flipped} AS _flipped")
+        .selectExpr("*", f"{fixed} AS _fixed")
+        .selectExpr(
+            *steps.columns,
+            "coalesce(_fixed, false) != _flipped AS was_if_closed",
+            "coalesce(_fixed, true) != _flipped AS was_if_open",
+        )
+    )
+
 
+def _numbered_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Each line with its ``running_record``, and whether it ``continues`` one and ``ends_open``.
+
+    Every file split is worked through for both states in which it may begin. Chaining the splits of
+    a file then tells which it is.
+    """
+    lines = _with_location(spark.read.text(path, lineSep="\n")).selectExpr(
+        "*", f"{_ends_open(False)} AS if_closed", f"{_ends_open(True)} AS if_open"
+    )
+    lines = _with_earlier_effect(lines, "_file, _offset", "_place")
+    lines = materialize_columns(lines, "csv-lines")
+    splits = lines.groupBy("_file", "_offset").agg(
+        *(
+            F.expr(f"max_by(IF(was_{start}, if_open, if_closed), _place) AS {start}")
+            for start in ("if_closed", "if_open")
+        )
+    )
+    entries = _with_earlier_effect(splits, "_file", "_offset").selectExpr(
+        "_file", "_offset", "was_if_closed AS split_starts_open"
+    )
+    states = (
+        join_lookup(lines, entries, ["_file", "_offset"])
+        .selectExpr("*", "IF(split_starts_open, was_if_open, was_if_closed) AS continues")
+        .selectExpr(
+            "value",
+            *LOCATION,
+            "continues",
+            "IF(continues, if_open, if_closed) AS ends_open",
+            "1 AS line",
+            "int(NOT continues) AS record",
+        )
+    )
+    return with_running_totals(states, ["_file"], F.struct("_offset", "_place"), ["line", "record"])
+
+
+def _joined_records(spark: SparkSession, path: str) -> DataFrame:
+    """The text ``value`` and the ``LOCATION`` of every record below the header."""
+    lines = materialize_columns(_numbered_lines(spark, path), "csv-lines")
+    content = csv_text.line_content("value", "running_line = 1")
     if lines.where("running_line = 1").selectExpr(content).distinct().count() > 1:
         raise ValueError(f"The parts of {path} have different headers")
-    spans = lines.where("span IS NOT NULL").groupBy("_file", "span")
-    sizes = spans.agg(F.expr("count(*) AS n"), F.expr("sum(odd) AS ends"))
-    if not sizes.where(f"ends < 2 OR n > {MAX_LINES_PER_RECORD}").isEmpty():
-        raise ValueError(f"A quote in {path} is not closed within {MAX_LINES_PER_RECORD} lines")
+
+    # Checked line by line before any are joined, so that a quote that was opened by mistake cannot
+    # gather the rest of its file in one task.
+    spanning = lines.where("continues OR ends_open")
+    completed = """IF(continues, '"', '') || value || IF(ends_open, '"', '')"""
+    faults = spanning.selectExpr(
+        "running_line",
+        "ends_open AND running_line = total_line AS is_unclosed",
+        f"NOT {_consists_of(_PROPER_FIELD, completed)} AS is_misplaced",
+    )
+    if fault := faults.where("is_unclosed OR is_misplaced").orderBy("running_line").first():
+        if fault.is_misplaced:
+            raise ValueError(f"Wrongly quoted record in {path} at line {fault.running_line}")
+        raise ValueError(f"A quote in {path} is not closed")
 
     in_order = "sort_array(collect_list(struct(running_line, _offset, _place, value)))"
-    joined = spans.agg(F.expr(f"{in_order} AS lines")).selectExpr(
-        "_file",
-        *(f"lines[0].{name} AS {name}" for name in ("_offset", "_place", "running_line")),
-        "array_join(lines.value, char(10)) AS value",
+    joined = (
+        spanning.groupBy("_file", "running_record")
+        .agg(F.expr(f"{in_order} AS lines"))
+        .selectExpr(
+            "_file",
+            *(f"lines[0].{name} AS {name}" for name in ("_offset", "_place", "running_line")),
+            "array_join(lines.value, char(10)) AS value",
+        )
     )
-    # Two stray quotes would otherwise swallow the records between them.
-    complaint = f"{string_literal(f'Wrongly quoted record in {path}: ')} || value"
-    joined = joined.where(f"IF({csv_text.is_well_quoted(content)}, true, raise_error({complaint}))")
     return (
-        joined.unionByName(lines.where("span IS NULL").select(joined.columns))
+        joined.unionByName(lines.where("NOT (continues OR ends_open)").select(joined.columns))
         .where("running_line > 1")
         .selectExpr(f"{content} AS value", *LOCATION)
         .where("trim(value) != ''")

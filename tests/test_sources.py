@@ -1,6 +1,9 @@
 """Finding inputs and reading CSV. All file contents here are made up."""
 
+import csv
+import io
 import itertools
+import random
 import shutil
 
 import pytest
@@ -61,7 +64,7 @@ def test_columns_are_found_by_name_and_further_ones_are_inferred(read_balances):
         (f"{BALANCE_HEADER}\n1,2,C,surplus\n", "Malformed record"),
         (f'{BALANCE_HEADER}\n1,2,"a\nb",surplus\n', "Malformed record"),
         (f'{BALANCE_HEADER}\n1,2,"C\n3,4,C\n', "is not closed"),
-        (f'{BALANCE_HEADER}\n1,2,5"\n3,4,C\n5,6,7"\n', "Wrongly quoted record"),
+        (f'{BALANCE_HEADER}\n1,2,"5\n3,4,C\n5,6,"7\n', "Wrongly quoted record .* at line 4"),
         ("SK_ID_BUREAU,STATUS\n1,C\n", "lacks required columns: months_balance"),
         ("", "has no header"),
     ],
@@ -92,6 +95,35 @@ def test_windows_line_ends_and_quoted_line_breaks_can_mix(read_balances):
     assert_same_rows(table, [(1, 2, "a\nb"), (3, 4, "C")])
 
 
+@pytest.mark.parametrize("status", ["C", '"a\n5"" b"'])
+def test_a_quote_inside_a_field_is_text(spark, read_balances, tmp_path, status):
+    table = read_balances(f'{BALANCE_HEADER},NOTE\n1,2,5" disk\n3,4,{status},\n5,6,7",8"\n')
+    unwrapped = status.strip('"').replace('""', '"')
+    assert_same_rows(table, [(1, 2, '5" disk', None), (3, 4, unwrapped, None), (5, 6, '7"', '8"')])
+    assert ("tables", "bureau_balance", 3) in intake.dataset_report(spark, tmp_path).collect()
+
+
+def test_a_field_may_span_any_number_of_lines_and_splits(spark, read_balances):
+    text = "\n".join(['a,"b', '"', "", 'c",'] * 2501)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "2000")
+    try:
+        table = read_balances(f'{BALANCE_HEADER}\n1,2,3"\n4,5,"{text.replace('"', '""')}"\n6,7,8"')
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert_same_rows(table, [(1, 2, '3"'), (4, 5, text), (6, 7, '8"')])
+
+
+def test_any_text_has_as_many_records_as_for_a_sequential_reader(spark, tmp_path):
+    text = "A,B\n" + "".join(random.Random(4).choices('a,""\n', k=20_000))
+    (tmp_path / "noise.csv").write_text(text)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "500")
+    try:
+        counted = one_row_per_record(spark, f"{tmp_path}/noise.csv").count()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert counted == sum(map(bool, csv.reader(io.StringIO(text)))) - 1
+
+
 def test_records_are_counted_rather_than_lines(spark, tmp_path):
     path = tmp_path / "notes.csv"
     path.write_text('ID,"NOTE, FREE"\n1,a\n2,"b\nc"\n\n3,d\n4,e\n')
