@@ -16,6 +16,8 @@ from riskloom.workspace import map_concurrently, materialize
 
 # Well above the promised 90%, to leave room for the sampling error of the audit.
 APPROXIMATE_RECALL = 0.96
+# Smaller cells than the exact search's let more of the space be skipped.
+APPROXIMATE_CELL_ROWS = 256
 
 
 @job
@@ -48,9 +50,15 @@ def minority_neighbors(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 @job
-def approx_minority_neighbors(spark: SparkSession, input_dir: str) -> DataFrame:
+def approx_minority_neighbors(
+    spark: SparkSession,
+    input_dir: str,
+    recall: float = APPROXIMATE_RECALL,
+    cell_rows: int = APPROXIMATE_CELL_ROWS,
+) -> DataFrame:
     """At least 90% of each defaulted applicant's nearest neighbours, from a narrower search."""
-    return _neighbors_in_both_pools(spark, input_dir, Oversampling(recall=APPROXIMATE_RECALL))
+    search = Oversampling(recall=recall, cell_rows=cell_rows)
+    return _neighbors_in_both_pools(spark, input_dir, search)
 
 
 @job

@@ -70,10 +70,13 @@ def materialize_columns(frame: DataFrame, label: str) -> DataFrame:
 
 
 def map_concurrently(
-    spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
+    spark: SparkSession,
+    action: Callable[[Item], Result],
+    items: Iterable[Item],
+    at_once: int = MAX_CONCURRENT_ACTIONS,
 ) -> list[Result]:
-    """Call ``action`` on every item at once, so their Spark jobs share the cluster."""
-    with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
+    """Call ``action`` on several items at once, so their Spark jobs share the cluster."""
+    with ThreadPoolExecutor(at_once) as pool:
         # Each call is wrapped separately so that it gets its own copy of the job properties.
         calls = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
         return [call.result() for call in calls]
