@@ -6,6 +6,7 @@ import logging
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from riskloom.columns import APPLICANT, CREDIT, SOURCE, TARGET
 from riskloom.functions.missing import nan_to_null
@@ -163,7 +164,10 @@ def applicant_feature_table(
 @job
 def feature_table_shapes(spark: SparkSession, input_dir: str) -> DataFrame:
     """The rows and columns of both applicant feature tables, as a check before a training run."""
-    return table_shapes(applicants.feature_tables(load_tables(spark, input_dir)))
+    # History joins one row per applicant from the left, so it need not be read for this.
+    unfilled = dict.fromkeys([*applicants.DERIVED_FEATURES, *history.HISTORY_FEATURES], F.lit(None))
+    sources = applicants.conformed_applications(load_tables(spark, input_dir))
+    return table_shapes({name: table.withColumns(unfilled) for name, table in sources.items()})
 
 
 def build_feature_tables(tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:

@@ -78,6 +78,12 @@ def test_feature_tables_and_shapes_are_written_and_replaced(spark, tiny_dir, sma
     assert_same_rows(spark.read.parquet(f"{tmp_path}/shapes"), shapes)
 
 
+def test_the_shapes_are_counted_without_reading_any_history(spark, tiny_dir):
+    scanned = features.feature_table_shapes(spark, tiny_dir).inputFiles()
+    names = {path.rpartition("/")[2] for path in scanned}
+    assert names == {"application_train.parquet", "application_test.parquet"}
+
+
 def test_kept_history_rows_are_unchanged(spark, awkward_dir, tmp_path):
     features.applicant_history_filter(spark, awkward_dir, tmp_path)
     for name in ("installments_payments", "bureau_balance"):
