@@ -7,16 +7,12 @@ import inspect
 import logging
 import sys
 from collections.abc import Sequence
-from dataclasses import replace
 from typing import Any
 
 from riskloom.jobs import all_jobs
-from riskloom.plans.training import STANDARD_TRAINING, TrainingSettings
+from riskloom.options import OPTION_GROUPS
 from riskloom.session import build_session
 from riskloom.sources import files
-from riskloom.streaming.runner import StreamSettings
-
-_PLAIN_TYPES = {"str": str, "str | None": str, "int": int, "int | None": int}
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
@@ -47,8 +43,8 @@ def build_parser() -> argparse.ArgumentParser:
         description = inspect.getdoc(job)
         summary = description.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=description)
-        for parameter in inspect.signature(job).parameters.values():
-            _add_options(command, parameter)
+        for parameter in _offered_parameters(name):
+            OPTION_GROUPS[parameter.annotation].declare(command, parameter)
         command.add_argument("--result", help="new folder for the returned rows, as Parquet")
         command.add_argument("--show", type=int, default=20, help="rows to print otherwise")
     return parser
@@ -56,45 +52,12 @@ def build_parser() -> argparse.ArgumentParser:
 
 def job_arguments(options: argparse.Namespace) -> dict[str, Any]:
     """The keyword arguments of the chosen job."""
-    arguments = {}
-    for name, parameter in inspect.signature(all_jobs()[options.job]).parameters.items():
-        if parameter.annotation in _PLAIN_TYPES:
-            arguments[name] = getattr(options, name)
-        elif parameter.annotation == StreamSettings.__name__:
-            arguments[name] = StreamSettings(options.files_per_batch, options.every)
-        elif parameter.annotation == TrainingSettings.__name__:
-            arguments[name] = _training_settings(options)
-    return arguments
-
-
-def _add_options(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
-    add = command.add_argument
-    if parameter.annotation in _PLAIN_TYPES:
-        add(
-            "--" + parameter.name.replace("_", "-"),
-            type=_PLAIN_TYPES[parameter.annotation],
-            required=parameter.default is parameter.empty,
-            default=parameter.default,
-        )
-    elif parameter.annotation == StreamSettings.__name__:
-        add("--every", help="keep running and look for new files this often, such as '1 minute'")
-        add("--files-per-batch", type=int, default=StreamSettings.files_per_batch)
-    elif parameter.annotation == TrainingSettings.__name__:
-        add("--trees", type=int, help="trees per boosted model, in place of the standard 200")
-        add("--selected-features", type=int, default=STANDARD_TRAINING.selected_features)
-        add("--no-oversampling", action="store_true", help="train on real rows only")
-        add("--share-preparation", action="store_true", help="fit fill values and codes only once")
-        add("--seed", type=int, default=STANDARD_TRAINING.seed)
+    return {
+        parameter.name: OPTION_GROUPS[parameter.annotation].read(options, parameter)
+        for parameter in _offered_parameters(options.job)
+    }
 
 
-def _training_settings(options: argparse.Namespace) -> TrainingSettings:
-    return TrainingSettings(
-        share_preparation=options.share_preparation,
-        selected_features=options.selected_features,
-        oversampling=None if options.no_oversampling else STANDARD_TRAINING.oversampling,
-        base_models=tuple(
-            replace(model, rounds=options.trees or model.rounds)
-            for model in STANDARD_TRAINING.base_models
-        ),
-        seed=options.seed,
-    )
+def _offered_parameters(job_name: str) -> list[inspect.Parameter]:
+    parameters = inspect.signature(all_jobs()[job_name]).parameters.values()
+    return [parameter for parameter in parameters if parameter.annotation in OPTION_GROUPS]

@@ -56,3 +56,14 @@ class LoanTerms:
 
 STANDARD_SCALE = RatingScale()
 STANDARD_LOAN = LoanTerms()
+
+
+@dataclass(frozen=True)
+class LendingPolicy:
+    """How a lender rates applicants, and on what terms it lends to them."""
+
+    scale: RatingScale = STANDARD_SCALE
+    terms: LoanTerms = STANDARD_LOAN
+
+
+CURRENT_POLICY = LendingPolicy()

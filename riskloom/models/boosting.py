@@ -18,12 +18,19 @@ from pyspark.sql import functions as F
 from riskloom.columns import APPLICANT, TARGET
 from riskloom.functions.arrays import as_arrays, as_matrix
 from riskloom.functions.draws import DEFAULT_SEED
-from riskloom.models.vectors import VECTOR, training_vectors, with_vector
+from riskloom.models.vectors import (
+    STANDARD_LIMITS,
+    VECTOR,
+    FitLimits,
+    training_vectors,
+    with_vector,
+)
 from riskloom.operators.splitting import (
     BALANCED_WEIGHTS,
     RATIO_WEIGHTS,
     class_counts,
     class_weight_column,
+    class_weights,
 )
 from riskloom.workspace import map_concurrently
 
@@ -35,6 +42,7 @@ SPLIT_COUNT = "splits"
 
 _WEIGHT = "_weight"
 _LEAVES = "_leaves"
+_LARGEST_LEAF_SHARE = 0.5
 
 _TREE_START = re.compile(r"^ +Tree \d+ ", re.MULTILINE)
 _SPLIT = re.compile(r"If \(feature (\d+) <= (\S+)\)")
@@ -43,11 +51,15 @@ _LEAF = re.compile(r"Predict: (\S+)")
 
 @dataclass(frozen=True)
 class BoostingSettings:
-    """How one boosted model is grown, and how its cross-validation fits are stopped."""
+    """How one boosted model is grown, and how its cross-validation fits are stopped.
+
+    A leaf needs ``min_leaf_rows`` rows, whose class weights add up to ``min_leaf_weight``.
+    """
 
     name: str
     max_depth: int
-    min_leaf_rows: int
+    min_leaf_rows: int = 1
+    min_leaf_weight: float = 0.0
     row_share: float = 1.0
     feature_share: float = 1.0
     class_weighting: str = RATIO_WEIGHTS
@@ -58,16 +70,14 @@ class BoostingSettings:
     max_bins: int = 32
 
 
-# A leaf weight of 2, measured as curvature of the logistic loss, takes at least 8 unit rows.
 SUBSAMPLED = BoostingSettings(
-    "subsampled", max_depth=8, min_leaf_rows=8, row_share=0.8, feature_share=0.8
+    "subsampled", max_depth=8, min_leaf_weight=2, row_share=0.8, feature_share=0.8
 )
 # Spark grows trees level by level, so depth 6 (64 leaves) is the deepest within a cap of 70 leaves.
 BALANCED = BoostingSettings(
     "balanced", max_depth=6, min_leaf_rows=15, feature_share=0.8, class_weighting=BALANCED_WEIGHTS
 )
-# Spark does not shrink leaf values, so without sampling only the leaf size restrains overfitting.
-FULL = BoostingSettings("full", max_depth=8, min_leaf_rows=20, stopping_metric=LOG_LOSS)
+FULL = BoostingSettings("full", max_depth=8, stopping_metric=LOG_LOSS)
 
 BASE_MODELS = (SUBSAMPLED, BALANCED, FULL)
 
@@ -83,7 +93,10 @@ class BoostedTrees:
         cls, vectors: DataFrame, settings: BoostingSettings, seed: int = DEFAULT_SEED
     ) -> BoostedTrees:
         """Fit with logistic loss and class weights on rows from ``training_vectors``."""
-        weight = class_weight_column(class_counts(vectors), settings.class_weighting)
+        counts = class_counts(vectors)
+        weights = class_weights(counts, settings.class_weighting)
+        total_weight = sum(weight * counts[label] for label, weight in weights.items())
+        leaf_share = min(settings.min_leaf_weight / (total_weight or 1), _LARGEST_LEAF_SHARE)
         classifier = GBTClassifier(
             featuresCol=VECTOR,
             labelCol=TARGET,
@@ -92,11 +105,14 @@ class BoostedTrees:
             stepSize=settings.learning_rate,
             maxDepth=settings.max_depth,
             minInstancesPerNode=settings.min_leaf_rows,
+            # The margin keeps rounding from refusing a leaf of exactly the least weight.
+            minWeightFractionPerNode=leaf_share * (1 - 1e-9),
             subsamplingRate=settings.row_share,
             featureSubsetStrategy=str(float(settings.feature_share)),
             maxBins=settings.max_bins,
             seed=seed,
         )
+        weight = class_weight_column(counts, settings.class_weighting)
         return cls(classifier.fit(vectors.withColumn(_WEIGHT, weight)))
 
     @classmethod
@@ -153,7 +169,12 @@ class BoostedTrees:
     @cached_property
     def _tree_texts(self) -> list[str]:
         """Each tree with its nodes in pre-order; PySpark shows a tree's nodes only as text."""
-        return _TREE_START.split(self.model.toDebugString)[1:]
+        text = self.model.toDebugString
+        trees = _TREE_START.split(text)[1:]
+        n_nodes = len(_SPLIT.findall(text)) + len(_LEAF.findall(text))
+        if (len(trees), n_nodes) != (self.model.getNumTrees, self.model.totalNumNodes):
+            raise RuntimeError("This version of Spark describes its trees in an unknown form")
+        return trees
 
 
 def fit_boosted_models(
@@ -161,10 +182,14 @@ def fit_boosted_models(
     models: Sequence[BoostingSettings] = BASE_MODELS,
     seed: int = DEFAULT_SEED,
     keys: Sequence[str] = (APPLICANT,),
+    limits: FitLimits = STANDARD_LIMITS,
 ) -> dict[str, BoostedTrees]:
-    """Fit each of ``models`` on all rows, side by side and without early stopping."""
-    vectors = training_vectors(rows, keys)
+    """Fit each of ``models`` on the same rows, side by side and without early stopping."""
+    vectors = training_vectors(rows, keys, limits.max_fit_rows, limits.rows_per_task, seed)
     fitted = map_concurrently(
-        rows.sparkSession, lambda settings: BoostedTrees.fit(vectors, settings, seed), models
+        rows.sparkSession,
+        lambda settings: BoostedTrees.fit(vectors, settings, seed),
+        models,
+        limits.concurrent_fits,
     )
     return {settings.name: model for settings, model in zip(models, fitted)}

@@ -4,33 +4,59 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.columns import FEATURES
+from riskloom.operators.splitting import class_counts, stratified_sample
 from riskloom.workspace import materialize
 
 VECTOR = "_vector"
 
-# Every task shuffles a full set of split statistics for every tree level, however few rows it has.
-MIN_ROWS_PER_TASK = 25_000
-MAX_ROWS_PER_TASK = 1_000_000
 
+@dataclass(frozen=True)
+class FitLimits:
+    """What bounds the cost of training. Scoring always covers every row.
 
-def training_vectors(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Lay rows out for the many passes of tree training, with ``features`` turned into a vector.
+    A boosted model learns from at most ``max_fit_rows`` labelled rows, and the stacked forest,
+    whose unpruned trees grow with their data, from at most ``max_forest_rows``. Larger tables are
+    sampled by seed, keeping the share of defaults.
 
-    The layout depends only on ``keys``, so the row sampling inside a fit repeats on a rerun and
-    after the loss of an executor.
+    Spark ML samples rows and bin edges task by task, so ``rows_per_task`` is part of what defines a
+    model, and the size of the cluster is not. ``concurrent_fits`` changes no result; each running
+    fit caches a copy of its rows.
     """
-    n = rows.count()
+
+    max_fit_rows: int = 5_000_000
+    max_forest_rows: int = 50_000
+    rows_per_task: int = 25_000
+    concurrent_fits: int = 12
+
+    def __post_init__(self) -> None:
+        if min(vars(self).values()) < 1:
+            raise ValueError(f"Every limit must be at least 1, got {self}")
+
+
+STANDARD_LIMITS = FitLimits()
+
+
+def training_vectors(
+    rows: DataFrame, keys: Sequence[str], max_rows: int, rows_per_task: int, seed: int
+) -> DataFrame:
+    """Lay up to ``max_rows`` out for the many passes of tree training, with a vector of features.
+
+    The choice and the layout depend only on ``keys`` and the arguments, so a fit repeats on a
+    rerun, on any cluster and after the loss of an executor.
+    """
+    counts = class_counts(rows)
+    n = min(sum(counts.values()), max_rows)
     if n == 0:
         raise ValueError("There are no rows to train on")
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    tasks = max(min(cores, math.ceil(n / MIN_ROWS_PER_TASK)), math.ceil(n / MAX_ROWS_PER_TASK))
-    laid_out = rows.repartition(tasks, *keys).sortWithinPartitions(*keys)
+    sample = stratified_sample(rows, counts, n, seed, keys)
+    laid_out = sample.repartition(math.ceil(n / rows_per_task), *keys).sortWithinPartitions(*keys)
     return materialize(with_vector(laid_out).drop(FEATURES))
 
 

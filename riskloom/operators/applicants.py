@@ -70,6 +70,11 @@ def applicant_features(applications: DataFrame, history: DataFrame) -> DataFrame
     return with_derived_features(applications).join(history, APPLICANT, "left")
 
 
+def feature_table_columns(applications: DataFrame) -> list[str]:
+    """The columns that :func:`applicant_features` gives these applications."""
+    return [*applications.columns, *DERIVED_FEATURES, *HISTORY_FEATURES]
+
+
 def feature_tables(tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
     """:func:`applicant_features` by source. History is rolled up once for both."""
     sources = conformed_applications(tables)

@@ -81,13 +81,20 @@ class CategoryEncoder:
         """Whether the column had any value when the codes were fitted."""
         return name in self._vocabularies
 
-    def encode(self, frame: DataFrame) -> DataFrame:
-        """Replace the columns with integer codes; one that had no values becomes null."""
+    def mode_code(self, name: str) -> int:
+        """The code of the most frequent category of a column that has values."""
+        return self._vocabularies[name].mode_code
+
+    def encode(self, frame: DataFrame, keep_nulls: bool = False) -> DataFrame:
+        """Replace the columns with integer codes; one that had no values becomes null.
+
+        With ``keep_nulls``, exactly the nulls stay null, for the caller to fill.
+        """
         for name, lookup in self._lookups.items():
             keyed = frame.selectExpr("*", f"string({quoted(name)}) AS _category")
             frame = lookup.join(keyed, "left").drop("_category")
-        encoded = replace_columns(frame, {name: self._code(name) for name in self.names})
-        return encoded.drop(*map(self._joined_code, self._lookups))
+        codes = {name: self._code(name, keep_nulls) for name in self.names}
+        return replace_columns(frame, codes).drop(*map(self._joined_code, self._lookups))
 
     def _joined_code(self, name: str) -> str:
         return f"_code_{self.names.index(name)}"
@@ -97,9 +104,9 @@ class CategoryEncoder:
         table = codes.selectExpr("category AS _category", f"code AS {self._joined_code(name)}")
         return Lookup(table, ["_category"])
 
-    def _code(self, name: str) -> str:
+    def _code(self, name: str, keep_nulls: bool) -> str:
         if not self.has_values(name):
-            return "int(NULL)"
+            return f"IF({quoted(name)} IS NULL, NULL, 0)" if keep_nulls else "int(NULL)"
         vocabulary = self._vocabularies[name]
         if vocabulary.categories is None:
             known = self._joined_code(name)
@@ -107,18 +114,18 @@ class CategoryEncoder:
             texts = map(string_literal, vocabulary.categories)
             entries = ", ".join(f"{text}, {code}" for code, text in enumerate(texts))
             known = f"map({entries})[string({quoted(name)})]"
-        known_or_unseen = f"coalesce({known}, {vocabulary.size})"
-        return f"IF({quoted(name)} IS NULL, {vocabulary.mode_code}, {known_or_unseen})"
+        missing = "NULL" if keep_nulls else vocabulary.mode_code
+        return f"IF({quoted(name)} IS NULL, {missing}, coalesce({known}, {vocabulary.size}))"
 
 
 def _vocabularies(codes: DataFrame) -> dict[str, _Vocabulary]:
     may_inline = (
         f"code < {MAX_INLINE_CATEGORIES} AND octet_length(category) <= {MAX_INLINE_CATEGORY_BYTES}"
     )
-    listed = f"sort_array(collect_list(category) FILTER (WHERE {may_inline}))"
+    listed = f"sort_array(collect_list(struct(code, category)) FILTER (WHERE {may_inline}))"
     summaries = codes.groupBy("feature").agg(
         F.expr("count(*) AS size"),
         F.expr("min_by(code, struct(-n, code)) AS mode_code"),
-        F.expr(f"IF(bool_and({may_inline}), {listed}, NULL) AS categories"),
+        F.expr(f"IF(bool_and({may_inline}), {listed}.category, NULL) AS categories"),
     )
     return {feature: _Vocabulary(*summary) for feature, *summary in summaries.collect()}

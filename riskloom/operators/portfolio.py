@@ -6,14 +6,20 @@ overstate them, and the money figures inherit that.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.columns import MODEL, RATING, SCORE, TARGET
 from riskloom.functions.missing import nan_to_null, where_present
-from riskloom.functions.pricing import STANDARD_LOAN, STANDARD_SCALE, LoanTerms, RatingScale
+from riskloom.functions.pricing import (
+    STANDARD_LOAN,
+    STANDARD_SCALE,
+    LendingPolicy,
+    LoanTerms,
+    RatingScale,
+)
 from riskloom.operators.evaluation import labelled_scores, score_counts
 from riskloom.operators.lookup import join_lookup
 from riskloom.operators.ordering import with_running_totals
@@ -30,6 +36,30 @@ def with_expected_profit(scores: DataFrame, terms: LoanTerms = STANDARD_LOAN) ->
     return nan_to_null(scores).withColumn("expected_profit", terms.expected_profit(F.col(SCORE)))
 
 
+def with_rating_and_profit(scores: DataFrame, policy: LendingPolicy, p: str = SCORE) -> DataFrame:
+    """Add the ``rating`` and ``expected_profit`` that the column ``p`` means under ``policy``."""
+    rating, profit = policy.scale.rating(F.col(p)), policy.terms.expected_profit(F.col(p))
+    return nan_to_null(scores).withColumns({RATING: rating, "expected_profit": profit})
+
+
+def policy_comparison(
+    scores: DataFrame, by: Sequence[str], policies: Mapping[str, LendingPolicy]
+) -> DataFrame:
+    """Per group and combination of ratings: ``n``, ``avg_pd``, each policy's loss and profit."""
+    p, (n, avg_pd, _) = F.col(SCORE), _loss_aggregates(STANDARD_LOAN)
+    terms = [(name, policy.terms) for name, policy in policies.items()]
+    return (
+        where_present(scores, SCORE)
+        .groupBy(*by, *(x.scale.rating(p).alias(f"{name}_rating") for name, x in policies.items()))
+        .agg(
+            n,
+            avg_pd,
+            *(F.sum(loan.loss(p)).alias(f"{name}_loss") for name, loan in terms),
+            *(F.sum(loan.expected_profit(p)).alias(f"{name}_profit") for name, loan in terms),
+        )
+    )
+
+
 def rating_counts(rated: DataFrame, by: Sequence[str]) -> DataFrame:
     """Per group and rating: ``n`` rows, and ``size_rank`` from 1 for the most common rating."""
     counts = rated.groupBy(*by, RATING).agg(F.expr("count(*) AS n"))

@@ -47,6 +47,10 @@ class Preparation:
             if self.medians.get(name) is not None or self.encoder.has_values(name)
         ]
 
+    def fill_value(self, name: str) -> float:
+        """What stands in for a gap in a usable feature: its median, or the code of its mode."""
+        return self.medians[name] if name in self.medians else float(self.encoder.mode_code(name))
+
     def apply(self, frame: DataFrame) -> DataFrame:
         """Fill numbers as doubles and code categories as integers, each row on its own.
 

@@ -41,14 +41,17 @@ def class_counts(rows: DataFrame) -> dict[int, int]:
 
 def holdout_quotas(counts: Mapping[int, int], share: float = HOLDOUT_SHARE) -> dict[int, int]:
     """Share ``ceil(share * n)`` places among the classes by largest remainder, ties to label 0."""
-    n = sum(counts.values())
-    places = math.ceil(n * Fraction(str(share)))
-    fair = {label: Fraction(places * count, n or 1) for label, count in counts.items()}
-    quotas = {label: math.floor(amount) for label, amount in fair.items()}
-    by_remainder = sorted(fair, key=lambda label: (quotas[label] - fair[label], label))
-    for label in by_remainder[: places - sum(quotas.values())]:
-        quotas[label] += 1
-    return quotas
+    return _class_quotas(counts, math.ceil(sum(counts.values()) * Fraction(str(share))))
+
+
+def stratified_sample(
+    rows: DataFrame, counts: Mapping[int, int], n: int, seed: int, keys: Sequence[str]
+) -> DataFrame:
+    """Exactly ``n`` of the rows, whose :func:`class_counts` are given, in the same proportions."""
+    if n >= sum(counts.values()):
+        return rows
+    draw = random_long(seed, "sample", *keys)
+    return rows.where(_within_quotas(rows, draw, _class_quotas(counts, n)))
 
 
 def with_holdout(
@@ -60,15 +63,9 @@ def with_holdout(
     """Add ``set_name``, 'train' or 'holdout', by :func:`holdout_quotas`. Keys must be unique."""
     if not 0 <= share <= 1:
         raise ValueError(f"The holdout share must lie between 0 and 1, got {share}")
-    draw = random_long(seed, "holdout", *keys)
     quotas = holdout_quotas(class_counts(rows), share)
-
-    def is_held_out(label: int) -> Column:
-        in_class = F.expr(f"{TARGET} = {label}")
-        return in_class & _among_lowest(rows.where(in_class), draw, quotas[label])
-
-    repaid, defaulted = map_concurrently(rows.sparkSession, is_held_out, quotas)
-    return rows.withColumn(SET, F.when(repaid | defaulted, HOLDOUT).otherwise(TRAIN))
+    is_held_out = _within_quotas(rows, random_long(seed, "holdout", *keys), quotas)
+    return rows.withColumn(SET, F.when(is_held_out, HOLDOUT).otherwise(TRAIN))
 
 
 def train_and_holdout(
@@ -114,6 +111,27 @@ def class_weight_column(counts: Mapping[int, int], scheme: str) -> Column:
     return F.when(F.col(TARGET) == 1, weights.get(1, 1.0)).otherwise(weights.get(0, 1.0))
 
 
+def _class_quotas(counts: Mapping[int, int], places: int) -> dict[int, int]:
+    n = sum(counts.values())
+    fair = {label: Fraction(places * count, n or 1) for label, count in counts.items()}
+    quotas = {label: math.floor(amount) for label, amount in fair.items()}
+    by_remainder = sorted(fair, key=lambda label: (quotas[label] - fair[label], label))
+    for label in by_remainder[: places - sum(quotas.values())]:
+        quotas[label] += 1
+    return quotas
+
+
+def _within_quotas(rows: DataFrame, draw: Column, quotas: Mapping[int, int]) -> Column:
+    """A test that holds for exactly the quota of each class, those with the lowest ``draw``."""
+
+    def is_chosen(label: int) -> Column:
+        in_class = F.expr(f"{TARGET} = {label}")
+        return in_class & _among_lowest(rows.where(in_class), draw, quotas[label])
+
+    repaid, defaulted = map_concurrently(rows.sparkSession, is_chosen, quotas)
+    return repaid | defaulted
+
+
 def _among_lowest(rows: DataFrame, draw: Column, n: int) -> Column:
     """A test that holds for exactly the ``n`` of ``rows`` with the lowest ``draw``."""
     if n == 0:

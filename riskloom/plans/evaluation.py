@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.columns import FOLD, HOLDOUT, MODEL, SCORE, SET, TARGET, TRAIN, UNLABELLED
 from riskloom.jobs import job
-from riskloom.models.stacking import STACK, StackedForest
+from riskloom.models.stacking import FOREST_BINS, STACK, StackedForest
+from riskloom.models.vectors import STANDARD_LIMITS, FitLimits
 from riskloom.operators import evaluation
 from riskloom.operators.approximate_evaluation import approximate_auc, approximate_best_threshold
 from riskloom.operators.score_tables import has_all_scores, score_column, widen_scores
@@ -103,6 +104,8 @@ def stacked_forest(
     input_dir: str,
     output_dir: str | None = None,
     models: Sequence[str] = LOGGED_BASE_MODELS,
+    bins: int = FOREST_BINS,
+    limits: FitLimits = STANDARD_LIMITS,
 ) -> DataFrame:
     """Learn a forest from the base models' out-of-fold scores and apply it to all other scores.
 
@@ -110,7 +113,7 @@ def stacked_forest(
     """
     scores = materialize(align_base_scores(spark, input_dir, models).where("is_complete"))
     out_of_fold = in_sets(scores, TRAIN).where(f"{TARGET} IS NOT NULL")
-    forest = StackedForest.fit(out_of_fold, models, [LOGGED_APPLICANT])
+    forest = StackedForest.fit(out_of_fold, models, [LOGGED_APPLICANT], bins=bins, limits=limits)
     forest.save(f"{output_folder(spark, output_dir, 'stacked-forest')}/forest")
     stacked = forest.score(in_sets(scores, HOLDOUT, UNLABELLED))
     return stacked.select(LOGGED_APPLICANT, SET, TARGET, score_column(STACK))

@@ -2,85 +2,131 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.columns import HOLDOUT, MODEL, RATING, SCORE, SET
-from riskloom.functions.pricing import LoanTerms
+from riskloom.functions.pricing import CURRENT_POLICY, LendingPolicy, LoanTerms, RatingScale
 from riskloom.jobs import job
 from riskloom.operators import distributions, portfolio
 from riskloom.sources.score_log import LOGGED_APPLICANT, load_scores
+from riskloom.sources.sinks import write_table
+from riskloom.workspace import output_folder
+
+# Stricter ratings, for larger and dearer loans with better security.
+PROPOSED_POLICY = LendingPolicy(
+    RatingScale(cuts=(0.05, 0.2, 0.4, 0.6)),
+    LoanTerms(amount=2500.0, interest_rate=0.14, loss_given_default=0.45),
+)
 
 _PORTFOLIO = (MODEL, SET)
 _MEASURED = (*_PORTFOLIO, distributions.MEASURE)
 
 
 @job
-def credit_ratings(spark: SparkSession, input_dir: str) -> DataFrame:
+def credit_ratings(
+    spark: SparkSession, input_dir: str, policy: LendingPolicy = CURRENT_POLICY
+) -> DataFrame:
     """Every scored applicant's rating from A to E under each model."""
-    return _rated(spark, input_dir).select(LOGGED_APPLICANT, *_PORTFOLIO, SCORE, RATING)
+    return _rated(spark, input_dir, policy).select(LOGGED_APPLICANT, *_PORTFOLIO, SCORE, RATING)
 
 
 @job
-def rating_distribution(spark: SparkSession, input_dir: str) -> DataFrame:
+def rating_distribution(
+    spark: SparkSession, input_dir: str, policy: LendingPolicy = CURRENT_POLICY
+) -> DataFrame:
     """The number of applicants per rating for each model and set, ranked by size."""
-    return portfolio.rating_counts(_rated(spark, input_dir), _PORTFOLIO)
+    return portfolio.rating_counts(_rated(spark, input_dir, policy), _PORTFOLIO)
 
 
 @job
-def rating_backtest(spark: SparkSession, input_dir: str) -> DataFrame:
+def rating_backtest(
+    spark: SparkSession, input_dir: str, policy: LendingPolicy = CURRENT_POLICY
+) -> DataFrame:
     """Each rating's predicted default rate and loss beside what happened on the holdout."""
-    return portfolio.backtest_ratings(_rated(spark, input_dir, HOLDOUT))
+    return portfolio.backtest_ratings(_rated(spark, input_dir, policy, HOLDOUT), policy.terms)
 
 
 @job
-def rating_agreement(spark: SparkSession, input_dir: str) -> DataFrame:
+def rating_agreement(
+    spark: SparkSession, input_dir: str, policy: LendingPolicy = CURRENT_POLICY
+) -> DataFrame:
     """How applicants move between ratings when one model is swapped for another."""
-    return portfolio.rating_migrations(_rated(spark, input_dir), LOGGED_APPLICANT)
+    return portfolio.rating_migrations(_rated(spark, input_dir, policy), LOGGED_APPLICANT)
 
 
 @job
-def expected_profit(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Each scored applicant's expected profit on a standard loan."""
-    profits = portfolio.with_expected_profit(load_scores(spark, input_dir))
+def expected_profit(
+    spark: SparkSession, input_dir: str, policy: LendingPolicy = CURRENT_POLICY
+) -> DataFrame:
+    """Each scored applicant's expected profit on the policy's loan."""
+    profits = portfolio.with_expected_profit(load_scores(spark, input_dir), policy.terms)
     return profits.select(LOGGED_APPLICANT, *_PORTFOLIO, "expected_profit")
 
 
 @job
-def average_expected_profit(spark: SparkSession, input_dir: str) -> DataFrame:
-    """The mean expected profit per standard loan for each model and set, approving everyone."""
-    return portfolio.average_profit(load_scores(spark, input_dir), _PORTFOLIO)
+def average_expected_profit(
+    spark: SparkSession, input_dir: str, policy: LendingPolicy = CURRENT_POLICY
+) -> DataFrame:
+    """The mean expected profit per loan for each model and set, approving everyone."""
+    return portfolio.average_profit(load_scores(spark, input_dir), _PORTFOLIO, policy.terms)
 
 
 @job
-def portfolio_expected_loss(spark: SparkSession, input_dir: str) -> DataFrame:
-    """The size, mean default probability and expected loss of each rating, in standard loans."""
-    return portfolio.loss_by_rating(_rated(spark, input_dir), _PORTFOLIO)
+def portfolio_expected_loss(
+    spark: SparkSession, input_dir: str, policy: LendingPolicy = CURRENT_POLICY
+) -> DataFrame:
+    """The size, mean default probability and expected loss of each rating under the policy."""
+    return portfolio.loss_by_rating(_rated(spark, input_dir, policy), _PORTFOLIO, policy.terms)
 
 
 @job
-def exposure_weighted_portfolio(spark: SparkSession, input_dir: str) -> DataFrame:
+def exposure_weighted_portfolio(
+    spark: SparkSession, input_dir: str, policy: LendingPolicy = CURRENT_POLICY
+) -> DataFrame:
     """Expected loss and profit per rating, with each applicant's real loan amount."""
-    terms = LoanTerms(amount="amt_credit")
-    return portfolio.exposure_by_rating(_rated(spark, input_dir), _PORTFOLIO, terms)
+    terms = replace(policy.terms, amount="amt_credit")
+    return portfolio.exposure_by_rating(_rated(spark, input_dir, policy), _PORTFOLIO, terms)
 
 
 @job
-def approval_cutoff_profit(spark: SparkSession, input_dir: str) -> DataFrame:
+def approval_cutoff_profit(
+    spark: SparkSession, input_dir: str, policy: LendingPolicy = CURRENT_POLICY
+) -> DataFrame:
     """Expected and realized holdout profit at every approval cut-off, with the best one marked."""
-    return portfolio.profit_by_cutoff(load_scores(spark, input_dir, HOLDOUT))
+    return portfolio.profit_by_cutoff(load_scores(spark, input_dir, HOLDOUT), policy.terms)
+
+
+@job
+def lending_policy_impact(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    current: LendingPolicy = CURRENT_POLICY,
+    proposed: LendingPolicy = PROPOSED_POLICY,
+) -> DataFrame:
+    """Write to ``policy_impact`` how a new policy would move ratings, expected loss and profit."""
+    policies = {"current": current, "proposed": proposed}
+    report = portfolio.policy_comparison(load_scores(spark, input_dir), _PORTFOLIO, policies)
+    return write_table(report, f"{output_folder(spark, output_dir, 'policy')}/policy_impact")
 
 
 @job
-def score_histograms(spark: SparkSession, input_dir: str) -> DataFrame:
+def score_histograms(
+    spark: SparkSession, input_dir: str, policy: LendingPolicy = CURRENT_POLICY
+) -> DataFrame:
     """Histograms of default probability and of expected profit for each model and set."""
-    measures = distributions.score_measures(load_scores(spark, input_dir), _PORTFOLIO)
+    measures = distributions.score_measures(load_scores(spark, input_dir), _PORTFOLIO, policy.terms)
     return distributions.histogram(measures, _MEASURED)
 
 
 @job
-def score_densities(spark: SparkSession, input_dir: str) -> DataFrame:
+def score_densities(
+    spark: SparkSession, input_dir: str, policy: LendingPolicy = CURRENT_POLICY
+) -> DataFrame:
     """Exact density curves of default probability and of expected profit per model and set."""
-    measures = distributions.score_measures(load_scores(spark, input_dir), _PORTFOLIO)
+    measures = distributions.score_measures(load_scores(spark, input_dir), _PORTFOLIO, policy.terms)
     return distributions.kernel_density(measures, _MEASURED)
 
 
@@ -92,5 +138,5 @@ def approx_score_density(spark: SparkSession, input_dir: str) -> DataFrame:
     return distributions.kernel_density(values, _PORTFOLIO, expansion=coarse).drop("bandwidth")
 
 
-def _rated(spark: SparkSession, input_dir: str, *sets: str) -> DataFrame:
-    return portfolio.with_rating(load_scores(spark, input_dir, *sets))
+def _rated(spark: SparkSession, input_dir: str, policy: LendingPolicy, *sets: str) -> DataFrame:
+    return portfolio.with_rating(load_scores(spark, input_dir, *sets), policy.scale)

@@ -37,6 +37,14 @@ FROM (
     FROM {_SCORED} AS a JOIN {_SCORED} AS b USING (applicant_id)
     WHERE a.model_name < b.model_name GROUP BY ALL)"""
 
+LENDING_POLICY_IMPACT = f"""
+SELECT model_name, set_name, rating AS current_rating,
+    CASE WHEN p < 5e-2 THEN 'A' WHEN p < 2e-1 THEN 'B' WHEN p < 4e-1 THEN 'C'
+        WHEN p < 6e-1 THEN 'D' ELSE 'E' END AS proposed_rating,
+    count(*) AS n, avg(p) AS avg_pd, 5e2 * sum(p) AS current_loss, 1125 * sum(p) AS proposed_loss,
+    sum(profit) AS current_profit, sum(350 - 1475 * p) AS proposed_profit
+FROM {_SCORED} GROUP BY ALL"""
+
 EXPECTED_PROFIT = f"""
 SELECT applicant_id, model_name, set_name, profit AS expected_profit FROM {_PRICED}"""
 

@@ -118,7 +118,29 @@ DELIVERED_LINES = _table(
     | _typed("string", "file_name", "line_text"),
     optional={},
 )
+SAVED_MODELS = _table(
+    "saved_models", required={"model_id": "bigint", "threshold": "double"}, optional={}
+)
+SAVED_FEATURES = _table(
+    "saved_features",
+    required={"model_id": "bigint", "feature_no": "int", "feature": "string"}
+    | _typed("double", "fill_value", "mean_value", "scale_value"),
+    optional={},
+)
+SAVED_CATEGORIES = _table(
+    "saved_categories",
+    required={"model_id": "bigint", "feature": "string", "category": "string", "code": "int"},
+    optional={},
+)
+SAVED_TREE_NODES = _table(
+    "saved_tree_nodes",
+    required={"model_id": "bigint", "member_name": "string"}
+    | _typed("int", "tree_no", "node_no", "input_no", "left_node", "right_node")
+    | _typed("double", "split_value", "leaf_value"),
+    optional={},
+)
 
+SAVED_MODEL_TABLES = (SAVED_MODELS, SAVED_FEATURES, SAVED_CATEGORIES, SAVED_TREE_NODES)
 APPLICATION_TABLES = (LABELLED_APPLICATIONS, UNLABELLED_APPLICATIONS)
 HISTORY_TABLES = (
     BUREAU,

@@ -1,12 +1,17 @@
 """Boosting, cross-validation, stacking and explanation."""
 
+from dataclasses import replace
+
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark import SparkContext
 
-from riskloom.models.boosting import BASE_MODELS, fit_boosted_models
-from riskloom.models.cross_validation import cross_validate, stop_early
+from riskloom.models import cross_validation
+from riskloom.models.boosting import BASE_MODELS, BoostedTrees, fit_boosted_models
+from riskloom.models.cross_validation import cross_validate, stop_early, validation_curves
 from riskloom.models.stacking import StackedForest
+from riskloom.models.vectors import FitLimits
 from riskloom.operators.sensitivity import sensitivity
 from riskloom.plans import application_models, evaluation
 from riskloom.sources.sinks import parameter_frame
@@ -43,6 +48,59 @@ def test_a_fit_does_not_depend_on_the_input_layout(spark, planted, booster):
     assert_same_rows(again.score(rows, "p"), booster.score(rows, "p").collect())
 
 
+def test_a_fit_does_not_depend_on_the_size_of_the_cluster(spark, monkeypatch):
+    random = np.random.default_rng(14)
+    points = random.normal(size=(60_000, 3))
+    rows, fits = as_rows(spark, points, (random.logistic(points[:, 0]) > 2).astype(int)), []
+    for cores in (2, 4):
+        monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
+        [fit] = fit_boosted_models(rows.repartition(cores), QUICK_MODELS[:1]).values()
+        fits.append(fit.score(rows, "p").toPandas().sort_values("sk_id_curr").p)
+    np.testing.assert_allclose(*fits, rtol=1e-9)
+
+
+def saved_nodes(model, folder):
+    """The model's nodes, with the rows and the total weight that each was fitted on."""
+    model.save(str(folder))
+    nodes = pd.json_normalize(pd.read_parquet(folder / "data").nodeData)
+    return nodes.assign(weight=nodes.impurityStats.str[0], is_leaf=nodes.leftChild < 0)
+
+
+def test_each_model_is_grown_by_its_own_rules(spark, planted, tmp_path):
+    points, target = planted
+    short = [replace(model, rounds=8) for model in BASE_MODELS]
+    fits = fit_boosted_models(as_rows(spark, np.pad(points, [(0, 0), (0, 1)]), target), short)
+    assert [max(tree.depth for tree in fit.model.trees) for fit in fits.values()] == [8, 6, 8]
+    assert [fit.model.getFeatureSubsetStrategy() for fit in fits.values()] == ["0.8", "0.8", "1.0"]
+    subsampled, balanced, full = (saved_nodes(fit, tmp_path / name) for name, fit in fits.items())
+
+    leaves = subsampled[subsampled.is_leaf]
+    assert (leaves.weight.min(), leaves.rawCount.min()) == (pytest.approx(2), 1)
+    assert balanced.rawCount.min() == 15 and full.weight.min() == pytest.approx(1)
+    assert subsampled.query("id == 0").rawCount.mean() == pytest.approx(0.8 * 900, rel=0.03)
+    assert set(balanced.query("id == 0").rawCount) == set(full.query("id == 0").rawCount) == {900}
+    assert balanced.weight.max() == pytest.approx(900)
+    assert full.weight.max() == pytest.approx(2 * sum(target == 0))
+
+
+def test_fits_are_bounded_while_every_row_is_scored(spark, planted, tmp_path):
+    limits = FitLimits(max_fit_rows=300, rows_per_task=100, concurrent_fits=2)
+    rows = as_rows(spark, *planted)
+    validation = cross_validate(rows, QUICK_MODELS[2:], limits=limits, refit=True)
+    nodes = saved_nodes(validation.refitted["full"], tmp_path)
+    assert nodes.rawCount.max() == 300
+    assert nodes.weight.max() / 2 == pytest.approx(sum(planted[1] == 0) / 3, abs=1)
+    scores = validation.out_of_fold_scores().toPandas()
+    assert len(scores) == 900 and auc(scores.target, scores.p) > 0.7
+
+
+def test_trees_in_an_unknown_form_are_refused(booster, monkeypatch):
+    text = booster.model.toDebugString.replace("If (", "When (")
+    monkeypatch.setattr(type(booster.model), "toDebugString", text)
+    with pytest.raises(RuntimeError, match="unknown form"):
+        BoostedTrees(booster.model).importances("splits")
+
+
 def test_the_last_stage_is_the_whole_model(spark, planted, booster):
     scored = booster.score(as_rows(spark, *planted), "p")
     rows = booster.with_staged_log_odds(scored, "odds").toPandas()
@@ -94,6 +152,23 @@ def test_a_curve_ends_when_patience_runs_out(frame, metric, values, last_round,
     )
 
 
+def test_blocks_after_a_stop_are_never_evaluated(frame, monkeypatch):
+    peaked = [[-abs(n - best_round) / 9 for n in range(1, 21)] for best_round in (1, 6, 20)]
+    rows = [("m", fold, 1, log_odds) for fold, log_odds in enumerate(peaked)]
+    staged = frame("model_name string, fold_no int, target int, log_odds array<double>", rows)
+    whole, evaluated = stop_early(validation_curves(staged, "logloss", 1, 20), "logloss", 3), {}
+
+    def recorded(*arguments):
+        block = validation_curves(*arguments)
+        evaluated.update(block.groupBy("fold_no").max("round_no").collect())
+        return block
+
+    monkeypatch.setattr(cross_validation, "validation_curves", recorded)
+    settings = replace(BASE_MODELS[2], rounds=20, patience=3)
+    assert_same_rows(cross_validation.stopped_curves(staged, settings, 3), whole.collect())
+    assert evaluated == {0: 6, 1: 9, 2: 20}
+
+
 def test_out_of_fold_scores_are_those_of_the_best_round(spark, planted):
     validation = cross_validate(as_rows(spark, *planted), QUICK_MODELS)
     scores = validation.out_of_fold_scores().toPandas()
@@ -116,8 +191,18 @@ def test_shuffled_labels_cannot_be_predicted_out_of_fold(spark, planted):
     assert auc(scores.target, scores.p) == pytest.approx(0.5, abs=0.06)
 
 
-def test_a_model_on_application_features_scores_everyone_it_did_not_see(spark, awkward_dir):
-    scores = application_models.train_and_score(spark, awkward_dir, QUICK_MODELS[1]).toPandas()
+def test_the_cross_validation_jobs_agree_on_the_best_rounds(spark, small_dir):
+    curves = application_models.early_stopping_curves(spark, small_dir, QUICK_MODELS)
+    scores = application_models.out_of_fold_scores(spark, small_dir, QUICK_MODELS)
+    best = curves.where("is_best").selectExpr("model_name", "fold_no", "round_no", "500")
+    assert_same_rows(scores.groupBy("model_name", "fold_no", "best_round").count(), best.collect())
+
+
+@pytest.mark.parametrize("model", QUICK_MODELS, ids=lambda model: model.name)
+def test_a_model_on_application_features_scores_everyone_it_did_not_see(spark, awkward_dir, model):
+    job = getattr(application_models, f"boosted_trees_{model.name}")
+    assert job.__defaults__[0].name == model.name
+    scores = job(spark, awkward_dir, model).toPandas()
     assert scores.set_name.value_counts().to_dict() == {"holdout": 300, "unlabelled": 250}
     assert scores.p.between(0, 1).all() and auc(scores.target, scores.p) > 0.65
 
@@ -130,6 +215,14 @@ def test_the_outside_scores_lead_the_top_features(spark, small_dir):
         assert {"ext_source_2", "ext_source_3"} <= set(ranked.feature)
 
 
+def test_the_forest_tells_top_scores_apart_and_its_fit_is_bounded(spark, tmp_path):
+    inputs = [f"id / 6000 AS p_{name}" for name in "abc"]
+    scores = spark.range(6000).selectExpr("id", "int(id >= 5910) AS target", *inputs)
+    forest = StackedForest.fit(scores, "abc", ["id"], 10, limits=FitLimits(max_forest_rows=3000))
+    assert_same_rows(forest.score(scores.where("id IN (5850, 5970)")).select("p_stack"), [[0], [1]])
+    assert saved_nodes(forest, tmp_path).weight.max() == pytest.approx(3000, rel=0.1)
+
+
 def test_the_stacked_forest_learns_and_is_saved(spark, small_dir, tmp_path):
     stacked = evaluation.stacked_forest(spark, small_dir, tmp_path)
     scores = pd.DataFrame(stacked.collect(), columns=stacked.columns)

@@ -1,17 +1,19 @@
 """The command line, the shared folder and saving a model safely."""
 
+from inspect import signature
 from unittest.mock import Mock
 
 import pytest
 
 from riskloom import cli, workspace
+from riskloom.functions.pricing import CURRENT_POLICY
 from riskloom.jobs import all_jobs
 from riskloom.models.boosting import BoostedTrees
 from riskloom.models.scoring_model import ScoringModel
 from riskloom.plans import portfolio_sql
 from riskloom.plans.application_models import fit_application_model
 from riskloom.plans.training import STANDARD_TRAINING
-from tests.comparison import assert_matches_sql
+from tests.comparison import assert_matches_sql, assert_same_rows
 from tests.quick_models import QUICK_MODELS
 
 
@@ -44,7 +46,11 @@ def test_options_become_the_settings_of_a_job():
         return cli.job_arguments(cli.build_parser().parse_args([*words, "--input-dir", "in"]))
 
     standard = {"input_dir": "in", "output_dir": None, "settings": STANDARD_TRAINING}
-    assert arguments("portfolio_risk_run") == standard
+    assert arguments("portfolio_risk_run") == standard | {"policy": CURRENT_POLICY}
+    bounded = arguments("default_decision_run", "--neighbor-recall", "0.9", "--max-fit-rows", "7")
+    assert bounded["settings"].oversampling.recall == 0.9
+    assert bounded["settings"].limits.max_fit_rows == 7
+    assert arguments("boosted_trees_full", "--max-bins", "255")["booster"].max_bins == 255
     quick = arguments("portfolio_risk_run", "--trees", "5", "--no-oversampling")["settings"]
     assert quick.oversampling is None and {model.rounds for model in quick.base_models} == {5}
     assert arguments("stream_portfolio_loss", "--every", "1 hour")["stream"].interval == "1 hour"
@@ -58,6 +64,30 @@ def test_a_job_runs_from_the_command_line(spark, tiny_dir, tmp_path):
     assert_matches_sql(spark.read.parquet(result), tiny_dir, portfolio_sql.RATING_DISTRIBUTION)
 
 
+@pytest.mark.parametrize(
+    "job",
+    [
+        name
+        for name, job in all_jobs().items()
+        if job.__module__.endswith("portfolio") and "policy" in signature(job).parameters
+    ],
+)
+def test_policy_options_change_every_report_that_rates_or_prices(spark, tiny_dir, job):
+    def report(*words):
+        options = cli.build_parser().parse_args([job, "--input-dir", tiny_dir, *words])
+        return all_jobs()[job](spark, **cli.job_arguments(options)).collect()
+
+    changed = report("--rating-cuts", "0.02", "0.04", "0.06", "0.08", "--loss-given-default", "1")
+    with pytest.raises(AssertionError):
+        assert_same_rows(changed, report())
+
+
+def test_cuts_that_do_not_rise_are_reported(spark, tiny_dir, capsys):
+    cuts = ["--proposed-rating-cuts", "0.1", "0.3", "0.3", "0.7"]
+    assert cli.main(["lending_policy_impact", "--input-dir", tiny_dir, *cuts]) == 1
+    assert "Rating cuts must rise" in capsys.readouterr().err
+
+
 def test_an_absent_input_is_reported_without_a_traceback(spark, tmp_path, capsys):
     assert cli.main(["default_risk_scoring_run", "--input-dir", str(tmp_path)]) == 1
     assert "application_train is absent" in capsys.readouterr().err
