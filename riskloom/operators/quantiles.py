@@ -25,20 +25,30 @@ def exact_quantiles(
 ) -> DataFrame:
     """One row per group with the named quantiles of its non-null ``value`` column.
 
-    Quantile q is interpolated linearly at 0-based position q * (n - 1). A first pass counts the
-    values per band, which shows the bands that hold those positions. A second pass sorts the
-    distinct values of these bands alone, across tasks, so values may also crowd into one band.
+    Quantile q is interpolated linearly at 0-based position q * (n - 1).
+    """
+    return order_statistics(values, by, {name: _position(q) for name, q in fractions.items()})
+
+
+def order_statistics(
+    values: DataFrame, by: Sequence[str], positions: Mapping[str, str]
+) -> DataFrame:
+    """Per group, its sorted non-null values at the named positions, given as SQL of ``n_group``.
+
+    A first pass counts the values per band, which shows the bands that hold those positions. A
+    second pass sorts the distinct values of these bands alone, across tasks, so values may also
+    crowd into one band.
     """
     banded, band_key = _with_band(values, by, BAND_BITS), [*by, "band"]
-    wanted = _bands_holding(banded, by, fractions.values()).select(*band_key, "n_below", "n_group")
+    wanted = _bands_holding(banded, by, positions.values()).select(*band_key, "n_below", "n_group")
     candidates = (
         join_lookup(banded, wanted, band_key)
         .groupBy(*wanted.columns, "value")
         .agg(F.expr("count(*) AS n"))
     )
     ranked = with_running_totals(candidates, band_key, "value", ["n"])
-    quantiles = [F.expr(f"{_interpolated(q)} AS {name}") for name, q in fractions.items()]
-    return ranked.groupBy(*by).agg(*quantiles)
+    picked = [F.expr(f"{_interpolated(at)} AS {name}") for name, at in positions.items()]
+    return ranked.groupBy(*by).agg(*picked)
 
 
 def near_medians(values: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -47,7 +57,7 @@ def near_medians(values: DataFrame, by: Sequence[str]) -> DataFrame:
     The near median is the lowest value in the band of the median. At most half of the values are
     smaller, and at most half plus ``rank_error`` are larger.
     """
-    bands = _bands_holding(_with_band(values, by, FINE_BAND_BITS), by, [0.5])
+    bands = _bands_holding(_with_band(values, by, FINE_BAND_BITS), by, [_position(0.5)])
     return bands.where(f"n_below <= {_position(0.5)}").selectExpr(
         *by,
         "n_group AS n_values",
@@ -68,12 +78,12 @@ def _position(fraction: float) -> str:
     return f"({double_literal(fraction)} * (n_group - 1))"
 
 
-def _bands_holding(banded: DataFrame, by: Sequence[str], fractions: Iterable[float]) -> DataFrame:
+def _bands_holding(banded: DataFrame, by: Sequence[str], positions: Iterable[str]) -> DataFrame:
     """The bands that the quantiles are read from, each with the number of values below it."""
     group = f"PARTITION BY {', '.join(by)}"
     holds_a_position = " OR ".join(
         f"n_below <= ceil({position}) AND floor({position}) < n_below + n"
-        for position in map(_position, fractions)
+        for position in positions
     )
     return (
         banded.groupBy(*by, "band")
@@ -87,8 +97,7 @@ def _bands_holding(banded: DataFrame, by: Sequence[str], fractions: Iterable[flo
     )
 
 
-def _interpolated(fraction: float) -> str:
-    position = _position(fraction)
+def _interpolated(position: str) -> str:
     below = f"min(IF(n_below + running_n > floor({position}), value, NULL))"
     above = f"min(IF(n_below + running_n > ceil({position}), value, NULL))"
     weight = f"min({position} - floor({position}))"
