@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from riskloom.columns import APPLICANT, CREDIT, FILE_ORDER
 from riskloom.functions.missing import nan_to_null, where_present
 from riskloom.functions.sql_text import array_of
+from riskloom.operators.frames import union_all
 from riskloom.operators.lookup import join_lookup
 from riskloom.sources import schemas
 
@@ -168,7 +169,8 @@ def history_features(
         CREDIT_CARD_ROLLUP.features(tables[schemas.CREDIT_CARDS.name]),
     ]
     if applicants is None:
-        return reduce(lambda left, right: left.join(right, APPLICANT, "full"), rollups)
+        only_values = [F.max(name).alias(name) for name in HISTORY_FEATURES]
+        return union_all(rollups).groupBy(APPLICANT).agg(*only_values)
     keys = applicants.select(APPLICANT).distinct()
     return reduce(lambda left, right: left.join(right, APPLICANT, "left"), rollups, keys)
 

@@ -7,6 +7,8 @@ import uuid
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+_DRAFT = ".draft"
+
 
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
@@ -39,7 +41,7 @@ def make_folder(spark: SparkSession, path: str) -> None:
 def create_note(spark: SparkSession, path: str, text: str = "") -> None:
     """Create a short text file that appears either complete or not at all."""
     file_system, location = _locate(spark, path)
-    draft = location.suffix(f".{uuid.uuid4().hex}.draft")
+    draft = location.suffix(f".{uuid.uuid4().hex}{_DRAFT}")
     stream = file_system.create(draft)
     try:
         stream.write(text.encode())
@@ -49,6 +51,15 @@ def create_note(spark: SparkSession, path: str, text: str = "") -> None:
         raise OSError(f"Could not create {path}")
 
 
+def list_notes(spark: SparkSession, folder: str) -> list[str]:
+    """The names of the complete notes in a folder, which need not exist."""
+    file_system, location = _locate(spark, folder)
+    if not file_system.exists(location):
+        return []
+    names = (status.getPath().getName() for status in file_system.listStatus(location))
+    return [name for name in names if not name.endswith(_DRAFT)]
+
+
 def read_note(spark: SparkSession, path: str) -> str | None:
     """The text of a file made by :func:`create_note`, or None if there is no such file."""
     file_system, location = _locate(spark, path)

@@ -9,20 +9,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from riskloom.columns import APPLICANT, RATING, SCORE, TARGET
+from riskloom.functions.pricing import CURRENT_POLICY, LendingPolicy
 from riskloom.jobs import job
 from riskloom.models.boosting import FULL, BoostingSettings
 from riskloom.models.scoring_model import ScoringModel
+from riskloom.models.vectors import STANDARD_LIMITS, FitLimits
 from riskloom.operators.applicants import DERIVED_FEATURES, applicant_features
 from riskloom.operators.history import HISTORY_FEATURES, history_features
-from riskloom.operators.lookup import join_lookup
-from riskloom.operators.portfolio import with_expected_profit, with_rating
+from riskloom.operators.portfolio import with_rating_and_profit
 from riskloom.operators.score_tables import score_column
 from riskloom.plans.application_models import fit_application_model
 from riskloom.sources import files, schemas
+from riskloom.sources.bucketed_table import BucketedTable
 from riskloom.sources.dataset import PARQUET, load_table, load_tables, require_tables
 from riskloom.sources.sinks import read_parameters, write_parameters
 from riskloom.streaming.runner import CATCH_UP, StreamSettings
-from riskloom.workspace import materialize_columns, output_folder
+from riskloom.workspace import output_folder
 
 _SCORED_SCHEMA = f"{APPLICANT} bigint, {SCORE} double, {RATING} string, expected_profit double"
 _BATCH = "batch_id"
@@ -37,20 +39,21 @@ def stream_application_features(
 ) -> DataFrame:
     """Append each arriving application's derived and history features to ``features``.
 
-    History is rolled up once when the stream starts. A batch then picks out the rows of its own
-    applicants, so a small batch does not shuffle everyone's history.
+    The first start rolls the history up into ``history``, and later starts reuse that; new history
+    needs a new output folder. A batch reads only the buckets that hold its own applicants.
     """
     applications = stream.read(spark, input_dir, schemas.UNLABELLED_APPLICATIONS)
-    tables = load_tables(spark, input_dir, schemas.HISTORY_TABLES)
-    history = materialize_columns(history_features(tables), "history")
+    folder = output_folder(spark, output_dir, "application-features")
+    if not BucketedTable.exists(spark, f"{folder}/history"):
+        tables = load_tables(spark, input_dir, schemas.HISTORY_TABLES)
+        BucketedTable.write(history_features(tables), APPLICANT, f"{folder}/history")
+    history = BucketedTable(spark, f"{folder}/history")
     columns = [APPLICANT, *DERIVED_FEATURES, *HISTORY_FEATURES]
 
     def enrich(batch: DataFrame) -> DataFrame:
-        theirs = join_lookup(history, batch.select(APPLICANT), [APPLICANT], "left_semi")
-        return applicant_features(batch, theirs).select(columns)
+        return applicant_features(batch, history.rows_of(batch)).select(columns)
 
-    schema = applicant_features(applications, history).select(columns).schema
-    folder = output_folder(spark, output_dir, "application-features")
+    schema = applicant_features(applications, history.read()).select(columns).schema
     return _append_batches(applications, enrich, schema, stream, folder, "features")
 
 
@@ -61,6 +64,8 @@ def stream_application_scoring(
     output_dir: str | None = None,
     stream: StreamSettings = CATCH_UP,
     booster: BoostingSettings = FULL,
+    limits: FitLimits = STANDARD_LIMITS,
+    policy: LendingPolicy = CURRENT_POLICY,
 ) -> DataFrame:
     """Append each arriving application's score, rating and expected profit to ``scores``.
 
@@ -75,14 +80,14 @@ def stream_application_scoring(
         labelled = load_table(spark, input_dir, schemas.LABELLED_APPLICATIONS)
         columns = labelled.drop(TARGET).dtypes
         write_parameters(spark, columns, "name string, type string", f"{folder}/columns")
-        fit_application_model(labelled, [booster]).save(spark, f"{folder}/model")
+        fit_application_model(labelled, [booster], limits).save(spark, f"{folder}/model")
     model = ScoringModel.load(spark, f"{folder}/model")
     declared = replace(spec, types=dict(read_parameters(spark, f"{folder}/columns")))
     applications = stream.read(spark, input_dir, declared)
 
     def score(batch: DataFrame) -> DataFrame:
         scores = model.score(batch).withColumnRenamed(score_column(booster.name), SCORE)
-        return with_expected_profit(with_rating(scores))
+        return with_rating_and_profit(scores, policy)
 
     return _append_batches(applications, score, _SCORED_SCHEMA, stream, folder, "scores")
 

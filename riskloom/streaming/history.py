@@ -1,32 +1,62 @@
 """Keeping history features current as rows arrive.
 
-Each batch is reduced to per-key totals and merged into a stored table. The totals do not depend on
-order, so no row is ever late; a hot account costs one row per task; and the state lives in the
-result table, where it may outgrow any executor's memory. ``buckets`` sets how finely a new table is
-partitioned; see :class:`KeyedTable`.
+Each batch is reduced to per-key totals and added to a :class:`LoadLog`; it reads neither the stored
+totals nor any other table. The totals do not depend on order, so no row is ever late; a hot account
+costs one row per task; and the state may outgrow any executor's memory.
 
-The applications and the bureau's list of credits are taken as fixed. When they change, start again
-with a new output folder.
+The features are made from the totals when they are read, with the applications and the bureau's
+list of credits as they are then. The ``current_*`` jobs do that while a stream keeps running.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 
-from riskloom.columns import APPLICANT, CREDIT
+from riskloom.columns import APPLICANT
 from riskloom.jobs import job
 from riskloom.operators import history
-from riskloom.operators.applicants import applicant_keys
+from riskloom.operators.applicants import only_applicants
 from riskloom.operators.history import INSTALLMENT_ROLLUP
-from riskloom.operators.lookup import join_lookup
 from riskloom.sources import schemas
-from riskloom.sources.dataset import load_tables
-from riskloom.sources.keyed_table import KeyedTable
+from riskloom.sources.dataset import load_tables, require_tables
+from riskloom.sources.load_log import LoadLog
 from riskloom.sources.sinks import parameter_frame
 from riskloom.streaming.runner import CATCH_UP, StreamSettings
-from riskloom.workspace import materialize, output_folder
+from riskloom.workspace import output_folder
+
+
+@dataclass(frozen=True)
+class _StreamedTotals:
+    """The totals of an arriving table: how a batch is reduced to them, and how they add up."""
+
+    table: schemas.TableSpec
+    of_batch: Callable[[DataFrame], DataFrame]
+    merge: Callable[[DataFrame], DataFrame]
+
+    def follow(self, spark: SparkSession, input_dir: str, folder: str, stream: StreamSettings):
+        """Add the batches that have not been added yet."""
+        log = LoadLog(spark, f"{folder}/totals", self.merge)
+        writer = stream.read(spark, input_dir, self.table).writeStream
+        stream.run(writer.foreachBatch(lambda batch, n: log.add(n, self.of_batch(batch))), folder)
 
-_BEFORE_FIRST_BATCH = "initial"
+    def read(self, spark: SparkSession, folder: str) -> DataFrame:
+        """The totals of all batches so far."""
+        nothing = self.of_batch(parameter_frame(spark, [], self.table.schema))
+        return LoadLog(spark, f"{folder}/totals", self.merge).read(otherwise=nothing)
+
+
+_PAYMENTS = _StreamedTotals(
+    schemas.INSTALLMENTS,
+    INSTALLMENT_ROLLUP.totals,
+    lambda totals: totals.groupBy(APPLICANT).agg(*INSTALLMENT_ROLLUP.merged_totals()),
+)
+_CREDITS = _StreamedTotals(
+    schemas.BUREAU_BALANCE, history.credit_totals, history.merge_credit_totals
+)
+_CREDIT_HOLDERS = (*schemas.APPLICATION_TABLES, schemas.BUREAU)
 
 
 @job
@@ -35,23 +65,20 @@ def stream_installment_features(
     input_dir: str,
     output_dir: str | None = None,
     stream: StreamSettings = CATCH_UP,
-    buckets: int | None = None,
 ) -> DataFrame:
     """Keep each applicant's payment features current as payments arrive, in any order."""
-    applications = load_tables(spark, input_dir, schemas.APPLICATION_TABLES)
-    payments = stream.read(spark, input_dir, schemas.INSTALLMENTS)
-    applicants = materialize(applicant_keys(applications))
+    require_tables(spark, input_dir, schemas.APPLICATION_TABLES)
     folder = output_folder(spark, output_dir, "installment-features")
-    table = KeyedTable(spark, f"{folder}/features", APPLICANT, buckets)
+    _PAYMENTS.follow(spark, input_dir, folder, stream)
+    return current_installment_features(spark, input_dir, folder)
 
-    def add_payments(batch: DataFrame, batch_id: int | str) -> None:
-        totals = join_lookup(applicants, INSTALLMENT_ROLLUP.totals(batch), [APPLICANT])
-        table.upsert(batch_id, INSTALLMENT_ROLLUP.with_features(totals), _merge_payments)
 
-    stream.run(payments.writeStream.foreachBatch(add_payments), folder)
-    if not table.exists:
-        add_payments(parameter_frame(spark, [], schemas.INSTALLMENTS.schema), _BEFORE_FIRST_BATCH)
-    return table.read().select(APPLICANT, *INSTALLMENT_ROLLUP.feature_names)
+@job
+def current_installment_features(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
+    """One row of payment features per applicant, as far as their stream has come."""
+    features = INSTALLMENT_ROLLUP.with_features(_PAYMENTS.read(spark, output_dir))
+    applications = load_tables(spark, input_dir, schemas.APPLICATION_TABLES)
+    return only_applicants(features, applications)[APPLICANT, *INSTALLMENT_ROLLUP.feature_names]
 
 
 @job
@@ -60,44 +87,21 @@ def stream_balance_per_applicant(
     input_dir: str,
     output_dir: str | None = None,
     stream: StreamSettings = CATCH_UP,
-    buckets: int | None = None,
 ) -> DataFrame:
-    """Keep each applicant's bureau balance features current as monthly states arrive.
-
-    A batch updates the totals of its credits, and then the means of the applicants who hold them.
-    Applicants start with null means, before any state of theirs has arrived.
-    """
-    tables = load_tables(spark, input_dir, [*schemas.APPLICATION_TABLES, schemas.BUREAU])
-    states = stream.read(spark, input_dir, schemas.BUREAU_BALANCE)
-    bureau = tables[schemas.BUREAU.name].select(APPLICANT, CREDIT)
-    bureau = materialize(join_lookup(bureau, applicant_keys(tables), [APPLICANT], "left_semi"))
+    """Keep each applicant's bureau balance features current as monthly states arrive."""
+    require_tables(spark, input_dir, _CREDIT_HOLDERS)
     folder = output_folder(spark, output_dir, "balance-features")
-    credits = KeyedTable(spark, f"{folder}/credit_totals", CREDIT, buckets)
-    features = KeyedTable(spark, f"{folder}/features", APPLICANT, buckets)
-
-    def add_states(batch: DataFrame, batch_id: int) -> None:
-        changed = materialize(history.credit_totals(batch))
-        credits.upsert(batch_id, changed, _merge_credits)
-        features.upsert(batch_id, _means_of_holders(changed, bureau, credits.read()))
-
-    unknown = [f"double(NULL) AS {name}" for name in history.BALANCE_FEATURES]
-    features.upsert(_BEFORE_FIRST_BATCH, bureau.selectExpr(APPLICANT, *unknown).distinct())
-    stream.run(states.writeStream.foreachBatch(add_states), folder)
-    return features.read()
-
+    _CREDITS.follow(spark, input_dir, folder, stream)
+    return current_balance_features(spark, input_dir, folder)
 
-def _merge_payments(stored: DataFrame, changes: DataFrame) -> DataFrame:
-    both = stored.unionByName(changes).groupBy(APPLICANT)
-    return INSTALLMENT_ROLLUP.with_features(both.agg(*INSTALLMENT_ROLLUP.merged_totals()))
-
-
-def _merge_credits(stored: DataFrame, changes: DataFrame) -> DataFrame:
-    return history.merge_credit_totals(stored.unionByName(changes))
 
+@job
+def current_balance_features(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
+    """One row of bureau balance features per applicant, as far as their stream has come.
 
-def _means_of_holders(changed: DataFrame, bureau: DataFrame, totals: DataFrame) -> DataFrame:
-    """The balance features of the applicants who hold one of the ``changed`` credits."""
-    holders = join_lookup(bureau, changed.select(CREDIT), [CREDIT]).select(APPLICANT).distinct()
-    their_credits = join_lookup(bureau, holders, [APPLICANT])
-    their_totals = join_lookup(totals, their_credits.select(CREDIT).distinct(), [CREDIT])
-    return history.applicant_balances(their_credits, history.finish_credit_totals(their_totals))
+    The means are null until a state of one of the applicant's credits has arrived.
+    """
+    tables = load_tables(spark, input_dir, _CREDIT_HOLDERS)
+    balances = history.finish_credit_totals(_CREDITS.read(spark, output_dir))
+    means = history.applicant_balances(tables[schemas.BUREAU.name], balances)
+    return only_applicants(means, tables)

@@ -11,14 +11,14 @@ from riskloom.operators.applicants import applicant_keys
 from riskloom.operators.history import CREDIT_CARD_ROLLUP, POS_CASH_ROLLUP
 from riskloom.sources import schemas
 from riskloom.sources.dataset import load_tables
-from riskloom.sources.keyed_table import KeyedTable
+from riskloom.sources.load_log import LoadLog
 
 
 class MonthlyFeatureStore:
-    """A stored table of loan and card features, with the totals that the next load is added to."""
+    """Loan and card features per applicant, kept as the totals of the loads so far."""
 
-    def __init__(self, spark: SparkSession, folder: str, buckets: int | None = None):
-        self._table = KeyedTable(spark, folder, APPLICANT, buckets)
+    def __init__(self, spark: SparkSession, folder: str):
+        self._totals = LoadLog(spark, folder, _merge)
 
     def add_load(
         self, load_no: int, loan_states: DataFrame, card_states: DataFrame, applicants: DataFrame
@@ -30,17 +30,18 @@ class MonthlyFeatureStore:
             .join(applicants, APPLICANT, "left_semi")
             .withColumn("last_load", F.lit(load_no))
         )
-        self._table.upsert(load_no, _with_features(totals), _merge)
+        self._totals.add(load_no, totals)
 
     def features(self) -> DataFrame:
         """One row per applicant, with null features for a table in which they have no rows."""
         names = [*POS_CASH_ROLLUP.feature_names, *CREDIT_CARD_ROLLUP.feature_names]
-        return self._table.read().select(APPLICANT, *names, "last_load")
+        loans = POS_CASH_ROLLUP.with_features(self._totals.read())
+        return CREDIT_CARD_ROLLUP.with_features(loans).select(APPLICANT, *names, "last_load")
 
 
 @job
 def merge_monthly_load(
-    spark: SparkSession, input_dir: str, output_dir: str, load_no: int, buckets: int | None = None
+    spark: SparkSession, input_dir: str, output_dir: str, load_no: int
 ) -> DataFrame:
     """Merge one monthly load into the stored loan and card features in ``output_dir``.
 
@@ -49,16 +50,11 @@ def merge_monthly_load(
     specs = [*schemas.APPLICATION_TABLES, schemas.POS_CASH, schemas.CREDIT_CARDS]
     tables = load_tables(spark, input_dir, specs)
     loans, cards = tables[schemas.POS_CASH.name], tables[schemas.CREDIT_CARDS.name]
-    store = MonthlyFeatureStore(spark, f"{output_dir}/features", buckets)
+    store = MonthlyFeatureStore(spark, f"{output_dir}/features")
     store.add_load(load_no, loans, cards, applicant_keys(tables))
     return store.features()
 
 
-def _with_features(totals: DataFrame) -> DataFrame:
-    return CREDIT_CARD_ROLLUP.with_features(POS_CASH_ROLLUP.with_features(totals))
-
-
-def _merge(stored: DataFrame, changes: DataFrame) -> DataFrame:
+def _merge(rows: DataFrame) -> DataFrame:
     totals = [*POS_CASH_ROLLUP.merged_totals(), *CREDIT_CARD_ROLLUP.merged_totals()]
-    last_load = F.max("last_load").alias("last_load")
-    return _with_features(stored.unionByName(changes).groupBy(APPLICANT).agg(*totals, last_load))
+    return rows.groupBy(APPLICANT).agg(*totals, F.max("last_load").alias("last_load"))

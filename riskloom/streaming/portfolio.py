@@ -5,12 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.columns import MODEL, SET
+from riskloom.functions.pricing import CURRENT_POLICY, LendingPolicy
 from riskloom.jobs import job
 from riskloom.operators.portfolio import loss_by_rating, with_rating
-from riskloom.sources import files, schemas
-from riskloom.sources.sinks import write_table
+from riskloom.sources import schemas
+from riskloom.sources.load_log import LoadLog
+from riskloom.sources.sinks import parameter_frame
 from riskloom.streaming.runner import CATCH_UP, StreamSettings
-from riskloom.workspace import output_folder
+from riskloom.workspace import materialize, output_folder
 
 
 @job
@@ -19,20 +21,31 @@ def stream_portfolio_loss(
     input_dir: str,
     output_dir: str | None = None,
     stream: StreamSettings = CATCH_UP,
+    policy: LendingPolicy = CURRENT_POLICY,
 ) -> DataFrame:
     """Keep the size and expected loss of each model, set and rating current in ``portfolio``.
 
-    Spark holds the running totals, five per model and set, and each batch rewrites the whole
-    report from them. Repeating a batch therefore changes nothing.
+    Spark holds the running totals, five per model and set, and each batch publishes the whole
+    report from them in one step. A changed policy needs a new output folder.
     """
     scores = stream.read(spark, input_dir, schemas.SCORE_LOG)
-    report = loss_by_rating(with_rating(scores), [MODEL, SET])
+    report = loss_by_rating(with_rating(scores, policy.scale), [MODEL, SET], policy.terms)
     folder = output_folder(spark, output_dir, "portfolio-loss")
-    path = f"{folder}/portfolio"
+    reports = _reports(spark, folder)
 
     def publish(current: DataFrame, batch_id: int) -> None:
-        write_table(current, path)
+        # Spark saves its state only if the batch is computed, even one published before a stop.
+        reports.add(batch_id, materialize(current))
 
-    files.make_folder(spark, path)
     stream.run(report.writeStream.outputMode("complete").foreachBatch(publish), folder)
-    return spark.read.schema(report.schema).parquet(path)
+    return reports.read(otherwise=parameter_frame(spark, [], report.schema.toDDL()))
+
+
+@job
+def current_portfolio_loss(spark: SparkSession, output_dir: str) -> DataFrame:
+    """The newest complete report of a portfolio stream, which may keep running meanwhile."""
+    return _reports(spark, output_dir).read()
+
+
+def _reports(spark: SparkSession, folder: str) -> LoadLog:
+    return LoadLog(spark, f"{folder}/portfolio", merge=None)

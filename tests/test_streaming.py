@@ -2,6 +2,7 @@
 
 import os
 import shutil
+from unittest.mock import Mock
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -9,8 +10,9 @@ import pytest
 
 from riskloom.models.scoring_model import ScoringModel
 from riskloom.plans import features_sql
-from riskloom.sources import files
-from riskloom.sources.keyed_table import KeyedTable
+from riskloom.sources import bucketed_table, files
+from riskloom.sources.bucketed_table import BucketedTable
+from riskloom.sources.load_log import LoadLog
 from riskloom.streaming import applications, history, monthly, portfolio, results_sql
 from riskloom.streaming.runner import StreamSettings
 from tests.comparison import assert_matches_sql, assert_same_rows
@@ -77,8 +79,9 @@ def test_a_restarted_stream_gives_the_batch_result(spark, awkward_dir, tmp_path,
     assert_matches_sql(job(spark, feed.folder, output_dir, FILE_BY_FILE), awkward_dir, sql)
 
 
-def test_a_single_file_can_be_streamed(spark, tiny_dir):
-    result = portfolio.stream_portfolio_loss(spark, tiny_dir)
+def test_a_single_file_can_be_streamed(spark, tiny_dir, tmp_path):
+    portfolio.stream_portfolio_loss(spark, tiny_dir, tmp_path)
+    result = portfolio.current_portfolio_loss(spark, tmp_path)
     assert_matches_sql(result, tiny_dir, results_sql.CURRENT_PORTFOLIO_LOSS)
 
 
@@ -104,37 +107,50 @@ def test_scores_equal_batch_scores_and_a_restart_does_not_refit(spark, awkward_d
     )
 
 
-@pytest.mark.parametrize("lost_note", ["staged/_load_id", "applied/2"])
-def test_a_load_cut_short_takes_effect_once(spark, frame, tmp_path, monkeypatch, lost_note):
-    def add(load_id, rows):
-        table = KeyedTable(spark, str(tmp_path), "k")
-        table.upsert(load_id, frame("k long, n long", rows), add_up)
-        return table
+def counters(spark, folder):
+    return LoadLog(spark, str(folder), lambda rows: rows.groupBy("k").sum("n").toDF("k", "n"))
+
+
+def stored_rows(folder):
+    return sum(pq.read_metadata(path).num_rows for path in folder.rglob("*.parquet"))
 
-    def add_up(stored, changes):
-        return stored.union(changes).groupBy("k").sum("n").toDF("k", "n")
 
-    def stop_at_note(spark, path, text="", create=files.create_note):
-        if path.endswith(lost_note):
-            raise InterruptedError
-        create(spark, path, text)
+def test_a_load_cut_short_is_unseen_and_then_takes_effect_once(spark, frame, tmp_path, monkeypatch):
+    first, second = [(k, 1) for k in range(20)], [(0, 10), (20, 10)]
+
+    def add(load_id, rows):
+        counters(spark, tmp_path).add(load_id, frame("k long, n long", rows))
 
-    add(1, [(k, 1) for k in range(20)])
+    add(1, first)
     with monkeypatch.context() as patched, pytest.raises(InterruptedError):
-        patched.setattr(files, "create_note", stop_at_note)
-        add(2, [(0, 10), (20, 10)])
-    add(2, [(0, 10), (20, 10)])
-    table = add(1, [(k, 1) for k in range(20)])
-    assert_same_rows(table.read(), [(0, 11), *((k, 1) for k in range(1, 20)), (20, 10)])
-
-
-def test_a_load_rewrites_only_the_buckets_that_it_touches(spark, frame, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), "k", buckets=4)
-    table.upsert("first", frame("k long, v string", [(k, "old") for k in range(50)]))
-    before = set((tmp_path / "rows").glob("*/*.parquet"))
-    table.upsert("second", frame("k long, v string", [(7, "new")]))
-    assert len(before) == 4 and len(before & set((tmp_path / "rows").glob("*/*.parquet"))) == 3
-    assert_same_rows(table.read(), [(k, "new" if k == 7 else "old") for k in range(50)])
+        patched.setattr(files, "create_note", Mock(side_effect=InterruptedError))
+        add(2, second)
+    opened_meanwhile = counters(spark, tmp_path).read()
+    add(2, second)
+    add(1, first)
+    assert_same_rows(opened_meanwhile, first)
+    assert_same_rows(counters(spark, tmp_path).read(), [(0, 11), *first[1:], (20, 10)])
+
+
+def test_a_small_load_writes_only_what_it_holds(spark, tmp_path):
+    log = counters(spark, tmp_path)
+    log.add(0, spark.range(100_000).selectExpr("id AS k", "1L AS n"))
+    for load_id in range(1, 21):
+        log.add(load_id, spark.range(30, numPartitions=1).selectExpr("id AS k", "1L AS n"))
+        assert stored_rows(tmp_path) <= 100_000 + 2 * 30 * load_id
+    assert len({path.rpartition("/")[0] for path in log.read().inputFiles()}) <= 8
+    assert_same_rows(log.read().groupBy("n").count(), [(1, 99_970), (21, 30)])
+
+
+def test_a_few_keys_are_read_from_their_own_buckets(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(bucketed_table, "ROWS_PER_BUCKET", 50)
+    BucketedTable.write(spark.range(1000).selectExpr("id", "-id AS v"), "id", str(tmp_path))
+    table, paths = BucketedTable(spark, str(tmp_path)), list(tmp_path.rglob("*.parquet"))
+    assert len(paths) == 20
+    for path in paths:
+        if not {3, 4} & set(pq.read_table(path)["id"].to_pylist()):
+            path.write_text("Spoiled on purpose: reading this file would fail.")
+    assert_same_rows(table.rows_of(spark.range(3, 5)), [(3, -3), (4, -4)])
 
 
 def test_monthly_loads_add_up_to_the_features_of_all_rows(spark, awkward_dir, tmp_path):
