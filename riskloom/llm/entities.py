@@ -69,10 +69,10 @@ _ASSIGNED_SECRET = (
     rf"""(?<=[=:"']|[=:] )(?<=(?i:{_SECRET_WORD})["']? ?[=:] ?["']?)"""
     r"""(?:(?<=[="'])|(?=[\w+/-]{0,256}\d))[\w+/-]{6,256}+"""
 )
-_NAME_IN_CONTEXT = (
-    rf"(?=\p{{Lu}})(?:(?=\p{{L}}{{2,20}}+ \p{{Lu}})(?:{_GIVEN})(?= {_NAME})"
-    rf"|(?<=(?<!\p{{L}})(?=\p{{Lu}})(?:{_GIVEN}|(?:{_TITLE})\.?) )(?!(?:{_TITLE})(?!\p{{L}})){_NAME})"
-)
+_GIVEN_BEFORE_NAME = rf"(?=\p{{L}}{{2,20}}+ \p{{Lu}})(?:{_GIVEN})(?= {_NAME})"
+_INTRODUCED = rf"(?<=(?<!\p{{L}})(?=\p{{Lu}})(?:{_GIVEN}|(?:{_TITLE})\.?) )"
+_NO_TITLE = rf"(?!(?:{_TITLE})(?!\p{{L}}))"
+_NAME_IN_CONTEXT = rf"(?=\p{{Lu}})(?:{_GIVEN_BEFORE_NAME}|{_INTRODUCED}{_NO_TITLE}{_NAME})"
 _WORD_START, _WORD_END = r"(?<![\p{L}\p{N}])", r"(?![\p{L}\p{N}])"
 
 

@@ -43,9 +43,9 @@ def exact_duplicates(
     lower-cases A-Z, and nothing else, first. Before two entries are merged, at any level, their
     equal SHA-256 is verified by the texts' length and a second, independent hash.
 
-    Null and empty texts are equal. Rows that repeat an id all count in ``group_size`` and share its
-    fate. A row without an id counts too and is kept, but never becomes a ``keep_id``. An empty table
-    gives an empty result.
+    Null and empty texts are equal, and a text of any length is compared in full. Rows that repeat
+    an id all count in ``group_size`` and share its fate. A row without an id counts too and is
+    kept, but never becomes a ``keep_id``. An empty table gives an empty result.
     """
     if keep not in ("smallest", "largest"):
         raise ValueError(f"keep must be 'smallest' or 'largest', not {keep!r}")

@@ -21,13 +21,14 @@ CLUTTER_TAGS = frozenset(
     "aside audio button canvas dialog footer menu nav object select svg template video".split()
 )
 CLUTTER_ROLES = frozenset(
-    "alert alertdialog banner complementary contentinfo dialog menu menubar navigation search".split()
+    "alert alertdialog banner complementary contentinfo dialog menu menubar navigation "
+    "search".split()
 )
 CLUTTER_WORDS = frozenset(
-    "ad ads advert advertisement advertising adverts banner breadcrumb breadcrumbs comment comments "
-    "consent cookie cookies copyright foot footer masthead menu modal nav navbar navigation "
-    "newsletter notice pager pagination popup promo related replies share sharing side sidebar "
-    "signup social sponsor sponsored subscribe toolbar topbar widget".split()
+    "ad ads advert advertisement advertising adverts banner breadcrumb breadcrumbs comment "
+    "comments consent cookie cookies copyright foot footer masthead menu modal nav navbar "
+    "navigation newsletter notice pager pagination popup promo related replies share sharing side "
+    "sidebar signup social sponsor sponsored subscribe toolbar topbar widget".split()
 )
 # A class name that starts with one of these describes the page, as in 'has-sidebar'.
 _DESCRIBING_WORDS = frozenset("category has no tag with".split())
@@ -85,8 +86,9 @@ def _clutter(elements: list[Element]) -> list[Element]:
             return not (element in in_content and element in titled)
         return element.tag == "form" or not CLUTTER_WORDS.isdisjoint(names)
 
-    suspects = CLUTTER_TAGS | {"form", "header"}
-    return [e for e in elements if e.chars and (e.attributes or e.tag in suspects) and is_clutter(e)]
+    telling_tags = CLUTTER_TAGS | {"form", "header"}
+    suspects = (e for e in elements if e.chars and (e.attributes or e.tag in telling_tags))
+    return list(filter(is_clutter, suspects))
 
 
 def _attributes(element: Element) -> dict[str, str]:

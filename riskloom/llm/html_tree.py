@@ -12,13 +12,14 @@ import xxhash
 # Stand-ins for the end of a block and for <br>. HTML text never keeps these control characters.
 BLOCK_BREAK, LINE_BREAK = "\x00", "\x01"
 
-# Tag names of the HTML standard, by how they affect the tree.
-INLINE_TAGS = frozenset(
-    "a abbr acronym b bdi bdo big button cite code data del dfn em font i ins kbd label mark nobr "
-    "picture q rp rt ruby s samp small span strike strong sub sup svg time tt u var".split()
-)
-VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+# Tag names of the HTML standard, by how they affect the tree. Any other element is inline.
 HEADING_TAGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+BLOCK_TAGS = HEADING_TAGS | frozenset(
+    "address article aside blockquote body caption center dd details dialog div dl dt fieldset "
+    "figcaption figure footer form head header hgroup html legend li main menu nav ol option p pre "
+    "search section summary table tbody td tfoot th thead tr ul".split()
+)
+VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
 _ENDED_BY_ANY_BLOCK = HEADING_TAGS | {"p", "head"}
 _ENDED_BY_SIBLING = {
     "li": {"li"},
@@ -48,7 +49,7 @@ class Element:
 
     def __init__(self, tag: str, attributes: str, parent: Element | None, start: int):
         self.tag, self.attributes, self.parent = tag, attributes, parent
-        self.block: Element = parent.block if tag in INLINE_TAGS else self
+        self.block: Element = parent.block if parent and tag not in BLOCK_TAGS else self
         self.start = self.end = start
         self.chars = self.link_chars = self.own_chars = self.digest = 0
         self.content = [tag]
@@ -95,7 +96,7 @@ class _TreeBuilder:
         if tag in VOID_TAGS:
             self.page.runs.append({"br": LINE_BREAK, "hr": BLOCK_BREAK}.get(tag, ""))
             return
-        if tag not in INLINE_TAGS:
+        if tag in BLOCK_TAGS:
             while _ends(self.current.block.tag, tag):
                 self._close_through(self.current.block)
             self.page.runs.append(BLOCK_BREAK)
@@ -109,7 +110,7 @@ class _TreeBuilder:
         if self.open_tags[tag]:
             element = self.current
             while element.tag != tag:
-                if tag in INLINE_TAGS and element.block is element:
+                if tag not in BLOCK_TAGS and element.block is element:
                     return
                 element = element.parent
             self._close_through(element)

@@ -21,7 +21,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.llm.arrays import binary_array, binary_values, run_starts, string_bytes, text_slices
+from riskloom.llm.arrays import (
+    binary_array,
+    binary_values,
+    offsets_of,
+    run_starts,
+    string_bytes,
+    text_slices,
+)
 from riskloom.llm.corpus import id_and_text, text_or_empty, text_udf
 from riskloom.llm.log_frequency_filter import BITS_PER_ENTRY, build_shard, probe_levels, shard_of
 from riskloom.llm.ngrams import SCORES_TYPE, NgramBatch, Smoothing
@@ -112,7 +119,9 @@ def score_documents(
     return score(texts, model, smoothing).select("doc_id", "scores.*")
 
 
-def _count(batches: Iterator[pa.RecordBatch], order: int, n_shards: int) -> Iterator[pa.RecordBatch]:
+def _count(
+    batches: Iterator[pa.RecordBatch], order: int, n_shards: int
+) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for rows in text_slices(batch["text"], _COUNTING_BYTES):
             grams = NgramBatch(batch["text"][rows], order)
@@ -187,11 +196,12 @@ def _score_in_place(texts: DataFrame, model: NgramModel, smoothing: Smoothing) -
 
 def _gather(model: NgramModel) -> tuple[np.ndarray, ...]:
     """All shards end to end: word keys, word counts, filter words and each shard's first word."""
-    n_types, n_words = np.zeros(model.n_shards + 1, int), np.sign(np.arange(model.n_shards + 1))
+    # A shard without any key gets a filter of one empty word.
+    n_types, n_words = np.zeros(model.n_shards, int), np.ones(model.n_shards, int)
     sizes = model.shards.selectExpr("shard", "length(words) div 8", "length(filter) div 8")
     for shard, own_types, own_words in sizes.collect():
-        n_types[shard + 1], n_words[shard + 1] = own_types, own_words
-    type_offsets, word_offsets = np.cumsum(n_types), np.cumsum(n_words)
+        n_types[shard], n_words[shard] = own_types, own_words
+    type_offsets, word_offsets = offsets_of(n_types), offsets_of(n_words)
 
     words = np.zeros(model.n_types, np.uint64)
     word_counts = np.zeros(model.n_types, np.min_scalar_type(model.n_tokens))

@@ -1,4 +1,4 @@
-"""The n-grams of a batch of texts as 64-bit keys, and the texts' probabilities given their counts."""
+"""The n-grams of a batch of texts as 64-bit keys, and the probabilities that follow."""
 
 from __future__ import annotations
 
@@ -53,7 +53,7 @@ class NgramBatch:
     def scores(
         self, word_counts: np.ndarray, ngram_levels: np.ndarray, smoothing: Smoothing
     ) -> pa.StructArray:
-        """Rows of ``SCORES_TYPE``, from the counts of ``word_keys`` and levels of ``ngram_keys``."""
+        """Rows of ``SCORES_TYPE``, from each word key's count and each n-gram key's level."""
         counts = word_counts[self.word_of].astype(np.float64)
         n_known = self._per_text((counts > 0).astype(np.int64))
         chances = (counts + 0.5) / (smoothing.n_tokens + 0.5 * (smoothing.n_types + 1))

@@ -1,6 +1,6 @@
 """Cutting tokenized documents into pieces and packing them into sequences of a fixed capacity.
 
-Only the number of pieces of each length reaches the driver. The plan made from these counts says
+Only the number of pieces of each length is collected. The plan made from these counts says
 which slot the n-th piece of each length fills, and Spark numbers the pieces and joins them to it.
 So the whole corpus is packed as one problem, whatever its size.
 """

@@ -30,7 +30,7 @@ def pseudonymize(
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> DataFrame:
-    """One row per document: ``doc_id``, the new ``text``, ``n_replaced`` and the ``kinds`` replaced.
+    """One row per document: ``doc_id``, the new ``text``, ``n_replaced`` and their ``kinds``.
 
     Replaced are e-mail and IP addresses, phone, card, account and social security numbers, secrets,
     and the names that :mod:`riskloom.llm.entities` can recognise. A surrogate keeps the format and

@@ -87,7 +87,7 @@ def fingerprint_components(
 ) -> DataFrame:
     """Add ``component_id`` to rows of ``doc_id, fingerprint``, which are read twice.
 
-    No task holds a trie of more than ``bucket_size`` fingerprints; the result does not depend on it.
+    No trie holds more than ``bucket_size`` fingerprints; the result does not depend on that limit.
     """
     if max_distance < 0 or bucket_size < 2**max_distance:
         raise ValueError("max_distance must be from 0 to the binary logarithm of bucket_size")

@@ -105,8 +105,8 @@ def _hash_subtrees(htmls: pa.Array) -> pa.Array:
 def _extract_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for pages in (batch[rows] for batch in batches for rows in text_slices(batch["html"])):
         results = [
-            main_text(parse_page(html.as_py()), _as_set(recurring), _as_set(sitewide))
-            for html, recurring, sitewide in zip(pages["html"], pages["recurring"], pages["sitewide"])
+            main_text(parse_page(html.as_py()), *map(_as_set, templates))
+            for html, *templates in zip(pages["html"], pages["recurring"], pages["sitewide"])
         ]
         yield pa.record_batch(
             {

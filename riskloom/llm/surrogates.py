@@ -90,14 +90,15 @@ def fit_to_mention(surrogate: Column, entity: Column, mention: Column, kind: Col
     def regrouped(char: Column, place: Column) -> Column:
         from_end = F.regexp_count(F.substr(mention, place + 1), F.lit(r"\p{Alnum}"))
         own = F.substr(surrogate, F.length(entity) - from_end + 1, F.lit(1))
-        return F.when(char.rlike(r"\p{Alnum}") & (from_end <= F.length(entity)), own).otherwise(char)
+        identifies = char.rlike(r"\p{Alnum}") & (from_end <= F.length(entity))
+        return F.when(identifies, own).otherwise(char)
 
     def recased(char: Column, place: Column) -> Column:
         return _in_case_of(F.substr(mention, place + 1, F.lit(1)), char)
 
-    overhang = F.substr(surrogate, F.length(entity) + 1)
+    grouped = F.concat(_map_chars(mention, regrouped), F.substr(surrogate, F.length(entity) + 1))
     return (
-        F.when(kind.isin(*entities.GROUPED_KINDS), F.concat(_map_chars(mention, regrouped), overhang))
+        F.when(kind.isin(*entities.GROUPED_KINDS), grouped)
         .when(kind.isin(entities.EMAIL, entities.IPV6), _map_chars(surrogate, recased))
         .otherwise(surrogate)
     )
@@ -130,7 +131,7 @@ def _address(shape: Column, seed: Column) -> Column:
     lowest, choices = F.lit([1, 1, 10, 100]), F.lit([254, 9, 90, 155])
 
     def octet(old: Column, place: Column) -> Column:
-        n_digits = F.length(old)
-        return (lowest[n_digits] + F.pmod(F.xxhash64(seed, place), choices[n_digits])).cast("string")
+        n_digits, draw = F.length(old), F.xxhash64(seed, place)
+        return (lowest[n_digits] + F.pmod(draw, choices[n_digits])).cast("string")
 
     return F.array_join(F.transform(F.slice(F.split(shape, r"\."), 1, 4), octet), ".")

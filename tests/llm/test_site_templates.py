@@ -38,7 +38,7 @@ def unmarked_page(n, extra=""):
 @pytest.mark.parametrize(
     "page, text",
     [
-        ("<p> a \n\t b&nbsp;&amp;amp; <b>c</b>d &#233;&lt;p&gt;<p>e", "a b &amp; cd é<p>\ne"),
+        ("<p> a\n\tb&nbsp;&amp;amp; <b>c</b><x>d</x> &#233;&lt;p&gt;<p>e", "a b &amp; cd é<p>\ne"),
         ("<p><b>open<br><p>next</b> one</p>", "open\nnext one"),
         ("<div>a<br>b<br> <br>c<hr>d</div>", "a b\nc\nd"),
         ('<title>t</title><script>x="</p><p>no"</script><style>p{}</style><!-- <p>c -->yes', "yes"),

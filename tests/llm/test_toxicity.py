@@ -56,7 +56,7 @@ def test_it_learns_from_a_few_confirmed_examples_and_no_negative_one(documents,
 @pytest.mark.parametrize(
     "labels, score", [([], 0), ([(4, 0), (1, None)], 0), ([(4, 1)], 1), ([(9, 1), (8, 0)], 0.5)]
 )
-def test_with_nothing_to_tell_apart_every_text_scores_the_prior(odd_documents, frame, labels, score):
+def test_with_nothing_to_learn_every_text_scores_the_prior(odd_documents, frame, labels, score):
     model = fit_toxicity_model(odd_documents, frame(LABELS, labels))
     scores = [row.score for row in score_toxicity(odd_documents, model).collect()]
     assert scores == pytest.approx([score] * len(ODD_DOCUMENTS), abs=1e-5)
