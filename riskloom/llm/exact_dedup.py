@@ -66,8 +66,9 @@ def exact_duplicates(
         reach *= fan_in
         runs = _merge_round(runs, reach)
 
+    # Before a plain inline, Spark would repeat the last merge just to see whether a run is empty.
     groups = (
-        runs.selectExpr("inline(run)")
+        runs.selectExpr("inline_outer(run)")
         .where("copies > 1")
         .select("content.*", identifier(F.col("identifier")).alias("keep_id"), "copies")
     )
