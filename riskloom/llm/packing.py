@@ -50,14 +50,15 @@ def token_pieces(
     """
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
     encoder_type = FragmentEncoder if encodes_by_fragment(definition) else TextEncoder
-    shared = documents.sparkSession.sparkContext.broadcast(definition)
+    shared = documents.sparkSession.sparkContext.broadcast({"definition": definition})
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = None
+        # A worker keeps its copy of a broadcast between tasks, and with it the words it has seen.
+        if "encoder" not in shared.value:
+            shared.value["encoder"] = encoder_type(shared.value["definition"])
         for batch in batches:
-            encoder = encoder or encoder_type(shared.value)
             for rows in text_slices(batch["text"], _ENCODE_BYTES):
-                ids, lengths = encoder.encode(batch["text"][rows])
+                ids, lengths = shared.value["encoder"].encode(batch["text"][rows])
                 ended = np.insert(ids, np.cumsum(lengths), end_id)
                 yield _cut(batch["doc_id"][rows], ended, lengths + 1, capacity)
 

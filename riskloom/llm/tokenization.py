@@ -19,7 +19,7 @@ from tokenizers.pre_tokenizers import ByteLevel
 
 from riskloom.llm.arrays import binary_array, offsets_of, ragged_ranges, string_bytes
 
-MAX_REMEMBERED_IDS = 2**21
+MAX_REMEMBERED_IDS = 2**22
 
 _FRAGMENTS_PER_CALL = 256
 # Letters from U+00C0 to U+00FF start with this byte, as do two signs with these second bytes.
@@ -96,21 +96,26 @@ class FragmentEncoder(TextEncoder):
         return ids, np.diff(offsets_of(lengths)[np.searchsorted(cuts, bounds)])
 
     def _forget(self) -> None:
-        self._entries: dict[bytes, int] = {}
+        self._known = pa.array([], pa.binary())
         self._ids, self._offsets = np.zeros(0, np.uint32), np.zeros(1, np.int64)
 
     def _remember(self, fragments: pa.Array) -> np.ndarray:
         """The entry of each distinct fragment, after encoding those that are new."""
-        known, n_before = self._entries, len(self._entries)
-        keys = fragments.to_numpy(zero_copy_only=False)
-        entries = np.array([known.setdefault(key, len(known)) for key in keys], np.int64)
-        new = fragments.filter(entries >= n_before).cast(pa.string())
-        groups = list(batched(new.to_numpy(zero_copy_only=False), _FRAGMENTS_PER_CALL))
-        ids, _ = self._encode_all(groups, is_pretokenized=True)
+        entries = np.full(len(fragments), -1)
+        recurring = pc.index_in(self._known, fragments)
+        entries[recurring.drop_null()] = pc.indices_nonzero(recurring.is_valid())
+        new = fragments.filter(entries < 0)
+        entries[entries < 0] = len(self._known) + np.arange(len(new))
+
+        texts = new.cast(pa.string()).to_numpy(zero_copy_only=False)
+        ids, _ = self._encode_all(list(batched(texts, _FRAGMENTS_PER_CALL)), is_pretokenized=True)
         # Every token stands for a known number of bytes, which tells where each fragment ends.
         ends = np.searchsorted(offsets_of(self._token_bytes[ids]), string_bytes(new)[1][1:])
-        self._offsets = np.concatenate([self._offsets, len(self._ids) + ends])
-        self._ids = np.concatenate([self._ids, ids])
+        self._known, self._offsets, self._ids = (
+            pa.concat_arrays([self._known, new]),
+            np.concatenate([self._offsets, len(self._ids) + ends]),
+            np.concatenate([self._ids, ids]),
+        )
         return entries
 
 
