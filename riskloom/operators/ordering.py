@@ -26,18 +26,21 @@ SLICE = "_slice"
 _SAMPLE_ROWS_PER_SLICE = 16
 
 
-def with_slices(frame: DataFrame, keys: Sequence[Column | str]) -> DataFrame:
-    """Compute ``frame`` once and add ``SLICE``, a number that never falls as the keys rise."""
+def with_slices(frame: DataFrame, keys: Sequence[Column | str], min_slices: int = 1) -> DataFrame:
+    """Compute ``frame`` once and add ``SLICE``, a number that never falls as the keys rise.
+
+    ``min_slices`` spreads even a moderate number of rows over about that many slices.
+    """
     rows = materialize(frame)
     n_rows = rows.count()
-    n_slices = min(math.ceil(n_rows / ROWS_PER_SLICE), MAX_SLICES)
+    n_slices = min(max(math.ceil(n_rows / ROWS_PER_SLICE), min_slices), MAX_SLICES, n_rows)
     if n_slices <= 1:
         return rows.withColumn(SLICE, F.lit(0))
 
     columns = (F.col(key) if isinstance(key, str) else key for key in keys)
     key = F.struct(*(column.alias(f"key{n}") for n, column in enumerate(columns)))
     keyed, share = rows.select(key.alias("key")), _SAMPLE_ROWS_PER_SLICE * n_slices / n_rows
-    step = min(_SAMPLE_ROWS_PER_SLICE, ROWS_PER_SLICE)
+    step = min(_SAMPLE_ROWS_PER_SLICE, math.ceil(n_rows / n_slices))
     [listed] = (
         keyed.where(random_fraction(DEFAULT_SEED, "slices", "key") < share)
         .selectExpr(f"to_json(filter(sort_array(collect_set(key)), (k, i) -> i % {step} = 0))")
@@ -53,14 +56,18 @@ def with_slices(frame: DataFrame, keys: Sequence[Column | str]) -> DataFrame:
 
 
 def with_running_totals(
-    frame: DataFrame, by: Sequence[str], order: Column | str, amounts: Sequence[str]
+    frame: DataFrame,
+    by: Sequence[str],
+    order: Column | str,
+    amounts: Sequence[str],
+    min_slices: int = 1,
 ) -> DataFrame:
     """Add ``running_<amount>`` (up to and including the row) and ``total_<amount>`` per group.
 
     Rows follow in ascending ``order``, and those that tie in any order but within one task. The
     ``by`` columns must not be null. Aggregating by ``order`` first removes all ties.
     """
-    sliced = with_slices(frame, [*by, order])
+    sliced = with_slices(frame, [*by, order], min_slices)
     group = Window.partitionBy(*by)
     earlier_slices = group.orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
     offsets = (
@@ -89,8 +96,11 @@ def with_running_totals(
     )
 
 
-def with_rank(frame: DataFrame, by: Sequence[str], order: Column | str, name: str) -> DataFrame:
+def with_rank(
+    frame: DataFrame, by: Sequence[str], order: Column | str, name: str, min_slices: int = 1
+) -> DataFrame:
     """Number the rows of each group from 0, in the order of :func:`with_running_totals`."""
-    counted = with_running_totals(frame.withColumn("_one", F.lit(1)), by, order, ["_one"])
+    ones = frame.withColumn("_one", F.lit(1))
+    counted = with_running_totals(ones, by, order, ["_one"], min_slices)
     ranked = counted.withColumn(name, F.expr("running__one - 1"))
     return ranked.drop("_one", "running__one", "total__one")
