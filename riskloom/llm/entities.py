@@ -64,13 +64,16 @@ _SHAPES = {
 KEY_PREFIX = "AKIA|ASIA|gh[pousr]_|sk-|xox[abp]-"
 _SECRET_WORD = "password|passwd|pwd|secret|token|api_key|api-key|apikey"
 
-_ACCESS_KEY = rf"(?:{KEY_PREFIX})[\w-]{{16,256}}+"
+_ACCESS_KEY = rf"(?:{KEY_PREFIX})[\w-]{{16,}}+"
+# After a bare colon, a value needs a digit to be told from prose. It may have punctuation inside.
 _ASSIGNED_SECRET = (
     rf"""(?<=[=:"']|[=:] )(?<=(?i:{_SECRET_WORD})["']? ?[=:] ?["']?)"""
-    r"""(?:(?<=[="'])|(?=[\w+/-]{0,256}\d))[\w+/-]{6,256}+"""
+    r"""(?:(?<=[="'])|(?=[^\s\d]*+\d))(?=[^\s"']{6})"""
+    r"""[\w+/-]++(?:[.!@#$%^*]{1,8}+[\w+/-]++){0,16}+"""
 )
-_GIVEN_BEFORE_NAME = rf"(?=\p{{L}}{{2,20}}+ \p{{Lu}})(?:{_GIVEN})(?= {_NAME})"
-_INTRODUCED = rf"(?<=(?<!\p{{L}})(?=\p{{Lu}})(?:{_GIVEN}|(?:{_TITLE})\.?) )"
+_GIVEN_BEFORE_NAME = rf"(?=\p{{L}}{{2,20}}+ \p{{Lu}})(?:{_GIVEN})(?= (?:\p{{Lu}}\. )?{_NAME})"
+_MIDDLE_NAME = r"\p{Lu}(?:\.|\p{Ll}{1,12}) "
+_INTRODUCED = rf"(?<=(?=\p{{Lu}})(?<!\p{{L}})(?:{_GIVEN}|(?:{_TITLE})\.?) (?:{_MIDDLE_NAME}|))"
 _NO_TITLE = rf"(?!(?:{_TITLE})(?!\p{{L}}))"
 _NAME_IN_CONTEXT = rf"(?=\p{{Lu}})(?:{_GIVEN_BEFORE_NAME}|{_INTRODUCED}{_NO_TITLE}{_NAME})"
 _WORD_START, _WORD_END = r"(?<![\p{L}\p{N}])", r"(?![\p{L}\p{N}])"

@@ -82,10 +82,14 @@ def assign_surrogates(entities: DataFrame, key: str) -> DataFrame:
     # Values that are taken have no entity, and so come first among those who want them.
     queue = Window.partitionBy("kind", "surrogate").orderBy(F.asc_nulls_first("entity"))
     for attempt in range(MAX_DRAWS):
+        drawn = _draw(pending, key, attempt, given_names)
         taken = reduce(DataFrame.unionByName, [done.drop("entity") for done in granted], real)
+        if attempt:
+            # Few entities draw again, so only the values that they ask for are shuffled again.
+            wanted = drawn.drop("entity").distinct()
+            taken = join_lookup(taken, wanted, ["kind", "surrogate"], "left_semi")
         judged = materialize(
-            _draw(pending, key, attempt, given_names)
-            .unionByName(taken, allowMissingColumns=True)
+            drawn.unionByName(taken, allowMissingColumns=True)
             .withColumn("is_free", F.row_number().over(queue) == 1)
             .where("entity IS NOT NULL")
         )

@@ -57,11 +57,14 @@ def draft(shape: Column, kind: Column, seed: Column, given_names: Column) -> Col
     )
     is_hex = (kind != entities.SURNAME) & shape.rlike(r"^[\p{XDigit}:]+$")
     middle = F.substr(shape, kept_start + 1, F.length(shape) - kept_start - F.length(ending))
-    scrambled = _map_chars(middle, lambda char, i: _similar(char, F.xxhash64(seed, i), is_hex))
+
+    def scrambled(hex_only: Column) -> Column:
+        return _map_chars(middle, lambda char, i: _similar(char, F.xxhash64(seed, i), hex_only))
+
     return (
         F.when(kind == entities.GIVEN_NAME, given_names[shape])
         .when(kind == entities.IPV4, _address(shape, seed))
-        .otherwise(F.concat(F.left(shape, kept_start), scrambled, ending))
+        .otherwise(F.concat(F.left(shape, kept_start), _once(is_hex, scrambled), ending))
     )
 
 
@@ -104,6 +107,11 @@ def fit_to_mention(surrogate: Column, entity: Column, mention: Column, kind: Col
     )
 
 
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value computed once, however often it is read."""
+    return F.transform(F.array(value), use)[0]
+
+
 def _map_chars(text: Column, change: Callable[[Column, Column], Column]) -> Column:
     return F.array_join(F.transform(F.split(text, ""), change), "")
 
@@ -121,9 +129,9 @@ def _similar(char: Column, draw: Column, is_hex: Column) -> Column:
         options.append(F.when(char.between(first, last), letters))
     for script, vowels in (("IsCyrillic", "аеиоу"), ("IsGreek", "αειου"), ("L", "aeiou")):
         options.append(F.when(char.rlike(rf"\p{{{script}}}"), vowels))
-    choices = F.array(F.coalesce(*options, char))
-    picked = F.transform(choices, lambda c: F.substr(c, F.pmod(draw, F.length(c)) + 1, F.lit(1)))
-    return F.transform(picked, lambda letter: _in_case_of(char, letter))[0]
+    choices = F.coalesce(*options, char)
+    picked = _once(choices, lambda own: F.substr(own, F.pmod(draw, F.length(own)) + 1, F.lit(1)))
+    return _once(picked, lambda letter: _in_case_of(char, letter))
 
 
 def _address(shape: Column, seed: Column) -> Column:
