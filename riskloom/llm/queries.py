@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskloom.llm.chat import format_conversations
 from riskloom.llm.corpus import HeldOutFold, read_corpus_table
 from riskloom.llm.decontamination import flag_contamination
 from riskloom.llm.exact_dedup import exact_duplicates
@@ -26,6 +27,11 @@ TOKENIZER_FILE = "byte_bpe_50k.json"
 END_OF_DOCUMENT = 2
 
 
+def training_conversations(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Every conversation as one text with marked turns, and the spans to learn from."""
+    return format_conversations(read_corpus_table(spark, input_dir, "conversations"))
+
+
 def page_texts(spark: SparkSession, input_dir: str) -> DataFrame:
     """The main text of every page, without its site's template."""
     return extract_main_text(read_corpus_table(spark, input_dir, "pages"))
