@@ -23,7 +23,7 @@ from riskloom.llm.tokenization import FragmentEncoder, TextEncoder, encodes_by_f
 from riskloom.operators.lookup import join_lookup
 from riskloom.operators.ordering import with_rank
 from riskloom.sources.sinks import parameter_frame
-from riskloom.workspace import materialize_columns
+from riskloom.workspace import materialize_columns, shuffle_partitions
 
 CAPACITY = 1024
 
@@ -83,7 +83,7 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
         .agg(F.expr("collect_list(struct(first_rank, repeats, first_sequence, offset)) AS slots"))
     )
     queued = pieces.selectExpr("length", "struct(doc_id, piece) AS place", "struct(*) AS row")
-    ranked = with_rank(queued, ["length"], "place", "rank")
+    ranked = with_rank(queued, ["length"], "place", "rank", shuffle_partitions(pieces.sparkSession))
     own_slot = "filter(slots, slot -> rank - slot.first_rank BETWEEN 0 AND slot.repeats - 1)[0]"
     return (
         join_lookup(ranked, slots_by_length, ["length"])
