@@ -10,7 +10,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-SLICE_BYTES = 2**21
+SLICE_BYTES = 2**20
 HASH_SEED = 42
 
 
@@ -42,8 +42,13 @@ def slices_by_size(sizes: np.ndarray, limit: int) -> Iterator[slice]:
 
 
 def text_slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[slice]:
-    """Slices of whole texts that are small enough to work on with several numbers per byte."""
-    return slices_by_size(pc.binary_length(texts).to_numpy(), limit)
+    """Slices of whole texts that are small enough to work on with several numbers per byte.
+
+    Afterwards the allocators give back what the work has freed, since a worker outlives its task.
+    """
+    yield from slices_by_size(pc.binary_length(texts).to_numpy(), limit)
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
 
 
 def string_bytes(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:

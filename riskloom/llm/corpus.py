@@ -70,7 +70,7 @@ def sampling_draw(seed: int) -> Column:
 
 
 def text_udf(compute: Callable[[pa.Array], pa.Array], return_type: str) -> Callable[..., Column]:
-    """A column function that calls ``compute`` on a few megabytes of non-null texts at a time."""
+    """A column function that calls ``compute`` on about a megabyte of non-null texts at a time."""
 
     def over_slices(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([compute(texts[rows]) for rows in text_slices(texts)])

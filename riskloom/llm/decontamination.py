@@ -22,7 +22,7 @@ from riskloom.workspace import materialize
 # A block of this many characters has an index of about 64 MiB.
 BLOCK_CHARS = 2_000_000
 
-_SCAN_BYTES = 2**19
+_SCAN_BYTES = 2**18
 
 
 def benchmark_matches(

@@ -19,7 +19,7 @@ from tokenizers.pre_tokenizers import ByteLevel
 
 from riskloom.llm.arrays import binary_array, offsets_of, ragged_ranges, string_bytes
 
-MAX_REMEMBERED_IDS = 2**22
+MAX_REMEMBERED_IDS = 3_000_000
 
 _FRAGMENTS_PER_CALL = 256
 # Letters from U+00C0 to U+00FF start with this byte, as do two signs with these second bytes.
