@@ -29,6 +29,7 @@ CAPACITY = 1024
 
 _PIECE_SCHEMA = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
 _SLOT_SCHEMA = "first_rank bigint, repeats bigint, first_sequence bigint, offset bigint"
+_ENCODE_BYTES = 2**21
 
 
 def token_pieces(
@@ -56,7 +57,7 @@ def token_pieces(
         if "encoder" not in shared.value:
             shared.value["encoder"] = encoder_type(shared.value["definition"])
         for batch in batches:
-            for rows in text_slices(batch["text"]):
+            for rows in text_slices(batch["text"], _ENCODE_BYTES):
                 ids, lengths = shared.value["encoder"].encode(batch["text"][rows])
                 ended = np.insert(ids, np.cumsum(lengths), end_id)
                 yield _cut(batch["doc_id"][rows], ended, lengths + 1, capacity)
