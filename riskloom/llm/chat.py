@@ -24,12 +24,12 @@ from pyspark.sql import functions as F
 from riskloom.llm.arrays import offsets_of, owners_of, ragged_ranges, slices_by_size, string_bytes
 from riskloom.llm.corpus import as_long, text_or_empty
 from riskloom.operators.lookup import Lookup
+from riskloom.operators.ordering import with_rank
 
 ESCAPE = "\\"
 TURNS_PER_PART = 1024
 
 _ASSEMBLY_BYTES = 2**22
-_LAST_PART = 2**63 - 1
 _FORMATTED_SCHEMA = (
     "conv_id bigint, part bigint, formatted string, "
     "loss_spans array<struct<start: bigint, end: bigint>>"
@@ -113,19 +113,15 @@ def format_conversations(
     """Turn rows of ``conv_id, turn, role, text`` into ``conv_id, part, formatted, loss_spans``.
 
     The spans are the code points, from ``start`` to before ``end``, of the learned roles' texts.
-    A conversation gets one row for each ``turns_per_part`` turn numbers, so that an endless one is
-    spread over many tasks; its parts, in order, add up to the whole.
+    A conversation is cut into parts of ``turns_per_part`` rows, whatever their turn numbers, so
+    that an endless one is spread over many tasks. Its parts count from 0 and add up to the whole.
 
     A null role or text is empty. Rows of equal ``turn``, and repeated rows, are all turns, in the
     order of role and text; rows without a turn number come last. Rows without a ``conv_id`` belong
     to no conversation. An empty table gives an empty result.
     """
-    parts = (
-        _numbered(turns, turns_per_part)
-        .groupBy("conv_id", "part")
-        .agg(F.expr("sort_array(collect_list(struct(turn, role, text))) AS turns"))
-    )
-    return parts.mapInArrow(partial(_format_batches, template=template), _FORMATTED_SCHEMA)
+    whole, split = _whole_and_split(turns, template, turns_per_part)
+    return whole.unionByName(split)
 
 
 def audit_formatting(
@@ -137,29 +133,40 @@ def audit_formatting(
     and ``loss_sha256`` cover the unescaped text under the mask. Only conversations of several parts
     are shuffled again, to stream through their digests one part at a time.
     """
-    turns = _numbered(turns, turns_per_part)
-    extents = turns.groupBy("conv_id").agg(F.expr("min(part) != max(part) AS is_split"))
-    split_ids = Lookup(extents.where("is_split").select("conv_id"), ["conv_id"])
-    whole, split = (
-        format_conversations(split_ids.join(turns, how), template, turns_per_part)
-        for how in ("left_anti", "left_semi")
-    )
+    whole, split = _whole_and_split(turns, template, turns_per_part)
     in_order = split.repartition("conv_id").sortWithinPartitions("conv_id", "part")
     read_back = partial(_summarise_batches, template=template)
     return whole.unionByName(in_order).mapInArrow(read_back, _SUMMARY_SCHEMA)
 
 
-def _numbered(turns: DataFrame, turns_per_part: int) -> DataFrame:
-    return (
-        turns.select(
-            as_long("conv_id", "conv_id"),
-            as_long("turn", "turn"),
-            text_or_empty("role").alias("role"),
-            text_or_empty("text").alias("text"),
-        )
-        .where("conv_id IS NOT NULL")
-        .withColumn("part", F.expr(f"coalesce(turn div {turns_per_part}, {_LAST_PART})"))
+def _whole_and_split(
+    turns: DataFrame, template: ChatTemplate, turns_per_part: int
+) -> tuple[DataFrame, DataFrame]:
+    """The formatted conversations that fit into one part, and the parts of all others."""
+    if turns_per_part < 1:
+        raise ValueError("turns_per_part must be at least 1")
+    in_sort_order = F.struct(
+        F.isnull("turn").alias("unnumbered"),
+        as_long("turn", "number"),
+        text_or_empty("role").alias("role"),
+        text_or_empty("text").alias("text"),
     )
+    turns = turns.select(as_long("conv_id", "conv_id"), in_sort_order.alias("turn"))
+    turns = turns.where("conv_id IS NOT NULL")
+    sizes = turns.groupBy("conv_id").count()
+    long_ids = Lookup(sizes.where(F.col("count") > turns_per_part).select("conv_id"), ["conv_id"])
+
+    short = long_ids.join(turns, "left_anti").withColumn("part", F.lit(0).cast("bigint"))
+    # Telling the copies of a row apart lets several tasks rank them.
+    long = long_ids.join(turns, "left_semi").withColumn("copy", F.monotonically_increasing_id())
+    long = with_rank(long, ["conv_id"], F.struct("turn", "copy"), "rank")
+    long = long.withColumn("part", F.expr(f"rank div {turns_per_part}"))
+    return _format_parts(short, template), _format_parts(long, template)
+
+
+def _format_parts(turns: DataFrame, template: ChatTemplate) -> DataFrame:
+    parts = turns.groupBy("conv_id", "part").agg(F.expr("sort_array(collect_list(turn)) AS turns"))
+    return parts.mapInArrow(partial(_format_batches, template=template), _FORMATTED_SCHEMA)
 
 
 def _format_batches(

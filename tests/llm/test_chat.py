@@ -55,10 +55,19 @@ def test_texts_and_roles_that_pose_as_turns_are_read_back(frame, turns_per_part)
 def test_the_parts_of_a_long_conversation_add_up_to_the_whole(frame):
     turns = frame(SCHEMA, [(1, n, "user", str(n)) for n in range(-5, 20)])
     parts = sorted(format_conversations(turns, turns_per_part=4).collect())
-    assert len(parts) == 6
+    assert [(p.part, p.formatted.count("[INST]")) for p in parts] == [*enumerate([4] * 6 + [1])]
     assert "".join(p.formatted for p in parts) == format_conversations(turns).first().formatted
 
 
+def test_repeated_and_absent_turn_numbers_do_not_make_a_part_larger(frame, as_if_large):
+    rows = [(1, 0, "user", "again")] * 300 + [(1, None, "user", f"{n:03}") for n in range(200)]
+    turns = frame(SCHEMA, rows[::-1]).repartition(3)
+    parts = sorted(format_conversations(turns, turns_per_part=50).collect())
+    texts = [[text for _, text in TEMPLATE.parse(part.formatted)] for part in parts]
+    assert list(map(len, texts)) == [50] * 10
+    assert list(itertools.chain(*texts)) == [text for *_, text in rows]
+
+
 def test_odd_rows_have_a_defined_order_and_content(frame):
     rows = [
         (1, None, "assistant", "last"),
