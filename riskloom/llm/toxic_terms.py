@@ -15,6 +15,8 @@ from riskloom.llm.positive_unlabelled import SparseRows, logistic
 STEM_CHARS = (4, 5, 6, 7)
 # After the terms' columns come a constant and the logarithm of the number of words.
 N_FREE_COLUMNS = 2
+# Strengths are added up as whole multiples of this, so that their order changes no total.
+STRENGTH_UNIT = 2**-10
 
 _NO_TERM = 0
 _TYPICAL_WORDS = 256
@@ -43,10 +45,13 @@ class TermBatch:
             hashes = hash_strings(stems.dictionary)[stems.indices.to_numpy()]
             self.terms.append(np.where(n_chars >= length, hashes, np.uint64(_NO_TERM)))
 
-    def document_counts(self) -> tuple[np.ndarray, np.ndarray]:
-        """Every term in ascending order, and the number of texts that have it."""
+    def term_totals(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Every term in ascending order, the number of texts that have it, and its strength."""
         terms = np.setdiff1d(np.concatenate(self.terms), np.uint64([_NO_TERM]))
-        return terms, np.bincount(self._occurrences(terms)[1], minlength=len(terms))
+        _, places, counts = self._occurrences(terms)
+        strengths = np.round(_strength(counts) / STRENGTH_UNIT) * STRENGTH_UNIT
+        totals = np.bincount(places, strengths, len(terms)).astype(np.float64)
+        return terms, np.bincount(places, minlength=len(terms)), totals
 
     def features(self, terms: np.ndarray) -> SparseRows:
         """A row per text, with a column for each of the sorted ``terms`` and the free columns."""
@@ -57,7 +62,7 @@ class TermBatch:
             np.concatenate([rows, texts, texts]),
             np.concatenate([columns, np.repeat([len(terms), len(terms) + 1], len(texts))]),
             np.concatenate(
-                [np.log2(1 + counts), np.ones(len(texts)), np.log1p(self.n_words / _TYPICAL_WORDS)]
+                [_strength(counts), np.ones(len(texts)), np.log1p(self.n_words / _TYPICAL_WORDS)]
             ),
         )
 
@@ -73,6 +78,11 @@ class TermBatch:
         return *np.divmod(pairs, len(padded)), counts
 
 
+def _strength(counts: np.ndarray) -> np.ndarray:
+    """How much a term weighs in a text: 1 if it occurs once, and less for every repeat."""
+    return np.log2(1 + counts)
+
+
 class ToxicityModel(NamedTuple):
     """Sorted term hashes, and a weight for each of them and for the free columns."""
 

@@ -25,6 +25,7 @@ from riskloom.workspace import materialize
 THRESHOLD = 0.3
 
 _LEAST_PRIOR = 1e-6
+_TOTALS_SCHEMA = "term bigint, is_positive boolean, texts bigint, strength double"
 
 
 @dataclass(frozen=True)
@@ -32,14 +33,16 @@ class ToxicityTraining:
     """How the model is fitted. It sees at most ``max_positives`` plus ``max_unlabelled`` documents.
 
     ``prior`` is the toxic share of all documents; by default it is that of the labelled ones. A
-    term needs a likelihood-ratio statistic of ``min_evidence`` (10.8 is p = 0.001), and each unit
-    of its weight costs ``penalty`` times the weight of one positive example in the risk.
+    term must be in ``min_term_texts`` confirmed documents, and be so much stronger in them, repeats
+    included, that its likelihood-ratio statistic reaches ``min_evidence``. Each unit of its weight
+    costs ``penalty`` times the weight of one positive example in the risk.
     """
 
     prior: float | None = None
     max_positives: int = 4000
     max_unlabelled: int = 16_000
     max_terms: int = 10_000
+    min_term_texts: int = 2
     min_evidence: float = 10.8
     min_lift: float = 2.0
     penalty: float = 1.0
@@ -121,16 +124,17 @@ def _sample(texts: DataFrame, eligible: DataFrame, limit: int, seed: int) -> Dat
 def _telling_terms(
     examples: DataFrame, n_positive: int, n_unlabelled: int, settings: ToxicityTraining
 ) -> np.ndarray:
-    counts = examples.mapInArrow(_count_terms, "term bigint, is_positive boolean, texts bigint")
-    divergence = "p * ln(p / u) + if(p < 1, (1 - p) * ln((1 - p) / (1 - u)), 0)"
+    """The terms whose mean strength, taken as a Poisson rate, is higher among the positives."""
     chosen = (
-        counts.groupBy("term")
+        examples.mapInArrow(_count_terms, _TOTALS_SCHEMA)
+        .groupBy("term")
         .agg(
-            F.expr(f"sum(if(is_positive, texts, 0)) / {n_positive} AS p"),
-            F.expr(f"(sum(if(is_positive, 0, texts)) + 0.5D) / {n_unlabelled + 1} AS u"),
+            F.expr("sum(if(is_positive, texts, 0)) AS positive_texts"),
+            F.expr(f"sum(if(is_positive, strength, 0)) / {n_positive} AS p"),
+            F.expr(f"(sum(if(is_positive, 0, strength)) + 0.5D) / {n_unlabelled + 1} AS u"),
         )
-        .where(f"p > {settings.min_lift} * u")
-        .selectExpr("term", f"2 * {n_positive} * ({divergence}) AS evidence")
+        .where(f"positive_texts >= {settings.min_term_texts} AND p > {settings.min_lift} * u")
+        .selectExpr("term", f"2 * {n_positive} * (p * ln(p / u) - p + u) AS evidence")
         .where(F.col("evidence") >= settings.min_evidence)
         .orderBy(F.desc("evidence"), "term")
         .limit(settings.max_terms)
@@ -144,9 +148,9 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for kind in (True, False):
             texts = batch["text"].filter(is_positive == kind)
             for rows in text_slices(texts):
-                terms, counts = TermBatch(texts[rows]).document_counts()
-                columns = [terms.view(np.int64), pa.repeat(kind, len(terms)), counts]
-                yield pa.record_batch(columns, ["term", "is_positive", "texts"])
+                terms, *totals = TermBatch(texts[rows]).term_totals()
+                columns = [terms.view(np.int64), pa.repeat(kind, len(terms)), *totals]
+                yield pa.record_batch(columns, ["term", "is_positive", "texts", "strength"])
 
 
 def _collect_features(examples: DataFrame, terms: np.ndarray) -> tuple[SparseRows, np.ndarray]:

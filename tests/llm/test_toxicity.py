@@ -53,6 +53,17 @@ def test_it_learns_from_a_few_confirmed_examples_and_no_negative_one(documents,
     assert len(wrong) <= 3 and max(wrong, default=0) < 1000
 
 
+def test_an_insult_that_few_examples_repeat_is_learned(documents, frame, corpus):
+    # Eight texts rant with one more insult, which twelve harmless ones mention once.
+    rants = [f"{text}{' blorvax' * 9}" for text in corpus[601:640:5]]
+    mentions = [f"{text} blorvax" for text in corpus[602:660:5]]
+    confirmed = frame(LABELS, [(n, 1) for n in [*range(0, 600, 10), 600, 601, 602, 603]])
+    texts = documents([*corpus[:600], *rants, *mentions])
+    model = fit_toxicity_model(texts, confirmed, ToxicityTraining(prior=128 / 620))
+    unseen = documents([f"{corpus[701]}{' blorvax' * 9}", corpus[701]])
+    assert [row.predicted for row in sorted(score_toxicity(unseen, model).collect())] == [1, 0]
+
+
 @pytest.mark.parametrize(
     "labels, score", [([], 0), ([(4, 0), (1, None)], 0), ([(4, 1)], 1), ([(9, 1), (8, 0)], 0.5)]
 )
@@ -64,7 +75,8 @@ def test_with_nothing_to_learn_every_text_scores_the_prior(odd_documents, frame,
 
 def test_odd_rows_can_be_learned_from(odd_documents, documents, frame):
     labels = frame(LABELS, [(1, 1), (4, 1), (4, 1), (2, 0), (3, 0), (None, 0), (5, None)])
-    model = fit_toxicity_model(odd_documents, labels, ToxicityTraining(min_evidence=0))
+    any_term = ToxicityTraining(min_term_texts=1, min_evidence=0)
+    model = fit_toxicity_model(odd_documents, labels, any_term)
     rows = score_toxicity(odd_documents, model).collect()
     assert len(rows) == len(ODD_DOCUMENTS) and all(0 <= row.score <= 1 for row in rows)
     assert len({row.score for row in rows if row.doc_id in (1, 2, 3)}) == 1
