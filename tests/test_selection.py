@@ -87,6 +87,19 @@ def test_tied_values_give_the_average_over_noise_for_any_slicing(frame):
     )
 
 
+def test_the_sorted_values_are_not_shuffled_a_second_time(spark, frame, monkeypatch, capsys):
+    frame_type = type(spark.range(0))
+
+    def explain_and_collect(rows, collect=frame_type.collect):
+        rows.explain("formatted")
+        return collect(rows)
+
+    monkeypatch.setattr(frame_type, "collect", explain_and_collect)
+    estimate(frame, {"x": np.arange(60.0)}, np.arange(60) % 2, values_per_slice=25)
+    steps = [step for step in capsys.readouterr().out.split("\n\n") if " values#" in step]
+    assert steps and not any(") Exchange" in step for step in steps)
+
+
 def test_a_class_of_one_row_is_left_out(frame):
     assert estimate(frame, {"x": np.arange(5.0)}, np.array([0, 0, 0, 0, 1])) == {"x": 0.0}
 
