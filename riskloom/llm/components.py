@@ -7,6 +7,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from riskloom.operators.lookup import Lookup
 from riskloom.workspace import materialize
 
 LINKS_PER_TASK = 250_000
@@ -17,8 +18,8 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     Each link leads from a ``node`` to a smaller ``parent``. In every round a node moves up to its
     best grandparent and hands its other links to its best parent, until only stars are left. The
-    links never grow in number, and nothing is grouped by parent, so the centre of a giant star
-    meets its links only in a join that Spark can split.
+    links never grow in number, and nothing is grouped by parent. The centre of a giant star meets
+    its links only in a :class:`Lookup`, which spreads them over tasks.
     """
     links = materialize(links.selectExpr("node", "parent", "true AS moved"))
     while True:
@@ -30,13 +31,13 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 
 def _shortcut(links: DataFrame) -> DataFrame:
-    best = materialize(links.groupBy("node").agg(F.min("parent").alias("best")))
-    above = best.selectExpr("node AS parent", "best AS grandparent")
+    best = Lookup(links.groupBy("node").agg(F.min("parent").alias("above")), ["node"])
+    from_parents = best.join(links).selectExpr("node AS child", "above AS best", "parent AS node")
     return (
-        links.join(best, "node")
-        .join(above, "parent", "left")
+        best.join(from_parents, "left")
+        .withColumnsRenamed({"node": "parent", "above": "grandparent"})
         .selectExpr(
-            "if(parent = best, node, best) AS one_end",
+            "if(parent = best, child, best) AS one_end",
             "coalesce(grandparent, parent) AS other_end",
             "parent != best OR grandparent IS NOT NULL AS moved",
         )

@@ -1,4 +1,4 @@
-"""What the text operators share: reading tables, folds, samples and filtering by id.
+"""What the text operators share: reading tables, folds, samples and dropping rows.
 
 An operator reads only the columns that it is told to, under names of its own, so further columns
 never clash with its results. A null text counts as empty everywhere.
@@ -15,9 +15,10 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.sql_text import quoted
 from riskloom.llm.arrays import text_slices
-from riskloom.operators.lookup import join_lookup
+from riskloom.operators.lookup import Lookup
 
 _DRAWS = 2**53
+_ROW_KEY = ["id_hash", "text_hash"]
 
 
 @dataclass(frozen=True)
@@ -57,11 +58,38 @@ def id_and_text(documents: DataFrame, id_column: str, text_column: str) -> DataF
     return documents.select(as_long(id_column, "doc_id"), text_or_empty(text_column).alias("text"))
 
 
-def without_ids(documents: DataFrame, ids: DataFrame, id_column: str) -> DataFrame:
-    """The documents, unchanged, whose id is no ``doc_id`` of ``ids``. Rows without an id stay."""
-    whole_rows = documents.select(as_long(id_column, "doc_id"), F.struct("*").alias("row"))
-    unwanted = ids.select("doc_id").distinct()
-    return join_lookup(whole_rows, unwanted, ["doc_id"], "left_anti").select("row.*")
+def text_hash(text_column: str = "text") -> Column:
+    """What tells apart the rows that share an id or have none."""
+    return F.xxhash64(text_or_empty(text_column)).alias("text_hash")
+
+
+def surviving_rows(
+    documents: DataFrame, verdicts: DataFrame, id_column: str, text_column: str
+) -> DataFrame:
+    """The documents, unchanged, that ``verdicts`` (``doc_id, text_hash, kept``) do not reject.
+
+    A verdict holds for an id, null included, together with a text, so a row never goes for the text
+    of another. Of several rows that are kept with the same id and text, one stays: the first by its
+    columns as JSON. A row without a verdict stays.
+    """
+    # Unlike the ids themselves, their hashes are equal if both are null.
+    rows = documents.select(
+        F.xxhash64(as_long(id_column, "doc_id")).alias("id_hash"),
+        text_hash(text_column),
+        F.struct("*").alias("row"),
+    )
+    rejected_or_repeated = Lookup(
+        verdicts.groupBy(F.xxhash64("doc_id").alias("id_hash"), "text_hash")
+        .agg(F.count_if("kept").alias("n_kept"))
+        .where("n_kept != 1"),
+        _ROW_KEY,
+    )
+    single = rejected_or_repeated.join(rows, "left_anti").select("row.*")
+    if rejected_or_repeated.table.where("n_kept > 1").isEmpty():
+        return single
+    repeated = rejected_or_repeated.join(rows).where("n_kept > 1")
+    firsts = repeated.groupBy(*_ROW_KEY).agg(F.min_by("row", F.to_json("row")).alias("row"))
+    return single.union(firsts.select("row.*"))
 
 
 def sampling_draw(seed: int) -> Column:

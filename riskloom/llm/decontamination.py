@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from riskloom.llm.arrays import text_slices
-from riskloom.llm.corpus import as_long, id_and_text, without_ids
+from riskloom.llm.corpus import as_long, id_and_text, surviving_rows, text_hash
 from riskloom.llm.qgram_filter import MatchRule, PassageIndex, build_index, find_items
 from riskloom.operators.lookup import join_lookup
 from riskloom.workspace import materialize
@@ -23,6 +23,7 @@ from riskloom.workspace import materialize
 BLOCK_CHARS = 2_000_000
 
 _SCAN_BYTES = 2**18
+_MATCH_SCHEMA = "doc_id bigint, text_hash bigint, item_id bigint, edits int"
 
 
 def benchmark_matches(
@@ -40,14 +41,8 @@ def benchmark_matches(
     best passage under ``rule``. Texts of any length are searched in full. Null and empty texts, on
     either side, match nothing. Repeated rows give one match. An empty table gives none.
     """
-    texts = id_and_text(documents, id_column, text_column)
-    items = id_and_text(benchmark, "item_id", "text").toDF("item_id", "text")
-    matches = [_match_block(texts, block, rule) for block in _blocks(items, block_chars)]
-    return (
-        reduce(DataFrame.unionByName, matches)
-        .groupBy("doc_id", "item_id")
-        .agg(F.min("edits").alias("edits"))
-    )
+    matches = _passage_matches(documents, benchmark, id_column, text_column, rule, block_chars)
+    return matches.groupBy("doc_id", "item_id").agg(F.min("edits").alias("edits"))
 
 
 def flag_contamination(
@@ -78,11 +73,34 @@ def flag_contamination(
 
 
 def drop_contaminated(
-    documents: DataFrame, benchmark: DataFrame, id_column: str = "doc_id", **options
+    documents: DataFrame,
+    benchmark: DataFrame,
+    id_column: str = "doc_id",
+    text_column: str = "text",
+    **options,
 ) -> DataFrame:
-    """The documents, with all their columns, in which :func:`benchmark_matches` finds nothing."""
-    matches = benchmark_matches(documents, benchmark, id_column=id_column, **options)
-    return without_ids(documents, matches, id_column)
+    """The documents, with all their columns, in which :func:`benchmark_matches` finds nothing.
+
+    Every row is judged by its own text, also if it shares its id or has none.
+    """
+    matches = _passage_matches(documents, benchmark, id_column, text_column, **options)
+    verdicts = matches.withColumn("kept", F.lit(False))
+    return surviving_rows(documents, verdicts, id_column, text_column)
+
+
+def _passage_matches(
+    documents: DataFrame,
+    benchmark: DataFrame,
+    id_column: str,
+    text_column: str,
+    rule: MatchRule = MatchRule(),
+    block_chars: int = BLOCK_CHARS,
+) -> DataFrame:
+    """A row for every verified passage, so a document may have several for one item."""
+    texts = id_and_text(documents, id_column, text_column).select("*", text_hash())
+    items = id_and_text(benchmark, "item_id", "text").toDF("item_id", "text")
+    matches = [_match_block(texts, block, rule) for block in _blocks(items, block_chars)]
+    return reduce(DataFrame.unionByName, matches)
 
 
 def _blocks(items: DataFrame, block_chars: int) -> Iterator[list[Row]]:
@@ -107,9 +125,9 @@ def _match_block(texts: DataFrame, block: list[Row], rule: MatchRule) -> DataFra
         for batch in batches:
             for rows in text_slices(batch["text"], _SCAN_BYTES):
                 for text, item, edits in find_items(batch["text"][rows], index, rule):
-                    columns = [batch["doc_id"][rows].take(text), item_ids.take(item), edits]
-                    yield pa.record_batch(columns, ["doc_id", "item_id", "edits"])
+                    keys = {key: batch[key][rows].take(text) for key in ("doc_id", "text_hash")}
+                    yield pa.record_batch({**keys, "item_id": item_ids.take(item), "edits": edits})
 
-    matches = materialize(texts.mapInArrow(scan, "doc_id bigint, item_id bigint, edits int"))
+    matches = materialize(texts.mapInArrow(scan, _MATCH_SCHEMA))
     shared.unpersist()
     return matches

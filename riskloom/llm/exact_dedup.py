@@ -17,7 +17,7 @@ import string
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.llm.corpus import id_and_text, without_ids
+from riskloom.llm.corpus import id_and_text, surviving_rows, text_hash
 from riskloom.operators.lookup import join_lookup
 from riskloom.workspace import materialize
 
@@ -37,15 +37,16 @@ def exact_duplicates(
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> DataFrame:
-    """One row per document: ``doc_id, keep_id, group_size, kept, text_sha256``.
+    """One row per document: ``doc_id, keep_id, group_size, kept, text_sha256, text_hash``.
 
     Of equal texts, the 'smallest' or 'largest' id stays, as ``keep`` says. ``fold_case``
     lower-cases A-Z, and nothing else, first. Before two entries are merged, at any level, their
     equal SHA-256 is verified by the texts' length and a second, independent hash.
 
     Null and empty texts are equal, and a text of any length is compared in full. Rows that repeat
-    an id all count in ``group_size`` and share its fate. A row without an id counts too and is
-    kept, but never becomes a ``keep_id``. An empty table gives an empty result.
+    an id all count in ``group_size``; each is judged by its own text, which ``text_hash`` stands
+    for. A row without an id counts too and is kept, but never becomes a ``keep_id``. An empty table
+    gives an empty result.
     """
     if keep not in ("smallest", "largest"):
         raise ValueError(f"keep must be 'smallest' or 'largest', not {keep!r}")
@@ -72,23 +73,30 @@ def exact_duplicates(
         .where("copies > 1")
         .select("content.*", identifier(F.col("identifier")).alias("keep_id"), "copies")
     )
-    members = digests.select("doc_id", "content.*")
+    members = digests.select("doc_id", "content.*", "text_hash")
     return join_lookup(members, groups, ["sha256", "n_bytes", "second_hash"], "left").selectExpr(
         "doc_id",
         "coalesce(keep_id, doc_id) AS keep_id",
         "coalesce(copies, 1) AS group_size",
         "coalesce(keep_id = doc_id, true) AS kept",
         "sha256 AS text_sha256",
+        "text_hash",
     )
 
 
-def drop_exact_duplicates(documents: DataFrame, id_column: str = "doc_id", **options) -> DataFrame:
-    """The documents that :func:`exact_duplicates` keeps, with all their columns."""
-    duplicates = exact_duplicates(documents, id_column=id_column, **options)
-    return without_ids(documents, duplicates.where("NOT kept"), id_column)
+def drop_exact_duplicates(
+    documents: DataFrame, id_column: str = "doc_id", text_column: str = "text", **options
+) -> DataFrame:
+    """The documents that :func:`exact_duplicates` keeps, with all their columns.
+
+    A row that is repeated with its id and text stays once.
+    """
+    verdicts = exact_duplicates(documents, id_column=id_column, text_column=text_column, **options)
+    return surviving_rows(documents, verdicts.where("group_size > 1"), id_column, text_column)
 
 
 def _digests(texts: DataFrame, fold_case: bool) -> DataFrame:
+    texts = texts.select("*", text_hash())
     if fold_case:
         lowered = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
         texts = texts.withColumn("text", lowered)
@@ -97,7 +105,8 @@ def _digests(texts: DataFrame, fold_case: bool) -> DataFrame:
         F.octet_length("text").alias("n_bytes"),
         F.xxhash64("text").alias("second_hash"),
     )
-    return texts.select("doc_id", content.alias("content"), F.spark_partition_id().alias("node"))
+    node = F.spark_partition_id()
+    return texts.select("doc_id", "text_hash", content.alias("content"), node.alias("node"))
 
 
 def _leaf_runs(entries: DataFrame, n_ranges: int) -> DataFrame:

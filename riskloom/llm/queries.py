@@ -65,13 +65,15 @@ def document_languages(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def exact_duplicate_groups(spark: SparkSession, input_dir: str) -> DataFrame:
     """Every document with the newest one whose text is the same but for the case of A-Z."""
-    return exact_duplicates(read_corpus_table(spark, input_dir, "documents"), **EQUAL_TEXTS)
+    groups = exact_duplicates(read_corpus_table(spark, input_dir, "documents"), **EQUAL_TEXTS)
+    return groups.drop("text_hash")
 
 
 def near_duplicate_groups(spark: SparkSession, input_dir: str) -> DataFrame:
     """Every document's SimHash fingerprint, in hexadecimal, and its group of near copies."""
     components = near_duplicates(read_corpus_table(spark, input_dir, "documents"))
-    return components.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+    digits = F.lower(F.lpad(F.hex("fingerprint"), 16, "0"))
+    return components.select("doc_id", digits.alias("fingerprint"), "component_id")
 
 
 def benchmark_contamination(spark: SparkSession, input_dir: str) -> DataFrame:

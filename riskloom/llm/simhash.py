@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from riskloom.llm.arrays import hash_strings, offsets_of, owners_of, ragged_ranges, split_words
 from riskloom.llm.components import connected_components
-from riskloom.llm.corpus import id_and_text, text_udf, without_ids
+from riskloom.llm.corpus import id_and_text, surviving_rows, text_hash, text_udf
 from riskloom.llm.hamming_trie import BITS, FingerprintTries, smallest_connected
 from riskloom.operators.lookup import Lookup, join_lookup
 from riskloom.workspace import materialize
@@ -37,27 +37,35 @@ def near_duplicates(
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> DataFrame:
-    """One row per document: ``doc_id``, its 64-bit ``fingerprint`` and its ``component_id``.
+    """One row per document: ``doc_id``, a 64-bit ``fingerprint``, ``component_id, text_hash``.
 
     A-Z are lower-cased, and words end at ASCII white space. A fingerprint bit is 1 if it is set in
     over half of the shingles' XXH64 values. Documents link at up to ``max_distance`` differing
     bits, and the component is the smallest id that a chain of links reaches.
 
     A text of fewer words than a shingle is one shingle. A null, empty or blank text has fingerprint
-    zero, which links like any other. Repeated rows are all returned. A row without an id links
-    nothing, and takes the component of an equal fingerprint if there is one. An empty table gives
-    an empty result.
+    zero, which links like any other. Repeated rows are all returned. Only fingerprints link, never
+    a shared id; ``text_hash`` tells such rows apart. A row without an id links like any other, and
+    its component is null if it reaches no id. An empty table gives an empty result.
     """
-    fingerprint = text_udf(partial(simhash, shingle_words=shingle_words), "bigint")
+    fingerprint = text_udf(partial(simhash, shingle_words=shingle_words), "bigint")("text")
     texts = id_and_text(documents, id_column, text_column)
-    hashed = materialize(texts.select("doc_id", fingerprint("text").alias("fingerprint")))
-    return fingerprint_components(hashed, max_distance)
+    hashed = materialize(texts.select("doc_id", fingerprint.alias("fingerprint"), text_hash()))
+    components = fingerprint_components(hashed, max_distance)
+    return components.select("doc_id", "fingerprint", "component_id", "text_hash")
 
 
-def drop_near_duplicates(documents: DataFrame, id_column: str = "doc_id", **options) -> DataFrame:
-    """The document with the smallest id of each component of :func:`near_duplicates`."""
-    components = near_duplicates(documents, id_column=id_column, **options)
-    return without_ids(documents, components.where("doc_id != component_id"), id_column)
+def drop_near_duplicates(
+    documents: DataFrame, id_column: str = "doc_id", text_column: str = "text", **options
+) -> DataFrame:
+    """The document with the smallest id of each component of :func:`near_duplicates`.
+
+    A row that is repeated with its id and text stays once. Rows without an id stay only if their
+    component has no id at all.
+    """
+    found = near_duplicates(documents, id_column=id_column, text_column=text_column, **options)
+    verdicts = found.withColumn("kept", F.expr("doc_id <=> component_id"))
+    return surviving_rows(documents, verdicts, id_column, text_column)
 
 
 def simhash(texts: pa.Array, shingle_words: int) -> pa.Array:
@@ -92,21 +100,29 @@ def fingerprint_components(
     if max_distance < 0 or bucket_size < 2**max_distance:
         raise ValueError("max_distance must be from 0 to the binary logarithm of bucket_size")
     distinct = materialize(
-        hashed.groupBy("fingerprint")
-        .agg(F.min("doc_id").alias("node"), F.count("*").alias("copies"))
-        .where("node IS NOT NULL")
+        hashed.groupBy("fingerprint").agg(
+            F.min("doc_id").alias("first_id"), F.count("*").alias("copies")
+        )
     )
-    buckets = _buckets(distinct.select("fingerprint", "node"), max_distance, bucket_size)
+    buckets = _buckets(distinct.select("fingerprint"), max_distance, bucket_size)
     join_tries = partial(_spanning_links, max_distance=max_distance)
     links = buckets.mapInArrow(join_tries, "node bigint, parent bigint")
-    shared = (
-        distinct.join(connected_components(links), "node", "left")
-        .where("copies > 1 OR component IS NOT NULL")
-        .selectExpr("fingerprint", "coalesce(component, node) AS component")
+    labels = _smallest_ids(distinct, connected_components(links).toDF("fingerprint", "root"))
+    return join_lookup(hashed, labels, ["fingerprint"], "left").select(
+        *hashed.columns, F.coalesce("smallest_id", "doc_id").alias("component_id")
     )
-    return join_lookup(hashed, shared, ["fingerprint"], "left").selectExpr(
-        "doc_id", "fingerprint", "coalesce(component, doc_id) AS component_id"
+
+
+def _smallest_ids(distinct: DataFrame, rooted: DataFrame) -> DataFrame:
+    """``fingerprint, smallest_id`` for the components that have more than one document."""
+    linked = rooted.union(rooted.selectExpr("root AS fingerprint", "root").distinct())
+    shared = materialize(
+        distinct.join(linked, "fingerprint", "left")
+        .where("copies > 1 OR root IS NOT NULL")
+        .selectExpr("fingerprint", "first_id", "coalesce(root, fingerprint) AS root")
     )
+    smallest = shared.groupBy("root").agg(F.min("first_id").alias("smallest_id"))
+    return join_lookup(shared, smallest, ["root"]).select("fingerprint", "smallest_id")
 
 
 def _buckets(distinct: DataFrame, max_distance: int, bucket_size: int) -> DataFrame:
@@ -119,7 +135,7 @@ def _buckets(distinct: DataFrame, max_distance: int, bucket_size: int) -> DataFr
             for mask in masks
         )
         dealt = crowded.selectExpr(
-            "fingerprint", "node", f"explode(CASE mask {finer_masks} END) AS mask"
+            "fingerprint", f"explode(CASE mask {finer_masks} END) AS mask"
         ).withColumn("agreed", F.expr("fingerprint & mask"))
         sizes = dealt.groupBy(*bucket).count()
         oversized = Lookup(sizes.where(F.col("count") > bucket_size).select(*bucket), bucket)
@@ -130,7 +146,7 @@ def _buckets(distinct: DataFrame, max_distance: int, bucket_size: int) -> DataFr
     return (
         reduce(DataFrame.unionByName, settled)
         .groupBy(*bucket)
-        .agg(F.collect_list(F.struct("fingerprint", "node")).alias("members"))
+        .agg(F.collect_list("fingerprint").alias("members"))
         .where("size(members) > 1")
         .select("members")
     )
@@ -148,11 +164,11 @@ def _spanning_links(
 ) -> Iterator[pa.RecordBatch]:
     """Join the buckets' tries, and pass on at most one link per node in place of all its pairs."""
     for batch in batches:
-        members = batch["members"].flatten()
+        members = batch["members"].flatten().to_numpy()
         buckets = owners_of(batch["members"].value_lengths().to_numpy())
-        fingerprints = members.field("fingerprint").to_numpy().view(np.uint64)
+        fingerprints = members.view(np.uint64)
         order = np.lexsort((fingerprints, buckets))
-        nodes, node_of = np.unique(members.field("node").to_numpy()[order], return_inverse=True)
+        nodes, node_of = np.unique(members[order], return_inverse=True)
         pairs = FingerprintTries(buckets, fingerprints[order]).close_pairs(max_distance)
         links = ((node_of[left], node_of[right]) for left, right in pairs)
         parents = nodes[smallest_connected(len(nodes), links)]

@@ -22,6 +22,11 @@ CLASHING_COLUMNS = (
 )
 
 
+def each_once(rows):
+    """The rows without their repeats."""
+    return list(dict.fromkeys(rows))
+
+
 def folded(text):
     """The text with A-Z in lower case, or nothing if it is null."""
     return (text or "").translate(str.maketrans(string.ascii_uppercase, string.ascii_lowercase))

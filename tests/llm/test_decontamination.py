@@ -96,6 +96,12 @@ def test_odd_rows_on_both_sides(odd_documents, documents, frame):
     assert flag_contamination(documents([]), items).collect() == []
 
 
+def test_a_row_is_dropped_for_its_own_text_whatever_its_id(documents, frame):
+    clean = [(1, "Nothing to see."), (1, "Nothing to see."), (None, "Nor here.")]
+    table = documents([*clean, (1, QUESTION), (None, QUESTION)])
+    assert_same_rows(drop_contaminated(table, frame(ITEMS, [(7, QUESTION)])), clean)
+
+
 def test_a_rule_under_which_the_filter_could_miss_a_match_is_refused():
     with pytest.raises(ValueError, match="could share no q-gram"):
         MatchRule(error_rate=0.2)

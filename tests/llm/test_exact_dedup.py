@@ -7,7 +7,7 @@ import pytest
 from riskloom.llm import queries, queries_sql
 from riskloom.llm.exact_dedup import drop_exact_duplicates, exact_duplicates
 from tests.comparison import assert_matches_sql, assert_same_rows
-from tests.llm.odd_rows import ODD_DOCUMENTS, folded
+from tests.llm.odd_rows import ODD_DOCUMENTS, each_once, folded
 
 
 def brute_force(rows, choose, normal):
@@ -22,25 +22,36 @@ def brute_force(rows, choose, normal):
 def test_every_tree_shape_gives_the_brute_force_groups(documents, as_if_large, fan_in, run_length):
     rows = [(n * 37 % 301 - 150, "hot" if n % 3 == 0 else f"text {n % 80}") for n in range(300)]
     found = exact_duplicates(documents(rows).repartition(11), fan_in=fan_in, run_length=run_length)
-    assert_same_rows(found, brute_force(rows, min, str))
+    assert_same_rows(found.drop("text_hash"), brute_force(rows, min, str))
 
 
 def test_only_the_case_of_ascii_letters_is_ignored(documents):
     rows = [*enumerate(["Ab", "aB", "ab ", "É", "é", "\u212a", "k"]), (None, "AB")]
     found = exact_duplicates(documents(rows), keep="largest", fold_case=True)
-    assert_same_rows(found, brute_force(rows, max, folded))
+    assert_same_rows(found.drop("text_hash"), brute_force(rows, max, folded))
     assert found.where("NOT kept").count() == 1
 
 
 def test_odd_rows(odd_documents, documents):
     found = exact_duplicates(odd_documents, keep="largest", fold_case=True)
-    assert_same_rows(found, brute_force(ODD_DOCUMENTS, max, folded))
+    assert_same_rows(found.drop("text_hash"), brute_force(ODD_DOCUMENTS, max, folded))
     kept = drop_exact_duplicates(odd_documents)
     assert kept.columns == odd_documents.columns
-    assert_same_rows(kept, [row for row in odd_documents.collect() if row.doc_id != 2])
+    assert_same_rows(kept, each_once(row for row in odd_documents.collect() if row.doc_id != 2))
     assert exact_duplicates(documents([])).collect() == []
 
 
+@pytest.mark.parametrize("large", [False, True])
+def test_repeated_rows_stay_once_and_a_shared_id_costs_no_text(frame, request, large):
+    if large:
+        request.getfixturevalue("as_if_large")
+    repeats = [(7, "hot", f"crawl {n % 5}") for n in range(90)]
+    others = [(1, "copied", None), (2, "copied", None), (2, "its own", None)]
+    table = frame("key int, body string, source string", repeats + others).repartition(4)
+    kept = drop_exact_duplicates(table, "key", "body")
+    assert_same_rows(kept, [(7, "hot", "crawl 0"), (1, "copied", None), (2, "its own", None)])
+
+
 def test_the_query_matches_its_sql(spark, small_dir):
     groups = queries.exact_duplicate_groups(spark, small_dir)
     assert_matches_sql(groups, small_dir, queries_sql.EXACT_DUPLICATE_GROUPS)

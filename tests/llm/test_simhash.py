@@ -12,7 +12,7 @@ from riskloom.llm.components import connected_components
 from riskloom.llm.corpus import read_corpus_table
 from riskloom.llm.simhash import drop_near_duplicates, fingerprint_components, near_duplicates
 from tests.comparison import assert_same_rows
-from tests.llm.odd_rows import ODD_DOCUMENTS, words_of
+from tests.llm.odd_rows import ODD_DOCUMENTS, each_once, words_of
 
 
 def fingerprint(text):
@@ -76,10 +76,29 @@ def test_long_chains_and_stars_become_components(frame):
     assert_same_rows(found, [(node, root) for node, root in expected.items() if node != root])
 
 
+def test_a_giant_star_is_resolved_without_a_broadcast(frame, as_if_large):
+    links = [(n, 500) for n in range(501, 600)] + [(500, n) for n in range(60)]
+    found = connected_components(frame("node bigint, parent bigint", links))
+    assert_same_rows(found, [(node, 0) for node in [*range(1, 60), *range(500, 600)]])
+
+
+def test_only_fingerprints_link_whatever_the_ids(frame):
+    bridged = [(1, 0b0000), (None, 0b0011), (2, 0b1111)]
+    hashed = frame("doc_id bigint, fingerprint bigint", [*bridged, (2, -1), (3, -2)])
+    found = fingerprint_components(hashed)
+    assert_same_rows(found, [*((*row, 1) for row in bridged), (2, -1, 2), (3, -2, 2)])
+
+
+def test_a_row_is_dropped_only_for_its_own_text(documents):
+    kept = [(1, "a b c d"), (2, "e f g h"), (None, "i j k l")]
+    table = documents([*kept, (2, "A b  c d"), (None, "e f g h")])
+    assert_same_rows(drop_near_duplicates(table), kept)
+
+
 def test_odd_rows(odd_documents, documents):
     expected = [(i, signed(fingerprint(t)), 1 if i in (2, 3) else i) for i, t in ODD_DOCUMENTS]
-    assert_same_rows(near_duplicates(odd_documents), expected)
-    kept = [row for row in odd_documents.collect() if row.doc_id not in (2, 3)]
+    assert_same_rows(near_duplicates(odd_documents).drop("text_hash"), expected)
+    kept = each_once(row for row in odd_documents.collect() if row.doc_id not in (2, 3))
     assert_same_rows(drop_near_duplicates(odd_documents), kept)
     assert near_duplicates(documents([])).collect() == []
 
