@@ -2,6 +2,9 @@
 
 Each stage takes the documents that the one before it kept. The first four return them with their
 columns unchanged; the last returns where each piece of each document lies in the sequences.
+
+In every stage a null text counts as empty, a text of any length is read in full, further columns
+may have any name and any value, and an empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -18,27 +21,46 @@ from riskloom.workspace import materialize_columns
 
 
 def language_id(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that have no letter, or no language with half of the probability."""
+    """Drop the documents that have no letter, or no language with half of the probability.
+
+    Languages are learned from the rows whose ``lang`` is not null; without any, no document stays.
+    A probability of exactly one half is enough. Repeated rows and null ids are judged like others.
+    """
     return drop_unidentified(docs, fit_language_identifier(LANGUAGE_FOLD.others(docs)))
 
 
 def exact_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of texts that are the same but for the case of A-Z, keep the one with the largest id."""
+    """Of texts that are the same but for the case of A-Z, keep the one with the largest id.
+
+    A row that is repeated with its id stays once, and so does each text that has no id. Different
+    texts under one id are judged separately.
+    """
     return drop_exact_duplicates(docs, **EQUAL_TEXTS)
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of documents with linked SimHash fingerprints, keep the smallest id."""
+    """Of each group of documents with linked SimHash fingerprints, keep the smallest id.
+
+    Texts without words form one group. A row that is repeated with its id stays once, and a row
+    without an id only if its group has none. Different texts under one id are judged separately.
+    """
     return drop_near_duplicates(docs)
 
 
 def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that contain a passage of the folder's benchmark."""
+    """Drop the documents that contain a passage of the folder's benchmark.
+
+    Only a row's own text counts, whatever its id. Clean repeated rows and empty texts all stay.
+    """
     return drop_contaminated(docs, read_corpus_table(spark, sf_dir, "benchmark"))
 
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack the documents into sequences of at most 1,024 tokens."""
+    """Pack the documents into sequences of at most 1,024 tokens.
+
+    An empty text is its end token alone. Pieces of equal length are placed in the order of their
+    ids, and repeated rows and rows without an id each get their own places.
+    """
     return packing_manifest(docs)
 
 
