@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-EMAIL, PHONE, CARD, SSN, IBAN = "email", "phone", "card", "ssn", "iban"
+EMAIL, PHONE, CARD, SSN, IBAN, STREET = "email", "phone", "card", "ssn", "iban", "street"
 IPV4, IPV6, SECRET, GIVEN_NAME, SURNAME = "ipv4", "ipv6", "secret", "given_name", "surname"
 # Mentions of these kinds are the same entity whatever their spaces and punctuation.
 GROUPED_KINDS = (PHONE, CARD, SSN, IBAN)
@@ -27,6 +27,12 @@ GIVEN_NAMES = {
 }
 # Forms of address, after which a capitalised word is a name.
 TITLES = "Dr Frau Herr Madame Miss Mlle Mme Monsieur Mr Mrs Ms Prof Señor Señora Sr Sra"
+# Types of street: English ones follow the name, German ones end it, and the others precede it.
+ENGLISH_STREETS = "Avenue|Ave|Boulevard|Blvd|Lane|Road|Rd|Street|St"
+GERMAN_STREETS = r"allee|gasse|straße|strasse|str\."
+FRENCH_STREETS = "avenue|boulevard|impasse|quai|[Rr]ue"
+SPANISH_STREETS = "Avenida|Calle|Paseo"
+STREET_PARTICLES = "de|del|des|du|la|las|los"
 # Letters and digits in groups whose members can stand in for one another.
 ALPHABETS = (
     "0123456789",
@@ -47,6 +53,8 @@ _TITLE = "|".join(TITLES.split())
 _NAME = r"(?:\p{Lu}['’])?\p{Lu}\p{Ll}{1,30}+(?:-?\p{Lu}\p{Ll}{1,30}+)?"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 _HEX = r"\p{XDigit}{1,4}"
+_HOUSE = r"\d{1,5}+[A-Za-z]?"
+_STREET_NAME = rf"(?: (?:(?:{STREET_PARTICLES}) ){{0,2}}{_NAME}){{1,3}}"
 
 # What each kind looks like on its own. The first that fits decides.
 _SHAPES = {
@@ -59,12 +67,23 @@ _SHAPES = {
     r"|0\d{2,4}[ /-]\d{3,4} ?\d{3,4}|0\d(?:[ .]\d\d){4}",
     IPV6: rf"(?:{_HEX}:){{7}}{_HEX}|(?:{_HEX}:){{2,6}}(?::{_HEX}){{1,5}}",
     IBAN: r"[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4})(?: ?\d[A-Z0-9]{3}){2,6}(?: ?\d{1,3})?",
+    STREET: rf"{_HOUSE}(?: (?:{_NAME}|[NESW]\.?|\d{{1,3}}(?:st|nd|rd|th))){{1,3}}"
+    rf" (?:{ENGLISH_STREETS})"
+    rf"|{_HOUSE},? (?:{FRENCH_STREETS}){_STREET_NAME}"
+    rf"|(?:{SPANISH_STREETS}){_STREET_NAME},? {_HOUSE}"
+    rf"|\p{{Lu}}(?=\p{{Ll}}{{5,40}}+\.? \d)\p{{Ll}}{{2,}}(?:{GERMAN_STREETS}) {_HOUSE}",
 }
 # The public prefixes of access keys, and the words that introduce other secrets.
-KEY_PREFIX = "AKIA|ASIA|gh[pousr]_|sk-|xox[abp]-"
+KEY_PREFIX = "AIza|AKIA|ASIA|gh[pousr]_|github_pat_|glpat-|sk-|sk_live_|xox[abp]-"
 _SECRET_WORD = "password|passwd|pwd|secret|token|api_key|api-key|apikey"
 
 _ACCESS_KEY = rf"(?:{KEY_PREFIX})[\w-]{{16,}}+"
+# JSON web tokens, bearer tokens with a digit, and passwords inside URLs.
+_WEB_CREDENTIAL = (
+    r"eyJ[\w-]{8,}+\.[\w-]{8,}+\.[\w-]{8,}+"
+    r"|(?<=Bearer )(?=[A-Za-z_~+/-]*+\d)[\w~+/-]{16,}+"
+    r"|(?<=:)(?=[^\s/@]{1,128}+@)(?<=://[\w.-]{1,64}:)[^\s/@]++"
+)
 # After a bare colon, a value needs a digit to be told from prose. It may have punctuation inside.
 _ASSIGNED_SECRET = (
     rf"""(?<=[=:"']|[=:] )(?<=(?i:{_SECRET_WORD})["']? ?[=:] ?["']?)"""
@@ -86,7 +105,8 @@ def mention_pattern(known_names: Column | None = None) -> Column:
     text, pass the array of ``known_names`` to match them also where they stand alone.
     """
     numbers = "|".join(_SHAPES[kind] for kind in (CARD, SSN, IPV4, PHONE))
-    options = [_SHAPES[EMAIL], rf"(?=[\d+(])(?:{numbers})", _SHAPES[IPV6], _SHAPES[IBAN]]
+    options = [_WEB_CREDENTIAL, _SHAPES[EMAIL], rf"(?=[\d+(])(?:{numbers})"]
+    options += [_SHAPES[IPV6], _SHAPES[IBAN], _SHAPES[STREET]]
     options += [_ACCESS_KEY, _ASSIGNED_SECRET, _NAME_IN_CONTEXT]
     any_option = F.lit("|".join(options))
     if known_names is not None:

@@ -33,8 +33,8 @@ def pseudonymize(
     """One row per document: ``doc_id``, the new ``text``, ``n_replaced`` and their ``kinds``.
 
     Replaced are e-mail and IP addresses, phone, card, account and social security numbers, secrets,
-    and the names that :mod:`riskloom.llm.entities` can recognise. A surrogate keeps the format and
-    script of its mention, and a name its gender. Everything else in a text stays as it is.
+    and the names and street addresses that :mod:`riskloom.llm.entities` can recognise. A surrogate
+    keeps the format and script of its mention, and a name its gender. All other text is unchanged.
 
     Whoever has ``key``, which shows in query plans, can test guesses of the originals. Without one,
     it is derived from all texts that have a mention: a rerun gives the same surrogates, but a
@@ -129,6 +129,7 @@ def _draw(pending: DataFrame, key: str, attempt: int, given_names: Column) -> Da
         pending.withColumn("seed", F.sha2(F.concat(F.lit(key), F.sha2(message, 256)), 256))
         .withColumn("shape", surrogates.lengthen(entity, kind, extra_chars))
         .withColumn("draft", surrogates.draft(F.col("shape"), kind, F.col("seed"), given_names))
+        .withColumn("draft", surrogates.with_street_words(F.col("draft"), F.col("shape"), kind))
         .select(kind, entity, surrogates.with_check_digits(F.col("draft"), kind).alias("surrogate"))
     )
 

@@ -15,6 +15,9 @@ from riskloom.llm.entities import ALPHABETS, GIVEN_NAMES, KEY_PREFIX, change_cas
 # Katakana, Han and Hangul.
 _CASELESS_SCRIPTS = ("את", "اي", "कह", "กฮ", "ぁん", "ァン", "一鿿", "가힣")
 _LETTERS_PER_SCRIPT = 20
+# The endings of English ordinals by their last digits; a later entry overrides an earlier one.
+_ORDINALS = ((r"\d", "th"), ("(?<!1)1", "st"), ("(?<!1)2", "nd"), ("(?<!1)3", "rd"))
+_BLANK = "_"
 
 
 def given_name_surrogates(key: str) -> Column:
@@ -33,6 +36,7 @@ def lengthen(entity: Column, kind: Column, extra: int) -> Column:
     return (
         F.when(kind == entities.IPV4, F.lit("...."))
         .when(kind == entities.GIVEN_NAME, entity)
+        .when(kind == entities.STREET, F.regexp_replace(entity, r"(?<!\d)(?=\d)", "1" * extra))
         .when(kind == entities.EMAIL, F.concat(F.repeat(F.left(entity, F.lit(1)), extra), entity))
         .otherwise(F.concat(entity, F.repeat(F.right(entity, F.lit(1)), extra)))
     )
@@ -68,6 +72,22 @@ def draft(shape: Column, kind: Column, seed: Column, given_names: Column) -> Col
     )
 
 
+def with_street_words(value: Column, shape: Column, kind: Column) -> Column:
+    """Put back the words that make ``shape`` read as an address. No house number starts with 0."""
+    types = [entities.ENGLISH_STREETS, entities.FRENCH_STREETS, entities.SPANISH_STREETS]
+    generic = "|".join([*types, entities.GERMAN_STREETS, entities.STREET_PARTICLES, r"[NESW]\.?"])
+    words = F.split(shape, f"(?<= )|(?=(?:{entities.GERMAN_STREETS}) )")
+    blanked = F.transform(
+        words, lambda w: F.when(w.rlike(f"^(?:{generic}) ?$"), w).otherwise(_blank(w))
+    )
+    pairs = F.split(F.array_join(blanked, ""), ""), F.split(value, "")
+    merged = F.zip_with(*pairs, lambda kept, drawn: F.when(kept == _BLANK, drawn).otherwise(kept))
+    address = F.regexp_replace(F.array_join(merged, ""), r"(?<!\d)0", "1")
+    for last_digits, suffix in _ORDINALS:
+        address = F.regexp_replace(address, rf"(?<={last_digits})[a-z]{{2}}", suffix)
+    return F.when(kind == entities.STREET, address).otherwise(value)
+
+
 def with_check_digits(value: Column, kind: Column) -> Column:
     """Make a card number pass the Luhn check, and an account number the IBAN check."""
     card = F.left(value, F.length(value) - 1)
@@ -112,6 +132,10 @@ def _once(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
+def _blank(text: Column) -> Column:
+    return F.repeat(F.lit(_BLANK), F.length(text))
+
+
 def _map_chars(text: Column, change: Callable[[Column, Column], Column]) -> Column:
     return F.array_join(F.transform(F.split(text, ""), change), "")
 
