@@ -1,12 +1,13 @@
 """Boosted models on more rows than one task takes. All rows are made up for the tests."""
 
 from dataclasses import replace
+from unittest.mock import Mock
 from uuid import uuid4
 
 import numpy as np
 import pytest
 
-from riskloom.models import histogram_boosting
+from riskloom.models import boosting, histogram_boosting
 from riskloom.models.binning import fit_edges
 from riskloom.models.boosting import fit_boosted_models
 from riskloom.models.vectors import FitLimits
@@ -70,3 +71,11 @@ def test_sampled_rows_and_features_do_not_depend_on_the_tasks(rows, monkeypatch,
     assert scores(few, rows).tolist() == scores(many, rows).tolist()
     roots = saved_nodes(many, tmp_path).query("id == 0").rawCount
     assert roots.mean() == pytest.approx(0.8 * 2000, rel=0.02) and roots.nunique() > 1
+
+
+def test_a_model_learns_from_every_row_of_a_very_large_table(rows, monkeypatch):
+    monkeypatch.setattr(boosting, "class_counts", lambda _: {0: 8_000_000, 1: 1_000_000})
+    monkeypatch.setattr(boosting, "fit_edges", Mock(side_effect=InterruptedError))
+    with pytest.raises(InterruptedError):
+        fit_boosted_models(rows, [FULL])
+    assert boosting.fit_edges.call_args.args[:2] == (rows, 9_000_000)
