@@ -79,3 +79,19 @@ def test_a_model_learns_from_every_row_of_a_very_large_table(rows, monkeypatch):
     with pytest.raises(InterruptedError):
         fit_boosted_models(rows, [FULL])
     assert boosting.fit_edges.call_args.args[:2] == (rows, 9_000_000)
+
+
+def nodes_grown_without_shuffles(spark, rows, settings, folder):
+    fitted, stages = stages_per_job(
+        spark, lambda: fit_boosted_models(rows, [settings], limits=SEVERAL_TASKS)
+    )
+    assert sum(n > 1 for n in stages) < settings.max_depth
+    return saved_nodes(fitted[settings.name], folder)
+
+
+def test_deep_trees_count_every_row_once(spark, rows, tmp_path):
+    settings = replace(boosting.FULL, rounds=3)
+    nodes = nodes_grown_without_shuffles(spark, rows, settings, tmp_path)
+    leaves = nodes[nodes.is_leaf]
+    assert (leaves.rawCount.sum(), leaves.rawCount.min()) == (3 * 2000, 1)
+    assert leaves.weight.sum() == pytest.approx(3 * 2 * rows.where("target = 0").count())
