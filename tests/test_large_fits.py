@@ -95,3 +95,9 @@ def test_deep_trees_count_every_row_once(spark, rows, tmp_path):
     leaves = nodes[nodes.is_leaf]
     assert (leaves.rawCount.sum(), leaves.rawCount.min()) == (3 * 2000, 1)
     assert leaves.weight.sum() == pytest.approx(3 * 2 * rows.where("target = 0").count())
+
+
+def test_subsampled_leaves_keep_their_least_weight(spark, rows, tmp_path):
+    settings = replace(boosting.SUBSAMPLED, rounds=3)
+    nodes = nodes_grown_without_shuffles(spark, rows, settings, tmp_path)
+    assert (nodes.weight.min(), nodes.rawCount.min()) == (pytest.approx(2), 1)
