@@ -101,3 +101,9 @@ def test_subsampled_leaves_keep_their_least_weight(spark, rows, tmp_path):
     settings = replace(boosting.SUBSAMPLED, rounds=3)
     nodes = nodes_grown_without_shuffles(spark, rows, settings, tmp_path)
     assert (nodes.weight.min(), nodes.rawCount.min()) == (pytest.approx(2), 1)
+
+
+def test_balanced_leaves_keep_their_least_rows(spark, rows, tmp_path):
+    settings = replace(boosting.BALANCED, rounds=3)
+    nodes = nodes_grown_without_shuffles(spark, rows, settings, tmp_path)
+    assert (nodes.rawCount.min(), nodes.weight.max()) == (15, pytest.approx(2000))
