@@ -10,6 +10,7 @@ import pytest
 from riskloom.models import boosting, histogram_boosting
 from riskloom.models.binning import fit_edges
 from riskloom.models.boosting import fit_boosted_models
+from riskloom.models.cross_validation import cross_validate
 from riskloom.models.vectors import FitLimits
 from tests.quick_models import QUICK_MODELS
 from tests.test_models import as_rows, saved_nodes
@@ -107,3 +108,13 @@ def test_balanced_leaves_keep_their_least_rows(spark, rows, tmp_path):
     settings = replace(boosting.BALANCED, rounds=3)
     nodes = nodes_grown_without_shuffles(spark, rows, settings, tmp_path)
     assert (nodes.rawCount.min(), nodes.weight.max()) == (15, pytest.approx(2000))
+
+
+def test_folds_that_grow_together_have_the_curves_of_separate_fits(rows, monkeypatch):
+    monkeypatch.setattr(boosting, "grow_ensembles", Mock(wraps=boosting.grow_ensembles))
+    separate, together = (
+        sorted(cross_validate(rows, [replace(FULL, rounds=2)], limits=limits).curves.collect())
+        for limits in (FitLimits(), SEVERAL_TASKS)
+    )
+    assert boosting.grow_ensembles.call_count == 1
+    assert list(map(tuple, together)) == [pytest.approx(tuple(point)) for point in separate]
