@@ -118,3 +118,22 @@ def test_folds_that_grow_together_have_the_curves_of_separate_fits(rows, monkeyp
     )
     assert boosting.grow_ensembles.call_count == 1
     assert list(map(tuple, together)) == [pytest.approx(tuple(point)) for point in separate]
+
+
+@pytest.fixture(scope="module")
+def scores_of_one_task(rows):
+    return scores(fit_boosted_models(rows, [FULL])["full"], rows)
+
+
+def test_splits_are_compared_a_few_nodes_at_a_time(rows, scores_of_one_task, monkeypatch):
+    gains, nodes_at_once = histogram_boosting._GrowingTree._gains, set()
+
+    def recorded(tree, left, *others):
+        nodes_at_once.add(left.shape[1])
+        return gains(tree, left, *others)
+
+    monkeypatch.setattr(histogram_boosting._GrowingTree, "_gains", recorded)
+    monkeypatch.setattr(histogram_boosting, "_CACHED_SPLITS", 160)
+    [fitted] = fit_boosted_models(rows, [FULL], limits=SEVERAL_TASKS).values()
+    np.testing.assert_allclose(scores(fitted, rows), scores_of_one_task, atol=1e-7)
+    assert max(nodes_at_once) == 3
