@@ -137,3 +137,16 @@ def test_splits_are_compared_a_few_nodes_at_a_time(rows, scores_of_one_task, mon
     [fitted] = fit_boosted_models(rows, [FULL], limits=SEVERAL_TASKS).values()
     np.testing.assert_allclose(scores(fitted, rows), scores_of_one_task, atol=1e-7)
     assert max(nodes_at_once) == 3
+
+
+@pytest.mark.parametrize("max_bins", [32, 255])
+def test_large_nodes_count_two_bundles_at_once(spark, monkeypatch, max_bins):
+    random = np.random.default_rng(26)
+    points = random.integers(0, [500, 300, 40, 2, 3], size=(1000, 5)).astype(float)
+    rows = as_rows(spark, points, (random.logistic(points.sum(axis=1) / 80) > 6).astype(int))
+    settings, by_rule = replace(FULL, rounds=2, max_bins=max_bins), []
+    for rows_per_pair in (0, 1000):
+        monkeypatch.setattr(histogram_boosting, "_ROWS_PER_PAIR", rows_per_pair)
+        [fitted] = fit_boosted_models(rows, [settings], limits=SEVERAL_TASKS).values()
+        by_rule.append(scores(fitted, rows).tolist())
+    assert by_rule[0] == by_rule[1] and len(set(by_rule[0])) > 8
