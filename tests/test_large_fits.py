@@ -150,3 +150,15 @@ def test_large_nodes_count_two_bundles_at_once(spark, monkeypatch, max_bins):
         [fitted] = fit_boosted_models(rows, [settings], limits=SEVERAL_TASKS).values()
         by_rule.append(scores(fitted, rows).tolist())
     assert by_rule[0] == by_rule[1] and len(set(by_rule[0])) > 8
+
+
+def test_tasks_with_few_rows_send_the_sums_of_only_some_folds(rows, monkeypatch):
+    monkeypatch.setattr(boosting, "grow_ensembles", Mock(wraps=boosting.grow_ensembles))
+    monkeypatch.setattr(boosting, "as_spark_model", lambda _, __, fit, trees, *more: trees)
+    folded, settings = rows.selectExpr("*", "sk_id_curr % 3 AS fold_no"), replace(FULL, rounds=2)
+    arguments = folded, [settings], [None, 0, 1, 2], 1, ["sk_id_curr"], SEVERAL_TASKS
+    in_teams = boosting.fit_outside_folds(*arguments).values()
+    blocks, *others, teams = boosting.grow_ensembles.call_args.args
+    assert (blocks.getNumPartitions(), teams) == (2, 2)
+    for fitted, trees in zip(in_teams, boosting.grow_ensembles(blocks, *others), strict=True):
+        assert np.array_equal(np.concatenate(fitted.model), np.concatenate(trees))
