@@ -162,3 +162,23 @@ def test_tasks_with_few_rows_send_the_sums_of_only_some_folds(rows, monkeypatch)
     assert (blocks.getNumPartitions(), teams) == (2, 2)
     for fitted, trees in zip(in_teams, boosting.grow_ensembles(blocks, *others), strict=True):
         assert np.array_equal(np.concatenate(fitted.model), np.concatenate(trees))
+
+
+def test_folds_are_validated_without_becoming_spark_ml_models(rows, monkeypatch):
+    monkeypatch.setattr(boosting, "as_spark_model", Mock(wraps=boosting.as_spark_model))
+    folded, settings = rows.selectExpr("*", "sk_id_curr % 3 AS fold_no"), replace(FULL, rounds=2)
+    arguments = folded, [settings], [0], 1, ["sk_id_curr"], SEVERAL_TASKS
+    [fitted] = boosting.fit_outside_folds(*arguments).values()
+    staged = fitted.with_staged_log_odds(rows, "odds").collect()
+    assert boosting.as_spark_model.call_count == 0
+    exported = boosting.BoostedTrees(fitted.model)
+    assert exported.with_staged_log_odds(rows, "odds").collect() == staged
+
+
+def test_narrow_levels_lead_rows_to_the_same_leaves(rows, monkeypatch):
+    settings, by_rule = replace(boosting.FULL, rounds=2), []
+    for few_splits in (0, 4, 1000):
+        monkeypatch.setattr(histogram_boosting, "_FEW_SPLITS", few_splits)
+        [fitted] = fit_boosted_models(rows, [settings], limits=SEVERAL_TASKS).values()
+        by_rule.append(scores(fitted, rows).tolist())
+    assert by_rule[0] == by_rule[1] == by_rule[2] and len(set(by_rule[0])) > 64
