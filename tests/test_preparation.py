@@ -5,7 +5,7 @@ import pandas as pd
 import pytest
 
 from riskloom.operators import encoding
-from riskloom.operators.frames import feature_roles, pack_features
+from riskloom.operators.frames import feature_roles, feature_values, pack_features
 from riskloom.operators.imputation import approximate_medians
 from riskloom.operators.preparation import Preparation
 from riskloom.operators.scaling import Scaler
@@ -85,3 +85,11 @@ def test_crowded_values_fall_back_to_the_exact_median(spark):
     crowded = spark.range(1001).selectExpr("1e12 + id AS x")
     assert_same_rows(approximate_medians(crowded, ["x"]).drop("approx_median"), [("x", 1001, 0)])
     assert approximate_medians(crowded, ["x"]).first().approx_median == 1e12 + 500
+
+
+def test_feature_values_are_listed_by_compiled_code(spark):
+    rows = spark.range(2).selectExpr("id", "IF(id = 0, double('nan'), 2.5) a", "nullif(id, 1) b")
+    values = feature_values(rows, ["a", "b"], keep=["id"])
+    assert sorted(values.collect()) == [(0, 0, None), (0, 1, 0.0), (1, 0, 2.5), (1, 1, None)]
+    assert "lambdafunction" not in values._jdf.queryExecution().executedPlan().toString()
+    assert feature_values(rows, []).collect() == []
