csv_dataset_load: profile the tables while they are written

Symptom: The loader wrote its eight tables and then read them all back only to profile their columns.
Evidence: On 0.07 GB (8.2 million records) it read 32.9 million rows, 8.2 million of them in eight profile scans with a shuffle each.
Fix: Counts, ranges and text lengths are gathered by DataFrame.observe during the write. The profile is the same.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1208 -> 946 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 9.90 -> 8.94 GB, longest task 17 -> 19 s, peak JVM execution memory of a task 271 -> 0 MB; at 6 GB of input CPU 5863 -> 4373 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 61.45 -> 55.84 GB, longest task 59 -> 44 s, peak JVM execution memory of a task 271 -> 0 MB; with hot keys, at 1 GB of input CPU 1280 -> 1061 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 9.80 -> 8.85 GB, longest task 18 -> 19 s, peak JVM execution memory of a task 271 -> 0 MB.

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import StringType, StructField
 
 from riskloom.functions.missing import number_or_null
 from riskloom.functions.sql_text import array_of, quoted
@@ -15,8 +16,10 @@ from riskloom.operators.frames import union_labelled
 from riskloom.operators.history import HISTORY_FEATURES
 from riskloom.operators.selection import SELECTED_FEATURES
 from riskloom.sources.sinks import parameter_frame
+from riskloom.workspace import map_concurrently
 
 _KEY_AND_LABEL = 2
+_COLUMN_TOTALS = ("n_values", "min_value", "max_value", "total_chars")
 
 
 def table_shapes(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -54,48 +57,51 @@ def report_rows(sections: Mapping[str, Mapping[str, str]]) -> str:
     return f"inline({array_of(rows)})"
 
 
-def column_profiles(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Per table and column: rows, gaps, and the range of numbers or the total length of texts."""
-    spark = next(iter(tables.values())).sparkSession
-    columns = parameter_frame(
-        spark,
-        (
-            (name, position, field.name, isinstance(field.dataType, StringType))
-            for name, table in tables.items()
-            for position, field in enumerate(table.schema)
-        ),
-        "table_name string, position int, column_name string, is_text boolean",
-    )
-    totals = union_labelled(
-        {name: _column_totals(table) for name, table in tables.items()}, "table_name"
-    )
-    return columns.join(totals, ["table_name", "position"], "left").selectExpr(
-        "table_name",
-        "column_name",
-        "coalesce(n_rows, 0) AS n_rows",
-        "coalesce(n_rows - n_values, 0) AS n_missing",
-        "IF(is_text, NULL, smallest) AS min_value",
-        "IF(is_text, NULL, largest) AS max_value",
-        "IF(is_text, bigint(total), NULL) AS total_chars",
-    )
+def column_profiles(
+    tables: Mapping[str, DataFrame], write: Callable[[str, DataFrame], object] | None = None
+) -> DataFrame:
+    """Per table and column: rows, gaps, and the range of numbers or the total length of texts.
 
+    ``write`` is called with each table's name and rows, and must write all of them. They are then
+    profiled on their way out, so the profile costs no scan of its own.
+    """
+    spark = next(iter(tables.values())).sparkSession
 
-def _column_totals(table: DataFrame) -> DataFrame:
-    """Aggregate each column's measure, which is a number's value and a text's length."""
-    measures = array_of(
-        f"double(length({quoted(field.name)}))"
-        if isinstance(field.dataType, StringType)
-        else number_or_null(field.name)
-        for field in table.schema
-    )
-    return (
-        table.selectExpr(f"posexplode({measures}) AS (position, measure)")
-        .groupBy("position")
-        .agg(
-            F.expr("count(*) AS n_rows"),
-            F.expr("count(measure) AS n_values"),
-            F.expr("min(measure) AS smallest"),
-            F.expr("max(measure) AS largest"),
-            F.expr("sum(measure) AS total"),
-        )
+    def profile(name: str) -> DataFrame:
+        table = tables[name]
+        totals = _column_totals(table)
+        if write is None:
+            return _profile(table, table.agg(*totals).first().asDict())
+        observation = Observation()
+        write(name, table.observe(observation, *totals))
+        return _profile(table, observation.get)
+
+    profiles = dict(zip(tables, map_concurrently(spark, profile, tables)))
+    return union_labelled(profiles, "table_name").coalesce(1)
+
+
+def _column_totals(table: DataFrame) -> list[Column]:
+    """Aggregates for the number of rows, and for arrays that have an entry per column."""
+
+    def totals_of(field: StructField) -> tuple[str, str, str, str]:
+        if isinstance(field.dataType, StringType):
+            text = quoted(field.name)
+            return f"count({text})", "double(NULL)", "double(NULL)", f"sum(length({text}))"
+        number = number_or_null(field.name)
+        return f"count({number})", f"min({number})", f"max({number})", "bigint(NULL)"
+
+    arrays = map(array_of, zip(*map(totals_of, table.schema)))
+    named = (F.expr(array).alias(name) for name, array in zip(_COLUMN_TOTALS, arrays))
+    return [F.expr("count(*) AS n_rows"), *named]
+
+
+def _profile(table: DataFrame, totals: Mapping[str, Any]) -> DataFrame:
+    """The values of :func:`_column_totals` as one row per column."""
+    n_rows = totals["n_rows"]
+    columns = zip(table.columns, *(totals[name] for name in _COLUMN_TOTALS))
+    return parameter_frame(
+        table.sparkSession,
+        ((name, n_rows, n_rows - n_values, *rest) for name, n_values, *rest in columns),
+        "column_name string, n_rows bigint, n_missing bigint,"
+        " min_value double, max_value double, total_chars bigint",
     )

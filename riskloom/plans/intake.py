@@ -39,11 +39,11 @@ def load_csv_dataset(
     paths = dataset.require_tables(spark, input_dir, schemas.REQUIRED_INPUTS, [dataset.CSV])
     folder = output_folder(spark, output_dir, "dataset")
 
-    def load(spec: schemas.TableSpec) -> DataFrame:
-        table = dataset.read_table(spark, paths[spec.name], spec)
-        return write_table(table, f"{folder}/{spec.name}.parquet")
+    def read(spec: schemas.TableSpec) -> DataFrame:
+        return dataset.read_table(spark, paths[spec.name], spec)
 
-    return column_profiles(dict(zip(paths, map_concurrently(spark, load, schemas.REQUIRED_INPUTS))))
+    tables = dict(zip(paths, map_concurrently(spark, read, schemas.REQUIRED_INPUTS)))
+    return column_profiles(tables, lambda name, rows: write_table(rows, f"{folder}/{name}.parquet"))
 
 
 @job

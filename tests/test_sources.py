@@ -9,11 +9,12 @@ import shutil
 import pytest
 
 from riskloom.functions.missing import nan_to_null
+from riskloom.operators.profiling import column_profiles
 from riskloom.plans import features, features_sql, intake, runs
 from riskloom.sources import schemas
 from riskloom.sources.csv_files import write_csv
 from riskloom.sources.csv_records import one_row_per_record, read_header
-from riskloom.sources.dataset import load_table
+from riskloom.sources.dataset import load_table, load_tables
 from tests.comparison import assert_matches_sql, assert_same_rows
 
 BALANCE_HEADER = "SK_ID_BUREAU,MONTHS_BALANCE,STATUS"
@@ -177,6 +178,43 @@ def test_a_csv_folder_gives_the_same_features_as_the_tables(spark, tiny_dir, tmp
     assert_matches_sql(from_loaded, tiny_dir, features_sql.INSTALLMENT_FEATURES)
 
 
+@pytest.fixture
+def csv_folder(tmp_path):
+    """The eight inputs, each with nothing but its header."""
+    folder = tmp_path / "in"
+    folder.mkdir()
+    for spec in schemas.REQUIRED_INPUTS:
+        names = [name for name in spec.required if name != "row_no"]
+        (folder / spec.csv_name).write_text(",".join(names).upper() + "\n")
+    return folder
+
+
+def test_the_csv_loader_does_not_read_back_what_it_wrote(spark, csv_folder):
+    (csv_folder / "bureau_balance.csv").write_text(f"{BALANCE_HEADER}\n1,2,C\n")
+    assert intake.load_csv_dataset(spark, csv_folder).inputFiles() == []
+
+
+@pytest.mark.parametrize("status", ["a\U0001f600b", '"a\nb"'])
+def test_the_load_profile_covers_gaps_repeats_and_empty_tables(spark, csv_folder, tmp_path, status):
+    records = [f"1,-2,{status},", f"1,-2,{status},", ",NaN,NA,", "7", '9,5,XNA,""']
+    text = "\n".join([f"{BALANCE_HEADER},A.B", *records])
+    (csv_folder / "bureau_balance.csv").write_bytes(text.encode())
+    (csv_folder / "installments_payments.csv").write_text(f'{PAYMENT_HEADER},"A\tB"\n')
+    profile = intake.load_csv_dataset(spark, csv_folder, tmp_path / "out")
+    assert_same_rows(
+        profile.where("table_name = 'bureau_balance'").drop("table_name"),
+        [
+            ("sk_id_bureau", 5, 1, 1.0, 9.0, None),
+            ("months_balance", 5, 2, -2.0, 5.0, None),
+            ("status", 5, 2, None, None, 9),
+            ("a.b", 5, 5, None, None, None),
+        ],
+    )
+    empty = profile.where("table_name != 'bureau_balance'").collect()
+    assert {row[2:] for row in empty} == {(0, 0, None, None, None)}
+    assert_same_rows(column_profiles(load_tables(spark, tmp_path / "out")), profile.collect())
+
+
 def test_the_dataset_report_counts_absent_tables_as_empty(spark, tmp_path):
     (tmp_path / "bureau_balance.csv").write_text(f"{BALANCE_HEADER}\n1,2,C\n1,2,C\n")
     report = {row.item: row.value for row in intake.dataset_report(spark, tmp_path).collect()}
