csv_dataset_load: parse narrow tables with compiled expressions

Symptom: Most of the loader's CPU went into turning CSV text into typed columns, and profiling during the write had added to those stages.
Evidence: On 0.07 GB the parse and write of the payments table alone took 24 of 96 CPU seconds. Every field passed through array functions, which Spark interprets.
Fix: Tables of up to ten columns get one expression per column, which Spark compiles. Wider ones keep the array form. Values and error texts are the same.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1208 -> 946 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 9.90 -> 8.94 GB, longest task 17 -> 19 s, peak JVM execution memory of a task 271 -> 0 MB; at 6 GB of input CPU 5863 -> 4373 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 61.45 -> 55.84 GB, longest task 59 -> 44 s, peak JVM execution memory of a task 271 -> 0 MB; with hot keys, at 1 GB of input CPU 1280 -> 1061 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 9.80 -> 8.85 GB, longest task 18 -> 19 s, peak JVM execution memory of a task 271 -> 0 MB.

@@ -17,6 +17,9 @@ from riskloom.sources.csv_records import DIALECT, LOCATION, PLACE_BITS, read_hea
 from riskloom.sources.schemas import TableSpec
 from riskloom.workspace import materialize_columns
 
+# The code for this many columns stays below the 8,000 bytes up to which the JVM compiles a method.
+MAX_COLUMNS_PARSED_APART = 10
+
 
 def write_csv(frame: DataFrame, path: str) -> None:
     """Write a folder of CSV parts, each with the header, and with null as an empty field."""
@@ -64,10 +67,18 @@ def _infer_types(records: DataFrame, names: Sequence[str]) -> dict[str, str]:
 
 
 def _typed(records: DataFrame, types: Mapping[str, str], path: str) -> DataFrame:
-    """Parse the columns of each type as one array.
+    """Parse a narrow table column by column, and of a wide one each type's columns as one array.
 
-    An expression per column would generate more code for a wide table than a JVM method can hold.
+    Spark interprets array functions, which is slower. But an expression per column would generate
+    more code for a wide table than the JVM compiles in one method.
     """
+    if len(types) <= MAX_COLUMNS_PARSED_APART:
+        texts = (f"{csv_text.value_or_null(quoted(name))} AS {quoted(name)}" for name in types)
+        columns = (
+            f"{_parsed_field(quoted(name), kind, _complaint(name, kind, path))} AS {quoted(name)}"
+            for name, kind in types.items()
+        )
+        return records.selectExpr(*texts, *LOCATION).selectExpr(*columns, *LOCATION)
     alike = {}
     for name, data_type in types.items():
         alike.setdefault(data_type, []).append(name)
@@ -79,18 +90,27 @@ def _typed(records: DataFrame, types: Mapping[str, str], path: str) -> DataFrame
 def _parsed(names: Sequence[str], data_type: str, path: str) -> str:
     if data_type == "string":
         return _values(names)
+    complaints = array_of(_complaint(name, data_type, path) for name in names)
+    value = _parsed_field("text", data_type, f"{complaints}[i]")
+    return f"transform({_values(names)}, (text, i) -> {value})"
+
+
+def _parsed_field(text: str, data_type: str, complaint: str) -> str:
+    """SQL for ``text`` as ``data_type``, which fails with ``complaint`` if it cannot be read so."""
+    if data_type == "string":
+        return text
     if data_type == "double":
-        readings = [csv_text.as_number("text")]
+        readings = [csv_text.as_number(text)]
     else:
         # Exports often write an integer column that has gaps as 3.0.
-        spellings = ("text", r"regexp_replace(text, r'\.0* *\z', '')")
+        spellings = (text, rf"regexp_replace({text}, r'\.0* *\z', '')")
         readings = [f"try_cast({spelling} AS {data_type})" for spelling in spellings]
-    complaints = array_of(
-        string_literal(f"Column {name} of {path} must be {data_type}, but holds: ")
-        for name in names
-    )
-    value = f"coalesce({', '.join(readings)}, raise_error({complaints}[i] || text))"
-    return f"transform({_values(names)}, (text, i) -> IF(text IS NULL, NULL, {value}))"
+    value = f"coalesce({', '.join(readings)}, raise_error({complaint} || {text}))"
+    return f"IF({text} IS NULL, NULL, {value})"
+
+
+def _complaint(name: str, data_type: str, path: str) -> str:
+    return string_literal(f"Column {name} of {path} must be {data_type}, but holds: ")
 
 
 def _with_file_order(located: DataFrame, names: Sequence[str]) -> DataFrame:

@@ -12,7 +12,7 @@ from riskloom.functions.missing import nan_to_null
 from riskloom.operators.profiling import column_profiles
 from riskloom.plans import features, features_sql, intake, runs
 from riskloom.sources import schemas
-from riskloom.sources.csv_files import write_csv
+from riskloom.sources.csv_files import MAX_COLUMNS_PARSED_APART, read_csv_table, write_csv
 from riskloom.sources.csv_records import one_row_per_record, read_header
 from riskloom.sources.dataset import load_table, load_tables
 from tests.comparison import assert_matches_sql, assert_same_rows
@@ -75,6 +75,35 @@ def test_unusable_files_are_refused(read_balances, text, complaint):
         read_balances(text)
 
 
+@pytest.mark.parametrize("padding", [0, MAX_COLUMNS_PARSED_APART])
+def test_narrow_and_wide_tables_are_parsed_alike(spark, tmp_path, padding):
+    types = {"n": "bigint", "x": "double", "note": "string"}
+    types |= {f"pad_{i}": "string" for i in range(padding)}
+    spec = schemas.TableSpec("odd", "odd.csv", types, ())
+
+    def read(name, *records):
+        (tmp_path / name).write_text("\n".join([",".join(types), *records]))
+        return read_csv_table(spark, str(tmp_path / name), spec).select("n", "x", "note")
+
+    table = read("good.csv", "3.0, 1e3 , a", "3.0, 1e3 , a", "NA,NaN,null", ",,", "-7")
+    expected = [(3, 1000.0, " a")] * 2 + [(None, None, None)] * 2 + [(-7, None, None)]
+    assert_same_rows(table, expected)
+    with pytest.raises(Exception, match="Column x .* must be double, but holds: 1e999"):
+        read("huge.csv", "1,1e999,a").collect()
+    with pytest.raises(Exception, match="Column n .* must be bigint, but holds: 3.5"):
+        read("part.csv", "3.5,1,a").collect()
+
+
+def test_a_narrow_table_is_parsed_by_code_that_the_jvm_compiles(spark, tmp_path):
+    types = {f"n_{i}": "bigint" for i in range(MAX_COLUMNS_PARSED_APART)}
+    (tmp_path / "n.csv").write_text(",".join(types))
+    table = read_csv_table(spark, f"{tmp_path}/n.csv", schemas.TableSpec("n", "n.csv", types, ()))
+    execution = table._jdf.queryExecution()
+    stages = execution.debug().codegenToSeq()
+    assert "lambdafunction" not in execution.executedPlan().toString()
+    assert stages.size() == 1 and stages.head()._3().maxMethodCodeSize() < 8000
+
+
 @pytest.mark.parametrize("line_breaks", [[], ["a\nb", "a\r\nb", "a\rb", "\n", "\r", 'a"\n"b\n']])
 def test_texts_survive_a_round_trip(spark, frame, tmp_path, line_breaks):
     texts = [" a ", " ", "a,b", '"', '""', '"a"', "\\", '\\"', "#a", "\t"]
